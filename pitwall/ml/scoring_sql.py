@@ -8,7 +8,7 @@ them in DuckDB and compare with the Spark results.
 #: Walk every tree of both models (highest registry version) for each row of
 #: ``scored_rows(id, speed, rpm, temperature, rain_intensity)`` and compute both
 #: scores; non-finite rows get 0.0.
-_MODEL_SCORES = """
+MODEL_SCORES_CTE = """
 reg AS (
   SELECT * FROM model_registry r
   WHERE version = (SELECT max(version) FROM model_registry r2 WHERE r2.model = r.model)
@@ -69,22 +69,22 @@ WITH RECURSIVE scored_rows AS (
 """
 
 #: Anomaly score of every processed row.
-ANOMALY_SCORE_SQL = _PROCESSED_FEATURES + _MODEL_SCORES + """
+ANOMALY_SCORE_SQL = _PROCESSED_FEATURES + MODEL_SCORES_CTE + """
 SELECT id, anomaly_score FROM scores
 """
 
 #: Predicted tire wear of every processed row.
-TIRE_HEALTH_SQL = _PROCESSED_FEATURES + _MODEL_SCORES + """
+TIRE_HEALTH_SQL = _PROCESSED_FEATURES + MODEL_SCORES_CTE + """
 SELECT id, tire_health FROM scores
 """
 
 #: Both scores of every processed row (what loading the stored models gives).
-MODEL_SCORES_SQL = _PROCESSED_FEATURES + _MODEL_SCORES + """
+MODEL_SCORES_SQL = _PROCESSED_FEATURES + MODEL_SCORES_CTE + """
 SELECT id, anomaly_score, tire_health FROM scores
 """
 
 #: The processed table with both stored scores replaced.
-RESCORE_TABLE_SQL = _PROCESSED_FEATURES + _MODEL_SCORES + """
+RESCORE_TABLE_SQL = _PROCESSED_FEATURES + MODEL_SCORES_CTE + """
 SELECT p.id, p.driver_id, p.speed, p.temperature, p.rain_intensity, p.rolling_avg_speed, p.lap,
        p.event_time, s.anomaly_score, s.tire_health, p.lat, p.lon
 FROM processed_readings p JOIN scores s ON s.id = p.id
@@ -97,7 +97,7 @@ WITH RECURSIVE scored_rows AS (
          coalesce(temperature, 25.0) AS temperature, coalesce(rain_intensity, 0.0) AS rain_intensity
   FROM wear_samples
 ),
-""" + _MODEL_SCORES + """
+""" + MODEL_SCORES_CTE + """
 SELECT id AS sample_id, anomaly_score, tire_health FROM scores
 """
 

@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "pitwall",
     conf = dict(JOB_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -46,3 +47,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
     return conf or None
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own outputs, inside the shared checkpoint folder.
+
+    Jobs that write tables, topics or models and are not given a destination use
+    this. It needs ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``)
+    to name a folder every executor can reach.
+    """
+    import os
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("no output folder given and no spark.checkpoint.dir set")
+        # In local mode every task runs on this machine, so a local folder is shared.
+        import tempfile
+        return tempfile.mkdtemp(prefix=f"pitwall-{name}-")
+    return os.path.join(base, "pitwall-work", f"{name}-{uuid.uuid4().hex[:12]}")
