@@ -22,7 +22,7 @@ built-ins that all run inside the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,15 +71,24 @@ def variant_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def parse_body(raw: Column, fields: list[tuple[str, T.DataType]], presence: list[str] = ()) -> Column:
-    """Parse a message body into a struct of typed fields.
+def with_parsed_body(df: DataFrame, fields: list[tuple[str, T.DataType]], presence: list[str] = (),
+                     raw: str = "raw", out: str = "body") -> DataFrame:
+    """Add a struct column ``out`` holding the parsed message body.
 
-    The result has one field per declared field, ``<name>__present`` booleans for
+    The struct has one field per declared field, ``<name>__present`` booleans for
     each name in ``presence`` (true when the key exists, even with a null value),
     and ``__object``: true when the text is exactly one strictly valid object.
+
+    The text is parsed exactly once per row. The parse is the output of a
+    one-element ``inline`` generator: filters on the parsed fields cannot be
+    pushed below a generator, so the optimizer never copies the parse into a
+    pushed-down filter or into each field extraction.
     """
     schema = parse_schema(fields, presence)
-    parsed = F.from_json(raw, schema, STRICT_OPTIONS)
+    once = F.array(F.struct(F.from_json(F.col(raw), schema, STRICT_OPTIONS).alias("_j"),
+                            single_value(F.col(raw)).alias("_one")))
+    step = df.select("*", F.inline(once))
+    parsed = F.col("_j")
     field_names = dict(fields)
     typed = []
     for name, dtype in fields:
@@ -88,23 +97,23 @@ def parse_body(raw: Column, fields: list[tuple[str, T.DataType]], presence: list
     flags = [parsed[name].isNotNull().alias(f"{name}__present") for name in presence]
     # A syntax error or a non-object clears every field; a type error clears only
     # its own field. When the first parse reports a problem and nothing parsed,
-    # a second parse with every field as VARIANT (which cannot fail on types)
-    # tells the two apart. It runs only for those rare rows.
+    # a second parse with no typed fields (so no type can fail) tells the two
+    # apart. It runs only for those rare rows.
     any_field = F.lit(False)
     for name, _ in fields:
         any_field = any_field | parsed[name].isNotNull()
     for name in presence:
         if name not in field_names:
             any_field = any_field | parsed[name].isNotNull()
-    loose = F.from_json(raw, T.StructType([T.StructField(BAD_RECORD, T.StringType())]), STRICT_OPTIONS)
+    loose = F.from_json(F.col(raw), T.StructType([T.StructField(BAD_RECORD, T.StringType())]), STRICT_OPTIONS)
     syntax_ok = (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[BAD_RECORD].isNull(), F.lit(True))
         .when(any_field, F.lit(True))
         .otherwise(loose.isNotNull() & loose[BAD_RECORD].isNull())
     )
-    is_object = single_value(raw) & syntax_ok
-    return F.struct(*typed, *flags, is_object.alias("__object"))
+    is_object = F.col("_one") & syntax_ok
+    return step.withColumn(out, F.struct(*typed, *flags, is_object.alias("__object"))).drop("_j", "_one")
 
 
 def finite(c: Column) -> Column:

@@ -69,25 +69,25 @@ class TreeEnsemble:
         return int(len(self.roots))
 
     def raw_sum(self, X: np.ndarray) -> np.ndarray:
-        """Sum over trees of the leaf term reached by each row of X."""
+        """Sum over trees of the leaf term reached by each row of X.
+
+        All trees advance together: ``node`` holds one current node per (row,
+        tree), and each numpy step moves every pair down one level.
+        """
         n = X.shape[0]
-        total = np.zeros(n, dtype="float64")
         if n == 0 or self.n_trees == 0:
-            return total
-        rows = np.arange(n)
-        for root in self.roots:
-            node = np.full(n, root, dtype="int64")
-            for _ in range(self.max_depth + 1):
-                feat = self.feature[node]
-                inner = feat >= 0
-                if not inner.any():
-                    break
-                value = X[rows, np.where(inner, feat, 0)]
-                go_left = value <= self.threshold[node]
-                step = np.where(go_left, self.left[node], self.right[node])
-                node = np.where(inner, step, node)
-            total += self.leaf_term[node]
-        return total
+            return np.zeros(n, dtype="float64")
+        node = np.repeat(self.roots[None, :], n, axis=0)
+        rows = np.arange(n)[:, None]
+        for _ in range(self.max_depth + 1):
+            feat = self.feature[node]
+            inner = feat >= 0
+            if not inner.any():
+                break
+            value = X[rows, np.where(inner, feat, 0)]
+            step = np.where(value <= self.threshold[node], self.left[node], self.right[node])
+            node = np.where(inner, step, node)
+        return self.leaf_term[node].sum(axis=1)
 
     def raw_anomaly(self, X: np.ndarray) -> np.ndarray:
         """s = -2^(-mean path length / c(sample size)); lower is more anomalous."""

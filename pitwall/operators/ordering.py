@@ -14,8 +14,10 @@ rows. Instead every operator here works on *chunks*:
    no window group is larger than a chunk.
 3. What a chunk needs from earlier chunks -- a running total, the latest
    weather -- is a small table of one row per chunk (and key), combined with a
-   window over chunks and joined back: broadcast when its size is checked to be
-   small, a shuffle join otherwise.
+   window over chunks and joined back. A table of one row per chunk is bounded
+   by the partition count and is broadcast outright; a table per chunk and key
+   is joined plainly, and adaptive execution checks its measured size at run
+   time, broadcasting it when small and keeping the sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -27,8 +29,6 @@ from pyspark.sql import functions as F
 from pitwall.session import checkpoint_dir
 
 CHUNK = "_chunk"
-#: Largest carry-in table (rows) that is broadcast; larger ones are shuffle-joined.
-BROADCAST_ROWS = 2_000_000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -71,13 +71,6 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "id",
             .drop("_pos", "_base"))
 
 
-def _join_carry(big: DataFrame, carry: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join a per-chunk carry-in table, broadcasting it only when it is small."""
-    if carry.count() <= BROADCAST_ROWS:
-        carry = F.broadcast(carry)
-    return big.join(carry, keys, how)
-
-
 def _key_cols(keys: list[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
@@ -115,10 +108,14 @@ def running_mean(numbered: DataFrame, keys: list[str], value: str, out: str,
 
 
 def _join_carry_null_safe(big: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on keys that may be null, treating null as an ordinary value."""
+    """Join a carry-in table on keys that may be null, null matching null.
+
+    When the keys are the chunk alone the table has one row per partition and is
+    broadcast; otherwise adaptive execution picks the strategy from its size.
+    """
     renamed = carry.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[c for c in carry.columns if c not in keys])
-    if renamed.count() <= BROADCAST_ROWS:
+    if keys == [CHUNK]:
         renamed = F.broadcast(renamed)
     cond = None
     for k in keys:

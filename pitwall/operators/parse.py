@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.json_rules import finite, parse_body
+from pitwall.functions.json_rules import finite, with_parsed_body
 from pitwall.schemas import PITSTOP_FIELDS, TELEMETRY_FIELDS, WEATHER_FIELDS
 
 MESSAGE_KEY = ["feed_partition", "feed_offset"]
@@ -30,41 +30,49 @@ def event_ts(timestamp: Column, fallback: Column) -> Column:
     return F.coalesce(F.timestamp_millis(timestamp), fallback)
 
 
-def telemetry_rule(raw: Column) -> tuple[Column, Column]:
-    """The required-key rule for telemetry.
+def flag_telemetry(feed: DataFrame) -> DataFrame:
+    """Feed rows with the parsed ``body`` and the required-key flag ``valid``.
 
-    Returns ``(valid, body)``. A message is valid when its text is exactly one
-    JSON object that has a ``driver_id`` key (a null value is allowed), a
-    ``speed`` key holding a finite number, and no ``_error`` key. ``valid`` is
-    never null.
+    A message is valid when its text is exactly one JSON object that has a
+    ``driver_id`` key (a null value is allowed), a ``speed`` key holding a finite
+    number, and no ``_error`` key. ``valid`` is never null.
     """
-    body = parse_body(raw, TELEMETRY_FIELDS, presence=["driver_id", "_error"])
-    valid = (body["__object"] & body["driver_id__present"] & ~body["_error__present"]
-             & finite(body["speed"]))
-    return valid, body
+    parsed = with_parsed_body(feed, TELEMETRY_FIELDS, presence=["driver_id", "_error"])
+    b = F.col("body")
+    return parsed.withColumn("valid", b["__object"] & b["driver_id__present"] & ~b["_error__present"]
+                             & finite(b["speed"]))
 
 
 def _flag_telemetry(feed: DataFrame) -> DataFrame:
-    valid, body = telemetry_rule(F.col("raw"))
-    return feed.select("feed_partition", "feed_offset", "raw", "ingest_ts",
-                       valid.alias("valid"), body.alias("body"))
+    return flag_telemetry(feed.select("feed_partition", "feed_offset", "raw", "ingest_ts"))
+
+
+def _finish(rows: DataFrame, distinct: bool) -> DataFrame:
+    # Copies of a message are identical in every column, so dropping whole-row
+    # duplicates equals keeping one row per (feed_partition, feed_offset), and it
+    # runs as a hash aggregation with a map-side partial step.
+    return rows.distinct() if distinct else rows
+
+
+def _arrival(keep: bool) -> list:
+    return ["ingest_ts"] if keep else []
 
 
 def validate_telemetry(feed: DataFrame) -> DataFrame:
     """One row per distinct message with its validity flag."""
-    return (_flag_telemetry(feed).select(*MESSAGE_KEY, "valid")
-            .dropDuplicates(MESSAGE_KEY))
+    return _finish(_flag_telemetry(feed).select(*MESSAGE_KEY, "valid"), True)
 
 
-def parse_telemetry(feed: DataFrame) -> DataFrame:
+def parse_telemetry(feed: DataFrame, distinct: bool = True, arrival: bool = False) -> DataFrame:
     """Valid telemetry messages as typed readings, one row per message.
 
     ``ts`` is the message's own ``timestamp`` as UTC time, or the ingest time when
-    the message carries none. Unknown keys are dropped.
+    the message carries none. Unknown keys are dropped. ``arrival`` keeps the
+    ingest time; ``distinct=False`` leaves copies for a streaming de-duplication.
     """
     flagged = _flag_telemetry(feed).where("valid")
     b = F.col("body")
-    return (flagged.select(
+    return _finish(flagged.select(
         "feed_partition", "feed_offset",
         b["driver_id"].alias("driver_id"),
         b["track"].alias("track"),
@@ -74,52 +82,38 @@ def parse_telemetry(feed: DataFrame) -> DataFrame:
         b["rpm"].alias("rpm"),
         b["lat"].alias("lat"),
         b["lon"].alias("lon"),
-    ).dropDuplicates(MESSAGE_KEY))
-
-
-def parse_telemetry_with_arrival(feed: DataFrame) -> DataFrame:
-    """``parse_telemetry`` plus the ingest time, for arrival-order processing."""
-    flagged = _flag_telemetry(feed).where("valid")
-    b = F.col("body")
-    return (flagged.select(
-        "feed_partition", "feed_offset",
-        b["driver_id"].alias("driver_id"), b["track"].alias("track"),
-        b["timestamp"].alias("timestamp"),
-        event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
-        b["speed"].alias("speed"), b["rpm"].alias("rpm"),
-        b["lat"].alias("lat"), b["lon"].alias("lon"),
-        F.col("ingest_ts"),
-    ).dropDuplicates(MESSAGE_KEY))
+        *_arrival(arrival),
+    ), distinct)
 
 
-def dead_letters(feed: DataFrame) -> DataFrame:
+def dead_letters(feed: DataFrame, distinct: bool = True, arrival: bool = False) -> DataFrame:
     """Every distinct telemetry message that fails parsing or validation.
 
     ``raw`` is the original text, unchanged; ``_error`` is always true.
     """
-    return (_flag_telemetry(feed).where(~F.col("valid"))
-            .select(*MESSAGE_KEY, F.lit(True).alias("_error"), "raw")
-            .dropDuplicates(MESSAGE_KEY))
+    return _finish(_flag_telemetry(feed).where(~F.col("valid"))
+                   .select(*MESSAGE_KEY, F.lit(True).alias("_error"), "raw", *_arrival(arrival)), distinct)
 
 
-def parse_weather(feed: DataFrame) -> DataFrame:
+def _weather_values(b: Column) -> list[Column]:
+    return [F.when(finite(b["temperature"]), b["temperature"]).alias("temperature"),
+            F.when(finite(b["rain_intensity"]), b["rain_intensity"]).alias("rain_intensity")]
+
+
+def parse_weather(feed: DataFrame, distinct: bool = True, arrival: bool = False) -> DataFrame:
     """Weather readings with a usable timestamp, one row per message.
 
     A message is kept when it is exactly one JSON object whose ``timestamp`` is an
     integer. Temperature and rain are kept as sent when they are finite numbers,
     with no range check, and are null otherwise. Other messages are dropped.
     """
-    body = parse_body(F.col("raw"), WEATHER_FIELDS)
-    keep = body["__object"] & body["timestamp"].isNotNull()
-    return (feed.select("feed_partition", "feed_offset", keep.alias("keep"), body.alias("b"))
-            .where("keep")
-            .select("feed_partition", "feed_offset",
-                    F.col("b.track").alias("track"),
-                    F.col("b.timestamp").alias("timestamp"),
-                    F.timestamp_millis(F.col("b.timestamp")).alias("ts"),
-                    F.when(finite(F.col("b.temperature")), F.col("b.temperature")).alias("temperature"),
-                    F.when(finite(F.col("b.rain_intensity")), F.col("b.rain_intensity")).alias("rain_intensity"))
-            .dropDuplicates(MESSAGE_KEY))
+    parsed = with_parsed_body(feed.select("feed_partition", "feed_offset", "raw", "ingest_ts"),
+                              WEATHER_FIELDS, out="b")
+    b = F.col("b")
+    return _finish(parsed.where(b["__object"] & b["timestamp"].isNotNull())
+                   .select("feed_partition", "feed_offset", b["track"].alias("track"),
+                           b["timestamp"].alias("timestamp"), F.timestamp_millis(b["timestamp"]).alias("ts"),
+                           *_weather_values(b), *_arrival(arrival)), distinct)
 
 
 def weather_by_telemetry_rule(feed: DataFrame) -> DataFrame:
@@ -131,32 +125,28 @@ def weather_by_telemetry_rule(feed: DataFrame) -> DataFrame:
     that do pass carry whatever ``timestamp``, ``temperature`` and
     ``rain_intensity`` they hold; without a timestamp they take the ingest time.
     """
-    valid, _ = telemetry_rule(F.col("raw"))
-    body = parse_body(F.col("raw"), WEATHER_FIELDS)
-    return (feed.select("feed_partition", "feed_offset", "ingest_ts", valid.alias("valid"), body.alias("b"))
-            .where("valid")
-            .select("feed_partition", "feed_offset",
-                    F.col("b.track").alias("track"),
-                    F.col("b.timestamp").alias("timestamp"),
-                    event_ts(F.col("b.timestamp"), F.col("ingest_ts")).alias("ts"),
-                    F.when(finite(F.col("b.temperature")), F.col("b.temperature")).alias("temperature"),
-                    F.when(finite(F.col("b.rain_intensity")), F.col("b.rain_intensity")).alias("rain_intensity"))
-            .dropDuplicates(MESSAGE_KEY))
-
-
-def parse_pitstops(feed: DataFrame) -> DataFrame:
+    flagged = flag_telemetry(feed.select("feed_partition", "feed_offset", "raw", "ingest_ts"))
+    parsed = with_parsed_body(flagged.drop("body"), WEATHER_FIELDS, out="b")
+    b = F.col("b")
+    return _finish(parsed.where("valid")
+                   .select("feed_partition", "feed_offset", b["track"].alias("track"),
+                           b["timestamp"].alias("timestamp"),
+                           event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
+                           *_weather_values(b)), True)
+
+
+def parse_pitstops(feed: DataFrame, distinct: bool = True, arrival: bool = False) -> DataFrame:
     """Pit-stop messages as typed rows; no field is required.
 
     A message is kept when it is exactly one JSON object. Driver and tire are kept
     as sent; ``ts`` is the message time or the ingest time.
     """
-    body = parse_body(F.col("raw"), PITSTOP_FIELDS)
-    return (feed.select("feed_partition", "feed_offset", "ingest_ts", body.alias("b"))
-            .where(F.col("b.__object"))
-            .select("feed_partition", "feed_offset",
-                    F.col("b.driver_id").alias("driver_id"),
-                    F.col("b.timestamp").alias("timestamp"),
-                    event_ts(F.col("b.timestamp"), F.col("ingest_ts")).alias("ts"),
-                    F.col("b.pit_duration").alias("pit_duration"),
-                    F.col("b.tire").alias("tire"))
-            .dropDuplicates(MESSAGE_KEY))
+    parsed = with_parsed_body(feed.select("feed_partition", "feed_offset", "raw", "ingest_ts"),
+                              PITSTOP_FIELDS, out="b")
+    b = F.col("b")
+    return _finish(parsed.where(b["__object"])
+                   .select("feed_partition", "feed_offset", b["driver_id"].alias("driver_id"),
+                           b["timestamp"].alias("timestamp"),
+                           event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
+                           b["pit_duration"].alias("pit_duration"), b["tire"].alias("tire"),
+                           *_arrival(arrival)), distinct)

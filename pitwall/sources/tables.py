@@ -25,9 +25,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing message text is CPU-bound, and a feed stored as one large row group
+    scans as a single task. A round-robin repartition to the default
+    parallelism lets every core parse. A large feed already scans as many
+    partitions and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a stored message feed with the declared feed columns."""
     if name not in FEED_TABLES:
         raise ValueError(f"unknown feed {name!r}; expected one of {FEED_TABLES}")
-    return read_table(spark, folder, name).select(
-        "feed_partition", "feed_offset", "msg_key", "raw", "ingest_ts")
+    return spread(read_table(spark, folder, name).select(
+        "feed_partition", "feed_offset", "msg_key", "raw", "ingest_ts"))

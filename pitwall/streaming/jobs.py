@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pitwall.operators import parse, views
 from pitwall.plans import telemetry_job
 from pitwall.plans.jobs import given_models
-from pitwall.schemas import PITSTOP_FIELDS, PROCESSED, PROCESSED_COLUMNS
-from pitwall.functions.json_rules import parse_body
+from pitwall.schemas import PROCESSED, PROCESSED_COLUMNS
 from pitwall.session import work_path
 from pitwall.sources.store import ProcessedStore
 from pitwall.sources.tables import table_path
 from pitwall.sources.topics import Topic
 from pitwall.streaming import pipeline
-from pitwall.streaming.sources import DEDUPE_DELAY, distinct_messages, file_feed_stream, table_stream
+from pitwall.streaming.sources import distinct_messages, file_feed_stream, table_stream
 from pitwall.streaming.state import with_streamed_running_avg
 
 DRAIN = {"availableNow": True}
@@ -161,16 +160,7 @@ def stream_dead_letters(spark: SparkSession, folder: str, out_dir: str | None =
 def stream_pitstops(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The pit-stop feed streamed into a typed pit-stop table."""
     out = out_dir or work_path(spark, "stream-pit")
-    feed = _feed(spark, folder, "pitstop_feed").withWatermark("ingest_ts", DEDUPE_DELAY)
-    body = parse_body(F.col("raw"), PITSTOP_FIELDS)
-    rows = (feed.select("feed_partition", "feed_offset", "ingest_ts", body.alias("b"))
-            .where(F.col("b.__object"))
-            .select("feed_partition", "feed_offset", "ingest_ts",
-                    F.col("b.driver_id").alias("driver_id"), F.col("b.timestamp").alias("timestamp"),
-                    parse.event_ts(F.col("b.timestamp"), F.col("ingest_ts")).alias("ts"),
-                    F.col("b.pit_duration").alias("pit_duration"), F.col("b.tire").alias("tire"))
-            .dropDuplicatesWithinWatermark(parse.MESSAGE_KEY)
-            .select(*parse.PITSTOP_COLUMNS))
+    rows = pipeline.streamed_pitstops(_feed(spark, folder, "pitstop_feed")).select(*parse.PITSTOP_COLUMNS)
     _sink(rows, os.path.join(out, "pitstops"), os.path.join(out, "checkpoint"))
     return spark.read.parquet(os.path.join(out, "pitstops"))
 

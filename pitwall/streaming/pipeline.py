@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitwall.functions.json_rules import parse_body
 from pitwall.ml.scoring import with_scores
 from pitwall.ml.trees import ModelPair
 from pitwall.operators import enrich, parse
 from pitwall.operators.ordering import number_rows
 from pitwall.plans import telemetry_job
-from pitwall.schemas import WEATHER_FIELDS
 from pitwall.sources.store import ProcessedStore
 from pitwall.sources.topics import Topic
 from pitwall.streaming.sources import DEDUPE_DELAY
@@ -46,45 +44,23 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 
 def streamed_readings(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Valid, distinct streamed readings (the batch parser works on streams too)."""
-    valid, body = parse.telemetry_rule(F.col("raw"))
-    b = F.col("body")
-    parsed = (feed.withWatermark("ingest_ts", delay)
-              .select("feed_partition", "feed_offset", "ingest_ts", valid.alias("valid"), body.alias("body"))
-              .where("valid")
-              .select("feed_partition", "feed_offset",
-                      b["driver_id"].alias("driver_id"), b["track"].alias("track"),
-                      b["timestamp"].alias("timestamp"),
-                      parse.event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
-                      b["speed"].alias("speed"), b["rpm"].alias("rpm"),
-                      b["lat"].alias("lat"), b["lon"].alias("lon"), "ingest_ts"))
-    return _distinct(parsed)
+    """Valid, distinct streamed readings with their ingest time."""
+    return _distinct(parse.parse_telemetry(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
 
 
 def streamed_dead_letters(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Invalid streamed telemetry, one row per message, raw text unchanged."""
-    valid, _ = parse.telemetry_rule(F.col("raw"))
-    rows = (feed.withWatermark("ingest_ts", delay)
-            .select("feed_partition", "feed_offset", "ingest_ts", "raw", valid.alias("valid"))
-            .where(~F.col("valid"))
-            .select("feed_partition", "feed_offset", "ingest_ts", F.lit(True).alias("_error"), "raw"))
-    return _distinct(rows)
+    return _distinct(parse.dead_letters(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
 
 
 def streamed_weather(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Streamed weather readings with a usable timestamp, one row per message."""
-    body = parse_body(F.col("raw"), WEATHER_FIELDS)
-    keep = body["__object"] & body["timestamp"].isNotNull()
-    rows = (feed.withWatermark("ingest_ts", delay)
-            .select("feed_partition", "feed_offset", "ingest_ts", keep.alias("keep"), body.alias("b"))
-            .where("keep")
-            .select("feed_partition", "feed_offset", "ingest_ts",
-                    F.col("b.track").alias("track"), F.col("b.timestamp").alias("timestamp"),
-                    F.timestamp_millis(F.col("b.timestamp")).alias("ts"),
-                    F.when(parse.finite(F.col("b.temperature")), F.col("b.temperature")).alias("temperature"),
-                    F.when(parse.finite(F.col("b.rain_intensity")), F.col("b.rain_intensity"))
-                    .alias("rain_intensity")))
-    return _distinct(rows)
+    return _distinct(parse.parse_weather(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
+
+
+def streamed_pitstops(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Streamed pit-stop rows, one per message."""
+    return _distinct(parse.parse_pitstops(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
 
 
 def history_slice(history: DataFrame, batch: DataFrame) -> DataFrame:
