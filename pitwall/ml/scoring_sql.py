@@ -13,8 +13,18 @@ reg AS (
   SELECT * FROM model_registry r
   WHERE version = (SELECT max(version) FROM model_registry r2 WHERE r2.model = r.model)
 ),
+nodes AS (
+  SELECT DISTINCT t.* FROM model_trees t JOIN reg ON reg.model = t.model
+),
 trees AS (
-  SELECT t.* FROM model_trees t JOIN reg ON reg.model = t.model
+  -- A node splits only with a feature, a threshold and both children present.
+  SELECT n.model, n.tree_id, n.node_id, n.depth, n.leaf_size, n.leaf_value, n.threshold,
+         n.left_child, n.right_child,
+         CASE WHEN n.feature IN ('speed', 'rpm', 'temperature', 'rain_intensity') AND n.threshold IS NOT NULL
+                   AND l.node_id IS NOT NULL AND r.node_id IS NOT NULL THEN n.feature END AS feature
+  FROM nodes n
+  LEFT JOIN nodes l ON l.model = n.model AND l.tree_id = n.tree_id AND l.node_id = n.left_child
+  LEFT JOIN nodes r ON r.model = n.model AND r.tree_id = n.tree_id AND r.node_id = n.right_child
 ),
 ok_rows AS (
   SELECT * FROM scored_rows

@@ -79,7 +79,7 @@ class TreeEnsemble:
             return np.zeros(n, dtype="float64")
         node = np.repeat(self.roots[None, :], n, axis=0)
         rows = np.arange(n)[:, None]
-        for _ in range(self.max_depth + 1):
+        for _ in range(len(self.feature) + 1):
             feat = self.feature[node]
             inner = feat >= 0
             if not inner.any():
@@ -103,31 +103,43 @@ class TreeEnsemble:
 
 def pack(model: str, version: int, features: list, nodes: pd.DataFrame, sample_size=None,
          score_offset=None, base_value=None) -> TreeEnsemble:
-    """Pack one model's node rows into flat arrays."""
-    nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+    """Pack one model's node rows into flat arrays.
+
+    A node splits only when it names a known feature, has a threshold and both
+    of its children exist; any other node ends the walk and acts as a leaf at
+    its depth (a missing leaf size counts as 0 rows, a missing leaf value as 0).
+    Repeated node rows are copies and count once.
+    """
+    nodes = (nodes.drop_duplicates(subset=["tree_id", "node_id"])
+             .sort_values(["tree_id", "node_id"]).reset_index(drop=True))
     flat = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(nodes.tree_id, nodes.node_id))}
     index = {name: i for i, name in enumerate(features)}
-    is_leaf = nodes["feature"].isna().to_numpy()
-    feature = np.array([-1 if leaf else index[f] for f, leaf in zip(nodes["feature"], is_leaf)], dtype="int64")
-
-    def child(col):
-        out = np.full(len(nodes), -1, dtype="int64")
-        for i, (t, c, leaf) in enumerate(zip(nodes.tree_id, nodes[col], is_leaf)):
-            if not leaf:
-                out[i] = flat[(int(t), int(c))]
-        return out
-
+    count = len(nodes)
+    feature = np.full(count, -1, dtype="int64")
+    left = np.full(count, -1, dtype="int64")
+    right = np.full(count, -1, dtype="int64")
+    for i, (t, f, thr, lc, rc) in enumerate(zip(nodes.tree_id, nodes["feature"], nodes["threshold"],
+                                                 nodes["left_child"], nodes["right_child"])):
+        if f is None or f not in index or pd.isna(thr) or pd.isna(lc) or pd.isna(rc):
+            continue
+        lk, rk = (int(t), int(lc)), (int(t), int(rc))
+        if lk not in flat or rk not in flat:
+            continue
+        feature[i], left[i], right[i] = index[f], flat[lk], flat[rk]
+    is_leaf = feature < 0
     if model == ANOMALY:
-        size = nodes["leaf_size"].fillna(0).to_numpy(dtype="float64")
+        size = pd.to_numeric(nodes["leaf_size"], errors="coerce").fillna(0).to_numpy(dtype="float64")
         term = nodes["depth"].to_numpy(dtype="float64") + average_path_length(size)
     else:
-        term = nodes["leaf_value"].fillna(0.0).to_numpy(dtype="float64")
-    roots = np.array([flat[(int(t), 0)] for t in sorted(nodes.tree_id.unique())], dtype="int64")
+        term = pd.to_numeric(nodes["leaf_value"], errors="coerce").fillna(0.0).to_numpy(dtype="float64")
+    roots = np.array([flat[(int(t), 0)] for t in sorted(nodes.tree_id.unique()) if (int(t), 0) in flat],
+                     dtype="int64")
     return TreeEnsemble(model=model, version=int(version), features=list(features), feature=feature,
-                        threshold=nodes["threshold"].fillna(0.0).to_numpy(dtype="float64"),
-                        left=child("left_child"), right=child("right_child"),
+                        threshold=pd.to_numeric(nodes["threshold"], errors="coerce").fillna(0.0)
+                        .to_numpy(dtype="float64"),
+                        left=left, right=right,
                         leaf_term=np.where(is_leaf, term, 0.0), roots=roots,
-                        max_depth=int(nodes["depth"].max()) if len(nodes) else 0,
+                        max_depth=int(nodes["depth"].max()) if count else 0,
                         sample_size=None if sample_size is None or pd.isna(sample_size) else int(sample_size),
                         score_offset=None if score_offset is None or pd.isna(score_offset) else float(score_offset),
                         base_value=None if base_value is None or pd.isna(base_value) else float(base_value))
