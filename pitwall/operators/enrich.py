@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.ordering import CHUNK, asof_latest, number_rows, running_mean
+from pitwall.operators.ordering import asof_latest, number_rows, ordered_enrichment, running_mean
 
 PROCESSING_ORDER = ["ts", "feed_partition", "feed_offset"]
 
@@ -58,10 +58,14 @@ def with_weather(readings: DataFrame, weather: DataFrame, by: str | None = None,
 
 def enriched_readings(telemetry: DataFrame, weather: DataFrame,
                       partitions: int | None = None) -> DataFrame:
-    """Valid readings with id, as-of weather (all tracks) and running mean speed."""
-    numbered = with_row_ids(telemetry, partitions=partitions)
-    averaged = with_running_avg(numbered).drop(CHUNK)
-    return with_weather(averaged, weather, partitions=partitions)
+    """Valid readings with id, as-of weather (all tracks) and running mean speed.
+
+    All three come from one ordered pass over readings and weather together.
+    """
+    out = ordered_enrichment(telemetry, weather, ["temperature", "rain_intensity"], key="driver_id",
+                             measure="speed", partitions=partitions)
+    cols = [c for c in out.columns if c not in ("temperature", "rain_intensity", "_wx")]
+    return out.select(*cols, *weather_values(F.col("_wx")))
 
 
 ENRICHED_COLUMNS = ["id", "feed_partition", "feed_offset", "driver_id", "track", "ts", "speed",

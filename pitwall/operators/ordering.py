@@ -71,8 +71,9 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "id",
             .drop("_pos", "_base"))
 
 
-def _key_cols(keys: list[str]) -> list[Column]:
-    return [F.col(k) for k in keys]
+def _prior(frame_keys: list[str]) -> Window:
+    """Rows of earlier chunks (for the same keys), in chunk order."""
+    return Window.partitionBy(*frame_keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_mean(numbered: DataFrame, keys: list[str], value: str, out: str,
@@ -83,45 +84,29 @@ def running_mean(numbered: DataFrame, keys: list[str], value: str, out: str,
     ``numbered`` comes from ``number_rows``. Keys compare exactly and a null key
     is a key of its own (window and grouping semantics). A hot key is spread
     over every chunk it appears in, so no task holds more than one chunk of it.
+
+    What a key's rows in a chunk inherit from earlier chunks enters as one
+    *carry row* per (chunk, key), sorted before the chunk's rows, so a single
+    exchange by chunk feeds the window and no join is needed.
     """
     part = [CHUNK] + keys
-    upto = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = (numbered
-             .withColumn("_lsum", F.sum(value).over(upto))
-             .withColumn("_lcnt", F.count(F.lit(1)).over(upto)))
-    per_chunk = numbered.groupBy(*part).agg(F.sum(value).alias("_csum"),
-                                           F.count(F.lit(1)).alias("_ccnt"))
-    prior = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = numbered.groupBy(*part).agg(F.sum(value).alias("_csum"), F.count(F.lit(1)).alias("_ccnt"))
     carry = per_chunk.select(
         *part,
-        F.coalesce(F.sum("_csum").over(prior), F.lit(0.0)).alias("_psum"),
-        F.coalesce(F.sum("_ccnt").over(prior), F.lit(0)).alias("_pcnt"))
-    joined = _join_carry_null_safe(local, carry, part)
-    total_sum = F.col("_psum") + F.col("_lsum")
-    total_cnt = F.col("_pcnt") + F.col("_lcnt")
-    result = joined.withColumn(out, total_sum / total_cnt)
-    if count_out:
-        result = result.withColumn(count_out, total_cnt.cast("long"))
-    if sum_out:
-        result = result.withColumn(sum_out, total_sum)
-    return result.drop("_lsum", "_lcnt", "_psum", "_pcnt")
-
-
-def _join_carry_null_safe(big: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a carry-in table on keys that may be null, null matching null.
-
-    When the keys are the chunk alone the table has one row per partition and is
-    broadcast; otherwise adaptive execution picks the strategy from its size.
-    """
-    renamed = carry.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                           *[c for c in carry.columns if c not in keys])
-    if keys == [CHUNK]:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for k in keys:
-        c = big[k].eqNullSafe(renamed[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return big.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+        F.coalesce(F.sum("_csum").over(_prior(keys)), F.lit(0.0)).alias("_w_sum"),
+        F.coalesce(F.sum("_ccnt").over(_prior(keys)), F.lit(0)).cast("long").alias("_w_cnt"),
+        F.lit(True).alias("_carry"))
+    rows = numbered.select("*", F.col(value).cast("double").alias("_w_sum"), F.lit(1).cast("long").alias("_w_cnt"),
+                           F.lit(False).alias("_carry"))
+    both = rows.unionByName(carry, allowMissingColumns=True)
+    upto = (Window.partitionBy(*part).orderBy(F.col("_carry").desc(), order_col)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    total_sum = F.sum("_w_sum").over(upto)
+    total_cnt = F.sum("_w_cnt").over(upto)
+    result = both.select("*", (total_sum / total_cnt).alias(out),
+                         *([total_cnt.alias(count_out)] if count_out else []),
+                         *([total_sum.alias(sum_out)] if sum_out else []))
+    return result.where(~F.col("_carry")).drop("_w_sum", "_w_cnt", "_carry")
 
 
 def asof_latest(left: DataFrame, right: DataFrame, values: list[str], out: str = "_asof",
@@ -138,44 +123,96 @@ def asof_latest(left: DataFrame, right: DataFrame, values: list[str], out: str =
     With ``by``, only right rows with an equal, non-null key count.
 
     Left and right are unioned and numbered in one global order, with right rows
-    first on equal times; then each chunk carries the latest right row forward
-    and takes its starting value from the chunks before it.
+    first on equal times. Each chunk carries the latest right row forward; its
+    starting value, the last right row of earlier chunks, enters as a carry row.
     """
-    side = "_side"
-    k1, k2 = "_t1", "_t2"
     left_cols = left.columns
-    lpart = left.select(*[F.col(c) for c in left_cols],
-                        F.lit(1).alias(side),
-                        F.col(left_tiebreak[0]).cast("long").alias(k1),
-                        F.col(left_tiebreak[1]).cast("long").alias(k2),
-                        F.lit(None).cast(right.select(F.struct(*values)).schema[0].dataType).alias("_val"))
-    rsel = right
-    if by:
-        rsel = rsel.where(F.col(by).isNotNull())
-    rpart = rsel.select(F.col(ts).alias(ts),
-                        *([F.col(by).alias(by)] if by else []),
-                        F.lit(0).alias(side),
-                        F.col(right_tiebreak[0]).cast("long").alias(k1),
-                        F.col(right_tiebreak[1]).cast("long").alias(k2),
-                        F.struct(*values).alias("_val"))
-    union = lpart.unionByName(rpart, allowMissingColumns=True)
-    order = ([by] if by else []) + [ts, side, k1, k2]
-    numbered = number_rows(union, order, id_col="_gid", partitions=partitions)
+    numbered = _number_sides(left, right, values, by, ts, left_tiebreak, right_tiebreak, partitions)
     group = [CHUNK] + ([by] if by else [])
-    upto = Window.partitionBy(*group).orderBy("_gid").rowsBetween(Window.unboundedPreceding, 0)
-    local = numbered.withColumn("_local", F.last("_val", ignorenulls=True).over(upto)).where(F.col(side) == 1)
-    last_right = (numbered.where(F.col(side) == 0).groupBy(*group)
+    last_right = (numbered.where(F.col("_side") == 0).groupBy(*group)
                   .agg(F.max_by("_val", "_gid").alias("_cval")))
-    need = numbered.where(F.col(side) == 1).select(*group).distinct()
-    # For each (chunk, key) with left rows, the last right value of an earlier
-    # chunk: an as-of over the small per-chunk table, right entries sorted after
-    # left ones in the same chunk because the local window already covers them.
-    marks = (need.select(*group, F.lit(0).alias("_is_r"), F.lit(None).cast(last_right.schema["_cval"].dataType).alias("_cval"))
+    # Every (chunk, key) with left rows needs the last right value of earlier
+    # chunks, including chunks that hold no right rows themselves: an as-of over
+    # the small per-chunk table, with right entries sorted after left ones of the
+    # same chunk (the in-chunk window already covers those).
+    need = numbered.where(F.col("_side") == 1).select(*group).distinct()
+    marks = (need.select(*group, F.lit(0).alias("_is_r"),
+                         F.lit(None).cast(last_right.schema["_cval"].dataType).alias("_cval"))
              .unionByName(last_right.select(*group, F.lit(1).alias("_is_r"), "_cval")))
-    prior = (Window.partitionBy(*([by] if by else [])).orderBy(CHUNK, "_is_r")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    carry = (marks.withColumn("_carry", F.last("_cval", ignorenulls=True).over(prior))
-             .where(F.col("_is_r") == 0).select(*group, "_carry"))
-    joined = _join_carry_null_safe(local, carry, group)
-    return (joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-            .select(*left_cols, out))
+    before = (Window.partitionBy(*([by] if by else [])).orderBy(CHUNK, "_is_r")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    carry = (marks.withColumn("_val", F.last("_cval", ignorenulls=True).over(before))
+             .where(F.col("_is_r") == 0)
+             .select(*group, "_val", F.lit(0).cast("long").alias("_gid"), F.lit(0).alias("_side")))
+    both = numbered.unionByName(carry, allowMissingColumns=True)
+    upto = Window.partitionBy(*group).orderBy("_gid").rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn(out, F.last("_val", ignorenulls=True).over(upto))
+            .where(F.col("_side") == 1).select(*left_cols, out))
+
+
+def _number_sides(left: DataFrame, right: DataFrame, values: list[str], by: str | None, ts: str,
+                  left_tiebreak, right_tiebreak, partitions: int | None) -> DataFrame:
+    """Union left (side 1) and right (side 0) rows and number them in one order."""
+    val_type = right.select(F.struct(*values)).schema[0].dataType
+    lpart = left.select("*", F.lit(1).alias("_side"),
+                        F.col(left_tiebreak[0]).cast("long").alias("_t1"),
+                        F.col(left_tiebreak[1]).cast("long").alias("_t2"),
+                        F.lit(None).cast(val_type).alias("_val"))
+    rsel = right.where(F.col(by).isNotNull()) if by else right
+    rpart = rsel.select(F.col(ts).alias(ts), *([F.col(by).alias(by)] if by else []),
+                        F.lit(0).alias("_side"),
+                        F.col(right_tiebreak[0]).cast("long").alias("_t1"),
+                        F.col(right_tiebreak[1]).cast("long").alias("_t2"),
+                        F.struct(*values).alias("_val"))
+    union = lpart.unionByName(rpart, allowMissingColumns=True)
+    order = ([by] if by else []) + [ts, "_side", "_t1", "_t2"]
+    return number_rows(union, order, id_col="_gid", partitions=partitions)
+
+
+def ordered_enrichment(readings: DataFrame, weather: DataFrame, values: list[str], key: str, measure: str,
+                       id_col: str = "id", mean_col: str = "rolling_avg_speed", asof_col: str = "_wx",
+                       ts: str = "ts", partitions: int | None = None) -> DataFrame:
+    """Row ids, running means per key and the latest weather in one ordered pass.
+
+    Readings and weather are numbered together once. Per chunk, one exchange
+    feeds three windows: the count of readings so far (the id), the key's
+    running total and count, and the latest weather. Their starting values from
+    earlier chunks enter as carry rows: one per chunk (readings before it and
+    the last weather before it) and one per (chunk, key).
+    """
+    cols = readings.columns
+    numbered = _number_sides(readings, weather, values, None, ts, ("feed_partition", "feed_offset"),
+                             ("feed_offset", "feed_partition"), partitions)
+    val_type = numbered.schema["_val"].dataType
+    per_chunk = numbered.groupBy(CHUNK).agg(
+        F.sum("_side").alias("_creads"),
+        F.max_by("_val", F.when(F.col("_side") == 0, F.col("_gid"))).alias("_cval"))
+    chunk_carry = per_chunk.select(
+        CHUNK,
+        F.coalesce(F.sum("_creads").over(_prior([])), F.lit(0)).cast("long").alias("_w_reads"),
+        F.last("_cval", ignorenulls=True).over(_prior([])).alias("_val"),
+        F.lit(0).alias("_side"), F.lit(True).alias("_carry"))
+    per_key = (numbered.where(F.col("_side") == 1).groupBy(CHUNK, key)
+               .agg(F.sum(measure).alias("_csum"), F.count(F.lit(1)).alias("_ccnt")))
+    key_carry = per_key.select(
+        CHUNK, key,
+        F.coalesce(F.sum("_csum").over(_prior([key])), F.lit(0.0)).alias("_w_sum"),
+        F.coalesce(F.sum("_ccnt").over(_prior([key])), F.lit(0)).cast("long").alias("_w_cnt"),
+        F.lit(1).alias("_side"), F.lit(True).alias("_carry"))
+    rows = numbered.select(
+        "*", F.col("_side").cast("long").alias("_w_reads"),
+        F.when(F.col("_side") == 1, F.col(measure).cast("double")).alias("_w_sum"),
+        F.col("_side").cast("long").alias("_w_cnt"), F.lit(False).alias("_carry"))
+    both = (rows.unionByName(chunk_carry, allowMissingColumns=True)
+            .unionByName(key_carry, allowMissingColumns=True)
+            .withColumn("_val", F.col("_val").cast(val_type)))
+    in_chunk = (Window.partitionBy(CHUNK).orderBy(F.col("_carry").desc(), "_gid")
+                .rowsBetween(Window.unboundedPreceding, 0))
+    in_key = (Window.partitionBy(CHUNK, "_side", key).orderBy(F.col("_carry").desc(), "_gid")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    out = both.select(
+        "*",
+        F.sum("_w_reads").over(in_chunk).cast("long").alias(id_col),
+        F.last("_val", ignorenulls=True).over(in_chunk).alias(asof_col),
+        (F.sum("_w_sum").over(in_key) / F.sum("_w_cnt").over(in_key)).alias(mean_col))
+    return out.where((F.col("_side") == 1) & ~F.col("_carry")).select(*cols, id_col, mean_col, asof_col)
