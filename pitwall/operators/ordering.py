@@ -61,12 +61,17 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "id",
     tagged = ranged.select("*", F.spark_partition_id().alias(CHUNK),
                            F.monotonically_increasing_id().alias("_pos"))
     tagged = cut_lineage(tagged)
-    counts = tagged.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select(CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    # The chunk table has one row per partition, so broadcasting it is safe.
+    # One count per partition: a table bounded by the partition count, so it is
+    # read back once and broadcast as a local table instead of being recomputed
+    # by every branch that reads the numbered rows.
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy(CHUNK).agg(F.count(F.lit(1))).collect())
+    bases, total = [], 0
+    for chunk, n in counts:
+        bases.append((chunk, total))
+        total += n
+    base_table = df.sparkSession.createDataFrame(bases, f"{CHUNK} int, _base long")
     position = F.col("_pos") - F.shiftleft(F.col(CHUNK).cast("long"), 33)
-    return (tagged.join(F.broadcast(bases), CHUNK)
+    return (tagged.join(F.broadcast(base_table), CHUNK)
             .withColumn(id_col, (F.col("_base") + position + 1).cast("long"))
             .drop("_pos", "_base"))
 
@@ -129,21 +134,13 @@ def asof_latest(left: DataFrame, right: DataFrame, values: list[str], out: str =
     left_cols = left.columns
     numbered = _number_sides(left, right, values, by, ts, left_tiebreak, right_tiebreak, partitions)
     group = [CHUNK] + ([by] if by else [])
-    last_right = (numbered.where(F.col("_side") == 0).groupBy(*group)
-                  .agg(F.max_by("_val", "_gid").alias("_cval")))
-    # Every (chunk, key) with left rows needs the last right value of earlier
-    # chunks, including chunks that hold no right rows themselves: an as-of over
-    # the small per-chunk table, with right entries sorted after left ones of the
-    # same chunk (the in-chunk window already covers those).
-    need = numbered.where(F.col("_side") == 1).select(*group).distinct()
-    marks = (need.select(*group, F.lit(0).alias("_is_r"),
-                         F.lit(None).cast(last_right.schema["_cval"].dataType).alias("_cval"))
-             .unionByName(last_right.select(*group, F.lit(1).alias("_is_r"), "_cval")))
-    before = (Window.partitionBy(*([by] if by else [])).orderBy(CHUNK, "_is_r")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    carry = (marks.withColumn("_val", F.last("_cval", ignorenulls=True).over(before))
-             .where(F.col("_is_r") == 0)
-             .select(*group, "_val", F.lit(0).cast("long").alias("_gid"), F.lit(0).alias("_side")))
+    # One row per (chunk, key) present on either side: the key's last right value
+    # in that chunk (null when it has none). The carry of a chunk is the last
+    # non-null value of the chunks before it, for the same key.
+    per_group = numbered.groupBy(*group).agg(
+        F.max_by("_val", F.when(F.col("_side") == 0, F.col("_gid"))).alias("_cval"))
+    carry = per_group.select(*group, F.last("_cval", ignorenulls=True).over(_prior([by] if by else []))
+                             .alias("_val"), F.lit(0).cast("long").alias("_gid"), F.lit(0).alias("_side"))
     both = numbered.unionByName(carry, allowMissingColumns=True)
     upto = Window.partitionBy(*group).orderBy("_gid").rowsBetween(Window.unboundedPreceding, 0)
     return (both.withColumn(out, F.last("_val", ignorenulls=True).over(upto))

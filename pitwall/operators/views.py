@@ -53,8 +53,14 @@ def driver_condition(drivers) -> Column:
 
 
 def driver_filter(table: DataFrame, drivers=DEFAULT_DRIVERS) -> DataFrame:
-    """Rows of the chosen drivers only; case and white space matter."""
-    return table.where(driver_condition(drivers))
+    """Rows of the chosen drivers only; case and white space matter.
+
+    A plain ``IN`` list (null never matches) is pushed into the Parquet scan.
+    """
+    codes = list(dict.fromkeys(drivers or ()))
+    if not codes:
+        return table.where(F.lit(False))
+    return table.where(F.col("driver_id").isin(codes))
 
 
 def check_replay(n: int) -> int:
