@@ -98,7 +98,20 @@ class ProcessedStore:
         return out
 
     def max_id(self) -> int:
-        row = self.read().agg(F.max("id").alias("m")).collect()[0]
+        """The largest id stored so far.
+
+        Each commit marker records the last id of its batch, so after the first
+        append this reads only the small commit log, not the table.
+        """
+        try:
+            row = self.spark.read.parquet(self.commits_path).agg(F.max("last_id").alias("m")).collect()[0]
+            if row.m is not None:
+                return int(row.m)
+        except AnalysisException:
+            pass
+        if self.base is None:
+            return 0
+        row = self.base.agg(F.max("id").alias("m")).collect()[0]
         return int(row.m or 0)
 
     def append(self, rows: DataFrame, batch: int, order: list[str] | None = None,
@@ -122,7 +135,14 @@ class ProcessedStore:
         out = lookup_layout(_typed(rows), partitions).withColumn("batch", F.lit(batch))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "event_date").parquet(self.data_path))
-        marker = self.spark.createDataFrame([(batch, start)], "batch long, first_id_before long")
+        try:
+            written = self.spark.read.parquet(self.data_path).where(F.col("batch") == batch)
+            last = written.agg(F.max("id").alias("m")).collect()[0].m
+        except AnalysisException:
+            last = None
+        # The marker goes last: until it exists, readers ignore the batch.
+        marker = self.spark.createDataFrame([(batch, start, int(last if last is not None else start))],
+                                            "batch long, first_id_before long, last_id long")
         marker.write.mode("append").parquet(self.commits_path)
         return True
 
