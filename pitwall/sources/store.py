@@ -22,12 +22,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitwall.operators.ordering import number_rows
 from pitwall.schemas import PROCESSED, PROCESSED_COLUMNS
 
 
+#: Stored batch files: the processed columns plus the two partition columns.
+DATA_SCHEMA = T.StructType(list(PROCESSED.fields) + [T.StructField("batch", T.LongType()),
+                                                     T.StructField("event_date", T.DateType())])
+
+
 def _typed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PROCESSED.fields])
 
@@ -87,7 +93,7 @@ class ProcessedStore:
         if self.base is not None:
             parts.append(self.base)
         if done:
-            batches = (self.spark.read.parquet(self.data_path)
+            batches = (self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
                        .where(F.col("batch").isin(done)))
             parts.append(_typed(batches))
         if not parts:
@@ -136,7 +142,7 @@ class ProcessedStore:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "event_date").parquet(self.data_path))
         try:
-            written = self.spark.read.parquet(self.data_path).where(F.col("batch") == batch)
+            written = self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch)
             last = written.agg(F.max("id").alias("m")).collect()[0].m
         except AnalysisException:
             last = None
@@ -147,7 +153,8 @@ class ProcessedStore:
         return True
 
     def batch_rows(self, batch: int) -> DataFrame:
-        return _typed(self.spark.read.parquet(self.data_path).where(F.col("batch") == int(batch)))
+        return _typed(self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
+                      .where(F.col("batch") == int(batch)))
 
 
 __all__ = ["ProcessedStore", "write_lookup_table", "read_lookup_table", "lookup_layout",
