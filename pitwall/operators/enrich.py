@@ -20,9 +20,13 @@ DEFAULT_RAIN = 0.0
 
 
 def with_row_ids(readings: DataFrame, order: list[str] | None = None,
-                 partitions: int | None = None) -> DataFrame:
-    """Readings with ``id`` from 1 in processing order, plus the chunk column."""
-    return number_rows(readings, order or PROCESSING_ORDER, id_col="id", partitions=partitions)
+                 partitions: int | None = None, distinct: bool = False) -> DataFrame:
+    """Readings with ``id`` from 1 in processing order, plus the chunk column.
+
+    ``distinct`` drops redelivered copies during the numbering (no extra shuffle).
+    """
+    return number_rows(readings, order or PROCESSING_ORDER, id_col="id", partitions=partitions,
+                       distinct=distinct)
 
 
 def with_running_avg(numbered: DataFrame, key: str = "driver_id", value: str = "speed",
@@ -44,26 +48,27 @@ def weather_values(asof: Column) -> list[Column]:
 
 
 def with_weather(readings: DataFrame, weather: DataFrame, by: str | None = None,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Readings with the latest weather at or before each one, defaults filled.
 
     Without ``by`` every track's weather counts, as in the original job; with
     ``by="track"`` only the reading's own track counts.
     """
     attached = asof_latest(readings, weather, ["temperature", "rain_intensity"], out="_wx",
-                           by=by, partitions=partitions)
+                           by=by, partitions=partitions, distinct=distinct)
     cols = [c for c in readings.columns if c not in ("temperature", "rain_intensity")]
     return attached.select(*cols, *weather_values(F.col("_wx")))
 
 
 def enriched_readings(telemetry: DataFrame, weather: DataFrame,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Valid readings with id, as-of weather (all tracks) and running mean speed.
 
-    All three come from one ordered pass over readings and weather together.
+    All three come from one ordered pass over readings and weather together;
+    ``distinct`` drops redelivered copies of either feed during that pass.
     """
     out = ordered_enrichment(telemetry, weather, ["temperature", "rain_intensity"], key="driver_id",
-                             measure="speed", partitions=partitions)
+                             measure="speed", partitions=partitions, distinct=distinct)
     cols = [c for c in out.columns if c not in ("temperature", "rain_intensity", "_wx")]
     return out.select(*cols, *weather_values(F.col("_wx")))
 

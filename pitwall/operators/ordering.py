@@ -50,14 +50,21 @@ def order_partitions(df: DataFrame, partitions: int | None = None) -> int:
 
 
 def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "id",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Add dense ids 1..N in the given order, plus the chunk column ``_chunk``.
 
     ``order`` must be unique per row; ties would make ids arbitrary. The result
     is materialised (see ``cut_lineage``), so ids are stable across actions.
+
+    With ``distinct``, whole-row copies (redelivered messages) are dropped on the
+    way. Copies share their sort key, so they land in the same range partition:
+    the de-duplication runs inside each partition and adds no shuffle.
     """
     n = order_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order)
+    if distinct:
+        ranged = ranged.distinct()
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias(CHUNK),
                            F.monotonically_increasing_id().alias("_pos"))
     tagged = cut_lineage(tagged)
@@ -118,7 +125,7 @@ def asof_latest(left: DataFrame, right: DataFrame, values: list[str], out: str =
                 by: str | None = None, ts: str = "ts",
                 left_tiebreak: tuple[str, ...] = ("feed_partition", "feed_offset"),
                 right_tiebreak: tuple[str, ...] = ("feed_offset", "feed_partition"),
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Attach to each left row the latest right row at or before its time.
 
     "Latest" is the greatest ``(ts, *right_tiebreak)`` among right rows with
@@ -132,7 +139,7 @@ def asof_latest(left: DataFrame, right: DataFrame, values: list[str], out: str =
     starting value, the last right row of earlier chunks, enters as a carry row.
     """
     left_cols = left.columns
-    numbered = _number_sides(left, right, values, by, ts, left_tiebreak, right_tiebreak, partitions)
+    numbered = _number_sides(left, right, values, by, ts, left_tiebreak, right_tiebreak, partitions, distinct)
     group = [CHUNK] + ([by] if by else [])
     # One row per (chunk, key) present on either side: the key's last right value
     # in that chunk (null when it has none). The carry of a chunk is the last
@@ -148,7 +155,7 @@ def asof_latest(left: DataFrame, right: DataFrame, values: list[str], out: str =
 
 
 def _number_sides(left: DataFrame, right: DataFrame, values: list[str], by: str | None, ts: str,
-                  left_tiebreak, right_tiebreak, partitions: int | None) -> DataFrame:
+                  left_tiebreak, right_tiebreak, partitions: int | None, distinct: bool = False) -> DataFrame:
     """Union left (side 1) and right (side 0) rows and number them in one order."""
     val_type = right.select(F.struct(*values)).schema[0].dataType
     lpart = left.select("*", F.lit(1).alias("_side"),
@@ -163,12 +170,12 @@ def _number_sides(left: DataFrame, right: DataFrame, values: list[str], by: str
                         F.struct(*values).alias("_val"))
     union = lpart.unionByName(rpart, allowMissingColumns=True)
     order = ([by] if by else []) + [ts, "_side", "_t1", "_t2"]
-    return number_rows(union, order, id_col="_gid", partitions=partitions)
+    return number_rows(union, order, id_col="_gid", partitions=partitions, distinct=distinct)
 
 
 def ordered_enrichment(readings: DataFrame, weather: DataFrame, values: list[str], key: str, measure: str,
                        id_col: str = "id", mean_col: str = "rolling_avg_speed", asof_col: str = "_wx",
-                       ts: str = "ts", partitions: int | None = None) -> DataFrame:
+                       ts: str = "ts", partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Row ids, running means per key and the latest weather in one ordered pass.
 
     Readings and weather are numbered together once. Per chunk, one exchange
@@ -179,7 +186,7 @@ def ordered_enrichment(readings: DataFrame, weather: DataFrame, values: list[str
     """
     cols = readings.columns
     numbered = _number_sides(readings, weather, values, None, ts, ("feed_partition", "feed_offset"),
-                             ("feed_offset", "feed_partition"), partitions)
+                             ("feed_offset", "feed_partition"), partitions, distinct)
     val_type = numbered.schema["_val"].dataType
     per_chunk = numbered.groupBy(CHUNK).agg(
         F.sum("_side").alias("_creads"),

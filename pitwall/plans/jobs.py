@@ -42,6 +42,15 @@ def weather(spark: SparkSession, folder: str) -> DataFrame:
     return parse.parse_weather(read_feed(spark, folder, "weather_feed"))
 
 
+def telemetry_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed valid telemetry with redelivered copies still in (dropped while ordering)."""
+    return parse.parse_telemetry(read_feed(spark, folder, "telemetry_feed"), distinct=False)
+
+
+def weather_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return parse.parse_weather(read_feed(spark, folder, "weather_feed"), distinct=False)
+
+
 def processed_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "processed_readings").select(*PROCESSED_COLUMNS)
 
@@ -84,12 +93,13 @@ def parse_pitstops(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings numbered from 1 in processing order."""
-    return enrich.with_row_ids(telemetry(spark, folder)).select("feed_partition", "feed_offset", "id")
+    return (enrich.with_row_ids(telemetry_copies(spark, folder), distinct=True)
+            .select("feed_partition", "feed_offset", "id"))
 
 
 def running_avg_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid reading with its driver's cumulative mean speed."""
-    numbered = enrich.with_row_ids(telemetry(spark, folder))
+    numbered = enrich.with_row_ids(telemetry_copies(spark, folder), distinct=True)
     return enrich.with_running_avg(numbered).select("feed_partition", "feed_offset", "driver_id", "speed",
                                                     "rolling_avg_speed")
 
@@ -104,27 +114,28 @@ def running_avg_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid reading with the latest weather at or before it, across all tracks."""
-    return (enrich.with_weather(telemetry(spark, folder), weather(spark, folder))
+    return (enrich.with_weather(telemetry_copies(spark, folder), weather_copies(spark, folder), distinct=True)
             .select("feed_partition", "feed_offset", "ts", "temperature", "rain_intensity"))
 
 
 def weather_asof_by_track(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid reading with the latest weather of its own track."""
-    return (enrich.with_weather(telemetry(spark, folder), weather(spark, folder), by="track")
+    return (enrich.with_weather(telemetry_copies(spark, folder), weather_copies(spark, folder), by="track",
+                                distinct=True)
             .select("feed_partition", "feed_offset", "track", "ts", "temperature", "rain_intensity"))
 
 
 def weather_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with weather validated by the telemetry rule, as the original job did."""
     passing = parse.weather_by_telemetry_rule(read_feed(spark, folder, "weather_feed"))
-    return (enrich.with_weather(telemetry(spark, folder), passing)
+    return (enrich.with_weather(telemetry_copies(spark, folder), passing, distinct=True)
             .select("feed_partition", "feed_offset", "temperature", "rain_intensity"))
 
 
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings with id, as-of weather and running mean speed."""
-    return enrich.enriched_readings(telemetry(spark, folder), weather(spark, folder)) \
-        .select(*enrich.ENRICHED_COLUMNS)
+    return enrich.enriched_readings(telemetry_copies(spark, folder), weather_copies(spark, folder),
+                                    distinct=True).select(*enrich.ENRICHED_COLUMNS)
 
 
 def recent_enriched(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
@@ -135,7 +146,8 @@ def recent_enriched(spark: SparkSession, folder: str, n: int = 200) -> DataFrame
 # ---------------------------------------------------------------- scoring
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    full = enrich.enriched_readings(telemetry(spark, folder), weather(spark, folder))
+    full = enrich.enriched_readings(telemetry_copies(spark, folder), weather_copies(spark, folder),
+                                    distinct=True)
     return telemetry_job.score_readings(full, given_models(spark, folder))
 
 

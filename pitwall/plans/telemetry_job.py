@@ -105,11 +105,12 @@ def run_batch(spark: SparkSession, telemetry_feed: DataFrame, weather_feed: Data
     appended again and its stored rows are returned.
     """
     outputs.dead_letter_topic.write(dead_letter_messages(dead_letters(telemetry_feed)))
-    telemetry = parse_telemetry(telemetry_feed)
-    weather = parse_weather(weather_feed)
+    telemetry = parse_telemetry(telemetry_feed, distinct=False)
+    weather = parse_weather(weather_feed, distinct=False)
     if batch in outputs.store.committed():
         return outputs.store.batch_rows(batch)
-    scored = cut_lineage(score_readings(enriched_readings(telemetry, weather, partitions), models))
+    enriched = enriched_readings(telemetry, weather, partitions, distinct=True)
+    scored = cut_lineage(score_readings(enriched, models))
     outputs.alert_topic.write(alert_messages(alerts(scored)))
     rows = processed_rows(scored, event_time=event_time)
     outputs.store.append(rows, batch, order=None, partitions=partitions)
@@ -122,9 +123,9 @@ def run_batch(spark: SparkSession, telemetry_feed: DataFrame, weather_feed: Data
 def enrich_and_score(telemetry_feed: DataFrame, weather_feed: DataFrame, models: ModelPair,
                      partitions: int | None = None) -> DataFrame:
     """Parsed, enriched and scored readings (no sinks)."""
-    telemetry = parse_telemetry(telemetry_feed)
-    weather = parse_weather(weather_feed)
-    return score_readings(enriched_readings(telemetry, weather, partitions), models)
+    telemetry = parse_telemetry(telemetry_feed, distinct=False)
+    weather = parse_weather(weather_feed, distinct=False)
+    return score_readings(enriched_readings(telemetry, weather, partitions, distinct=True), models)
 
 
 __all__ = ["score_readings", "processed_rows", "alerts", "alert_messages", "dead_letter_messages",

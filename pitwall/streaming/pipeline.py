@@ -127,6 +127,9 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
             return
         rows = batch.persist()
         try:
+            # Watermark-only micro-batches (run to expire state) carry no rows.
+            if rows.isEmpty():
+                return
             enriched = attach_history_weather(rows, read_history(spark, out.weather_history))
             scored = with_scores(enriched, out.models)
             numbered = number_rows(scored, ARRIVAL_ORDER, id_col="id").persist()
@@ -153,12 +156,16 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
 
 def dead_letter_batch_writer(out: StreamOutputs):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("feed_partition", "feed_offset", "_error", "raw")
+        rows = batch.select("feed_partition", "feed_offset", "_error", "raw").persist()
+        if rows.isEmpty():
+            rows.unpersist()
+            return
         rows.write.mode("overwrite").parquet(os.path.join(out.root, "dead_letter_rows", f"batch={batch_id}"))
         if out.dead_letter_topic is not None:
             Topic(out.dead_letter_topic.name, os.path.join(out.dead_letter_topic.path, f"batch={batch_id}"),
                   out.dead_letter_topic.bootstrap_servers).write(
                 telemetry_job.dead_letter_messages(rows), mode="overwrite")
+        rows.unpersist()
     return write
 
 
