@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.ml.trees import ModelPair, score_udf, single_score_udf
-from pitwall.sources.tables import spread
 
 #: Feature defaults: a missing or null speed, temperature or rain takes these.
 DEFAULT_SPEED = 300.0
@@ -45,7 +44,6 @@ def with_scores(df: DataFrame, models: ModelPair, measured_rpm: bool = False) ->
     """Replace (or add) ``anomaly_score`` and ``tire_health`` with fresh scores."""
     spark = df.sparkSession
     score = score_udf(spark, models)
-    df = spread(df)
     feats = feature_columns(df, measured_rpm)
     scored = df.withColumn("_scores", score(*feats))
     keep = [c for c in df.columns if c not in ("anomaly_score", "tire_health")]
@@ -63,12 +61,10 @@ def rescore_table(table: DataFrame, models: ModelPair) -> DataFrame:
 def anomaly_scores(df: DataFrame, models: ModelPair, key: str = "id") -> DataFrame:
     spark = df.sparkSession
     score = single_score_udf(spark, models.anomaly)
-    df = spread(df)
     return df.select(key, score(*feature_columns(df)).alias("anomaly_score"))
 
 
 def tire_health(df: DataFrame, models: ModelPair, key: str = "id") -> DataFrame:
     spark = df.sparkSession
     score = single_score_udf(spark, models.wear)
-    df = spread(df)
     return df.select(key, score(*feature_columns(df)).alias("tire_health"))

@@ -180,12 +180,38 @@ class ModelPair:
 
 
 def load_models(trees: DataFrame, registry: DataFrame) -> ModelPair | None:
-    """Both models, or None when either is missing."""
-    anomaly = load_ensemble(trees, registry, ANOMALY)
-    wear = load_ensemble(trees, registry, WEAR)
-    if anomaly is None or wear is None:
+    """Both models (highest registry versions), or None when either is missing.
+
+    One read of the registry and one bounded read of the node table: the node
+    read stops after ``MAX_MODEL_NODES + 1`` rows, so an oversized model is
+    refused without collecting it.
+    """
+    entries = {}
+    for row in registry.where(F.col("model").isin(ANOMALY, WEAR)).collect():
+        entry = row.asDict()
+        best = entries.get(entry["model"])
+        if best is None or entry["version"] > best["version"]:
+            entries[entry["model"]] = entry
+    if set(entries) != {ANOMALY, WEAR}:
         return None
-    return ModelPair(anomaly, wear)
+    cols = ["model", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child",
+            "depth", "leaf_size", "leaf_value"]
+    nodes = trees.where(F.col("model").isin(ANOMALY, WEAR))
+    if "version" in trees.columns:
+        nodes = nodes.where(((F.col("model") == ANOMALY) & (F.col("version") == entries[ANOMALY]["version"]))
+                            | ((F.col("model") == WEAR) & (F.col("version") == entries[WEAR]["version"])))
+    pdf = nodes.select(*cols).limit(MAX_MODEL_NODES + 1).toPandas()
+    if len(pdf) > MAX_MODEL_NODES:
+        raise ValueError(f"models have more than {MAX_MODEL_NODES} nodes, above the broadcast bound")
+    packed = {}
+    for name, entry in entries.items():
+        part = pdf[pdf["model"] == name]
+        if part.empty:
+            return None
+        packed[name] = pack(name, entry["version"], list(entry["features"]), part,
+                            sample_size=entry.get("sample_size"), score_offset=entry.get("score_offset"),
+                            base_value=entry.get("base_value"))
+    return ModelPair(packed[ANOMALY], packed[WEAR])
 
 
 SCORE_TYPE = T.StructType([T.StructField("anomaly_score", T.DoubleType()),

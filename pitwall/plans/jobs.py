@@ -26,7 +26,7 @@ from pitwall.plans import dashboard, telemetry_job, training
 from pitwall.schemas import FEATURES, PROCESSED, PROCESSED_COLUMNS
 from pitwall.session import work_path
 from pitwall.sources.store import ProcessedStore, read_lookup_table, write_lookup_table
-from pitwall.sources.tables import read_feed, read_table
+from pitwall.sources.tables import read_feed, read_table, spread
 from pitwall.sources.topics import Topic, decode_messages, encode_messages as encode
 
 DRIVERS = views.DEFAULT_DRIVERS
@@ -55,6 +55,11 @@ def processed_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "processed_readings").select(*PROCESSED_COLUMNS)
 
 
+def processed_for_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed table spread over all cores, for CPU-bound scoring."""
+    return spread(processed_table(spark, folder))
+
+
 def given_models(spark: SparkSession, folder: str) -> ModelPair:
     pair = load_models(read_table(spark, folder, "model_trees"), read_table(spark, folder, "model_registry"))
     if pair is None:
@@ -177,17 +182,17 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     """Isolation-forest score of every processed row."""
-    return anomaly_scores(processed_table(spark, folder), given_models(spark, folder))
+    return anomaly_scores(processed_for_scoring(spark, folder), given_models(spark, folder))
 
 
 def tire_health(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted tire wear of every processed row."""
-    return wear_scores(processed_table(spark, folder), given_models(spark, folder))
+    return wear_scores(processed_for_scoring(spark, folder), given_models(spark, folder))
 
 
 def rescore_table(spark: SparkSession, folder: str) -> DataFrame:
     """The processed table with both scores replaced by the given models' scores."""
-    return rescore(processed_table(spark, folder), given_models(spark, folder))
+    return rescore(processed_for_scoring(spark, folder), given_models(spark, folder))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, drivers=DRIVERS, n: int = 200) -> DataFrame:
@@ -404,7 +409,7 @@ def load_or_train_models(spark: SparkSession, folder: str, out_dir: str | None =
                                        read_table(spark, folder, "model_registry"),
                                        read_table(spark, folder, "wear_samples"),
                                        out_dir or work_path(spark, "models"))
-    return rescore(processed_table(spark, folder), models).select("id", "anomaly_score", "tire_health")
+    return rescore(processed_for_scoring(spark, folder), models).select("id", "anomaly_score", "tire_health")
 
 
 def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -414,7 +419,7 @@ def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
                             read_table(spark, folder, "model_registry"), out)
     trees, registry = model_store.load_models(spark, out)
     pair = load_models(trees, registry)
-    samples = read_table(spark, folder, "wear_samples")
+    samples = spread(read_table(spark, folder, "wear_samples"))
     return with_scores(samples, pair).select("sample_id", "anomaly_score", "tire_health")
 
 
@@ -422,5 +427,5 @@ def retrain_and_rescore(spark: SparkSession, folder: str, out_dir: str | None =
     """Train fresh models on the samples and re-score the whole processed table."""
     trained = training.train_models(spark, read_table(spark, folder, "wear_samples"),
                                     out_dir or work_path(spark, "retrain"))
-    return rescore(processed_table(spark, folder), trained.pair).select("id", "anomaly_score", "tire_health")
+    return rescore(processed_for_scoring(spark, folder), trained.pair).select("id", "anomaly_score", "tire_health")
 

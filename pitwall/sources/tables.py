@@ -28,10 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    Parsing message text is CPU-bound, and a feed stored as one large row group
-    scans as a single task. A round-robin repartition to the default
-    parallelism lets every core parse. A large feed already scans as many
-    partitions and is left alone.
+    Parsing message text and scoring rows are CPU-bound, and a table stored as
+    one large row group scans as a single task. A round-robin repartition to the
+    default parallelism lets every core work. A large table already scans as
+    many partitions and is left alone. Apply it to a plain scan only: asking a
+    plan with shuffles for its partition count would run those shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
