@@ -149,5 +149,8 @@ def preview_rows(table: DataFrame, n: int = 10) -> DataFrame:
 
 
 def table_anomalies(table: DataFrame) -> DataFrame:
-    """Every stored row whose stored score is below the alert cut."""
-    return table.where(is_anomalous(F.col("anomaly_score")))
+    """Every stored row whose stored score is below the alert cut.
+
+    A plain comparison (a null score never passes) is pushed into the scan.
+    """
+    return table.where(F.col("anomaly_score") < F.lit(ALERT_CUT))

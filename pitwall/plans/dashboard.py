@@ -29,6 +29,13 @@ def refreshed_view(table: DataFrame, models: ModelPair, drivers=views.DEFAULT_DR
     return views.newest(views.driver_filter(fetched, drivers), views.check_replay(n))
 
 
+def refreshed_view_from_store(store, models: ModelPair, drivers=views.DEFAULT_DRIVERS,
+                              n: int = views.DEFAULT_REPLAY) -> DataFrame:
+    """The same refresh served from a ``ProcessedStore``, reading only its newest batches."""
+    fetched = rescore_table(store.newest(views.FETCH_ROWS), models)
+    return views.newest(views.driver_filter(fetched, drivers), views.check_replay(n))
+
+
 def panels(view: DataFrame, drivers=views.DEFAULT_DRIVERS) -> dict[str, DataFrame]:
     """Every panel of the page as a DataFrame over the view."""
     return {

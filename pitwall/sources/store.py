@@ -152,6 +152,39 @@ class ProcessedStore:
         marker.write.mode("append").parquet(self.commits_path)
         return True
 
+    def newest(self, n: int) -> DataFrame:
+        """The n rows with the largest ids, reading only the batches that hold them.
+
+        Every batch's ids follow all earlier ones, so the newest rows sit in the
+        latest committed batches: their commit markers give each batch's id
+        range, and only as many batches as cover n rows are read (partition
+        pruning on ``batch``). The base table is read only when the batches hold
+        fewer than n rows.
+        """
+        try:
+            markers = (self.spark.read.parquet(self.commits_path)
+                       .select("batch", "first_id_before", "last_id").collect())
+        except AnalysisException:
+            markers = []
+        chosen, covered = [], 0
+        for m in sorted(markers, key=lambda r: r.last_id, reverse=True):
+            if covered >= n:
+                break
+            chosen.append(m.batch)
+            covered += m.last_id - m.first_id_before
+        parts = []
+        if chosen:
+            parts.append(_typed(self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
+                                .where(F.col("batch").isin(chosen))))
+        if covered < n and self.base is not None:
+            parts.append(self.base)
+        if not parts:
+            return self.spark.createDataFrame([], PROCESSED)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.orderBy(F.col("id").desc()).limit(int(n))
+
     def batch_rows(self, batch: int) -> DataFrame:
         return _typed(self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
                       .where(F.col("batch") == int(batch)))

@@ -78,3 +78,13 @@ def test_append_continues_ids_and_skips_replays(spark, out_dir):
     assert store.append(new.limit(2).withColumn("id", F.lit(1)).union(
         new.limit(1).withColumn("id", F.lit(2))), batch=8)
     assert store.max_id() == 10
+
+
+def test_newest_reads_latest_batches(spark, out_dir):
+    base = odd_rows(spark)
+    store = ProcessedStore(spark, os.path.join(out_dir, "store"), base=base)
+    for batch in range(3):
+        store.append(odd_rows(spark), batch=batch)
+    assert [r.id for r in store.newest(3).collect()] == [16, 15, 14]
+    assert [r.id for r in store.newest(6).collect()] == [16, 15, 14, 13, 12, 11]
+    assert sorted(r.id for r in store.newest(100).collect()) == list(range(1, 17))
