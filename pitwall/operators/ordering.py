@@ -90,7 +90,7 @@ def _prior(frame_keys: list[str]) -> Window:
 
 def running_mean(numbered: DataFrame, keys: list[str], value: str, out: str,
                  order_col: str = "id", count_out: str | None = None,
-                 sum_out: str | None = None) -> DataFrame:
+                 sum_out: str | None = None, initial: DataFrame | None = None) -> DataFrame:
     """Mean of ``value`` over each key's rows up to and including this one.
 
     ``numbered`` comes from ``number_rows``. Keys compare exactly and a null key
@@ -100,9 +100,19 @@ def running_mean(numbered: DataFrame, keys: list[str], value: str, out: str,
     What a key's rows in a chunk inherit from earlier chunks enters as one
     *carry row* per (chunk, key), sorted before the chunk's rows, so a single
     exchange by chunk feeds the window and no join is needed.
+
+    ``initial`` holds totals from before these rows (``keys``, ``speed_sum``,
+    ``n``), for example a stream's state after its previous micro-batch; it
+    counts as a chunk before all others.
     """
     part = [CHUNK] + keys
     per_chunk = numbered.groupBy(*part).agg(F.sum(value).alias("_csum"), F.count(F.lit(1)).alias("_ccnt"))
+    if initial is not None:
+        start = initial.select(F.lit(-1).alias(CHUNK), *keys, F.col("speed_sum").alias("_csum"),
+                               F.col("n").alias("_ccnt"))
+        # Keys absent from these rows only yield a carry row for chunk -1, which
+        # is dropped below; present keys see it as their earliest chunk.
+        per_chunk = per_chunk.unionByName(start)
     carry = per_chunk.select(
         *part,
         F.coalesce(F.sum("_csum").over(_prior(keys)), F.lit(0.0)).alias("_w_sum"),
@@ -110,6 +120,7 @@ def running_mean(numbered: DataFrame, keys: list[str], value: str, out: str,
         F.lit(True).alias("_carry"))
     rows = numbered.select("*", F.col(value).cast("double").alias("_w_sum"), F.lit(1).cast("long").alias("_w_cnt"),
                            F.lit(False).alias("_carry"))
+    carry = carry.where(F.col(CHUNK) >= 0)
     both = rows.unionByName(carry, allowMissingColumns=True)
     upto = (Window.partitionBy(*part).orderBy(F.col("_carry").desc(), order_col)
             .rowsBetween(Window.unboundedPreceding, 0))

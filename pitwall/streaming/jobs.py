@@ -23,7 +23,7 @@ from pitwall.sources.tables import table_path
 from pitwall.sources.topics import Topic
 from pitwall.streaming import pipeline
 from pitwall.streaming.sources import distinct_messages, file_feed_stream, table_stream
-from pitwall.streaming.state import with_streamed_running_avg
+from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
 
 DRAIN = {"availableNow": True}
 #: Refresh interval of maintained views.
@@ -49,14 +49,30 @@ def stream_source(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(os.path.join(out, "rows"))
 
 
+def running_avg_writer(spark: SparkSession, out: str):
+    """``foreachBatch`` writing each batch's readings with their running means."""
+    totals = RunningTotals(spark, totals_path(out))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            if rows.isEmpty():
+                return
+            means, after = batch_running_means(rows, totals.before(batch_id))
+            (means.select("feed_partition", "feed_offset", "driver_id", "speed", "rolling_avg_speed")
+             .write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}")))
+            totals.write(batch_id, after)
+        finally:
+            rows.unpersist()
+
+    return write
+
+
 def running_avg_stream(spark: SparkSession, feed: DataFrame, out: str, trigger: dict = DRAIN,
                        stop_after: int | None = None) -> None:
     """Run the streamed running mean into ``out/rows``; optionally stop after some batches."""
-    rows = (with_streamed_running_avg(pipeline.streamed_readings(feed))
-            .select("feed_partition", "feed_offset", "driver_id", "speed", "rolling_avg_speed"))
-    writer = (rows.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out, "rows"))
-              .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**trigger))
-    q = writer.start()
+    q = (pipeline.streamed_readings(feed).writeStream.foreachBatch(running_avg_writer(spark, out))
+         .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**trigger).start())
     if stop_after is None:
         pipeline.drain(q)
         return
@@ -65,11 +81,16 @@ def running_avg_stream(spark: SparkSession, feed: DataFrame, out: str, trigger:
     q.stop()
 
 
+def _rows(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out, "rows")).select(
+        "feed_partition", "feed_offset", "driver_id", "speed", "rolling_avg_speed")
+
+
 def stream_running_avg(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Each streamed valid reading with its driver's running mean in arrival order."""
     out = out_dir or work_path(spark, "stream-avg")
     running_avg_stream(spark, _feed(spark, folder, "telemetry_feed"), out)
-    return spark.read.parquet(os.path.join(out, "rows"))
+    return _rows(spark, out)
 
 
 def stream_checkpoint_restart(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -82,7 +103,7 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str, out_dir: str | N
     running_avg_stream(spark, _feed(spark, folder, "telemetry_feed", max_files), out,
                        trigger={"processingTime": "0 seconds"}, stop_after=1)
     running_avg_stream(spark, _feed(spark, folder, "telemetry_feed", max_files), out)
-    return spark.read.parquet(os.path.join(out, "rows"))
+    return _rows(spark, out)
 
 
 def _run_pipeline(spark: SparkSession, folder: str, out: str, models=None, echo: bool = False,

@@ -5,10 +5,10 @@ Three queries share one checkpoint folder:
 * **weather** -- parses the weather feed and appends readings to a weather
   history table, which later micro-batches read for the as-of lookup;
 * **dead letters** -- routes invalid telemetry to the dead-letter topic;
-* **telemetry** -- parses valid telemetry, drops redelivered copies, keeps each
-  driver's running speed sums as streamed state, and hands every micro-batch to
-  ``foreachBatch``: attach the latest weather, score, send alerts, append to the
-  processed table exactly once, echo the stored rows.
+* **telemetry** -- parses valid telemetry, drops redelivered copies, and hands
+  every micro-batch to ``foreachBatch``: continue each driver's running mean
+  from the kept totals, attach the latest weather, score, send alerts, append
+  to the processed table exactly once, echo the stored rows.
 
 Readings are processed in arrival order ``(ingest_ts, feed_partition,
 feed_offset)``; ids continue across micro-batches. Every sink in
@@ -28,12 +28,11 @@ from pyspark.sql.utils import AnalysisException
 from pitwall.ml.scoring import with_scores
 from pitwall.ml.trees import ModelPair
 from pitwall.operators import enrich, parse
-from pitwall.operators.ordering import number_rows
 from pitwall.plans import telemetry_job
 from pitwall.sources.store import ProcessedStore
 from pitwall.sources.topics import Topic
 from pitwall.streaming.sources import DEDUPE_DELAY
-from pitwall.streaming.state import ARRIVAL_ORDER, with_streamed_running_avg
+from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
 
 WEATHER_HISTORY_COLUMNS = ["feed_partition", "feed_offset", "track", "timestamp", "ts", "temperature",
                            "rain_intensity"]
@@ -122,19 +121,21 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
     """The ``foreachBatch`` function of the telemetry query."""
     store = ProcessedStore(spark, out.store_path)
 
+    totals = RunningTotals(spark, totals_path(out.root))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed():
             return
         rows = batch.persist()
+        numbered = None
         try:
             # Watermark-only micro-batches (run to expire state) carry no rows.
             if rows.isEmpty():
                 return
-            enriched = attach_history_weather(rows, read_history(spark, out.weather_history))
-            scored = with_scores(enriched, out.models)
-            numbered = number_rows(scored, ARRIVAL_ORDER, id_col="id").persist()
-            numbered.drop("_chunk").write.mode("overwrite").parquet(
-                os.path.join(out.root, "scored_rows", f"batch={batch_id}"))
+            means, after = batch_running_means(rows, totals.before(batch_id))
+            enriched = attach_history_weather(means, read_history(spark, out.weather_history))
+            numbered = (with_scores(enriched, out.models).withColumnRenamed("_arrival", "id")).persist()
+            numbered.write.mode("overwrite").parquet(os.path.join(out.root, "scored_rows", f"batch={batch_id}"))
             if out.alert_topic is not None:
                 alert_rows = telemetry_job.alerts(numbered)
                 Topic(out.alert_topic.name, os.path.join(out.alert_topic.path, f"batch={batch_id}"),
@@ -142,13 +143,14 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
                     telemetry_job.alert_messages(alert_rows), mode="overwrite")
                 alert_rows.write.mode("overwrite").parquet(
                     os.path.join(out.root, "alert_rows", f"batch={batch_id}"))
-            processed = telemetry_job.processed_rows(numbered, event_time="insert")
-            store.append(processed, batch_id)
+            # The totals go first: the store's commit marker is the batch's last write.
+            totals.write(batch_id, after)
+            store.append(telemetry_job.processed_rows(numbered, event_time="insert"), batch_id)
             if out.echo:
                 telemetry_job.echo(store.batch_rows(batch_id))
         finally:
             rows.unpersist()
-            if "numbered" in locals():
+            if numbered is not None:
                 numbered.unpersist()
 
     return write
@@ -184,8 +186,8 @@ def start_dead_letters(spark: SparkSession, telemetry_feed: DataFrame, out: Stre
 
 
 def start_telemetry(spark: SparkSession, telemetry_feed: DataFrame, out: StreamOutputs, trigger: dict):
-    """Start the scoring query: running means in state, the rest per micro-batch."""
-    readings = with_streamed_running_avg(streamed_readings(telemetry_feed)).drop("speed_count", "speed_sum")
+    """Start the scoring query; running means, weather and scores are per micro-batch."""
+    readings = streamed_readings(telemetry_feed)
     return (readings.writeStream.outputMode("append")
             .foreachBatch(telemetry_batch_writer(spark, out))
             .option("checkpointLocation", out.checkpoint("telemetry")).trigger(**trigger).start())
