@@ -12,12 +12,11 @@ rows. Instead every operator here works on *chunks*:
    per-partition positions plus a prefix sum over the (tiny) chunk counts.
 2. Per-chunk work uses windows partitioned by the chunk (and the group key), so
    no window group is larger than a chunk.
-3. What a chunk needs from earlier chunks -- a running total, the latest
-   weather -- is a small table of one row per chunk (and key), combined with a
-   window over chunks and joined back. A table of one row per chunk is bounded
-   by the partition count and is broadcast outright; a table per chunk and key
-   is joined plainly, and adaptive execution checks its measured size at run
-   time, broadcasting it when small and keeping the sort-merge join otherwise.
+3. What a chunk needs from earlier chunks -- a count, a running total, the
+   latest weather -- comes from a small table of one row per chunk (and key),
+   combined by a window over chunks. It enters the per-chunk window as *carry
+   rows* sorted before the chunk's own rows, so the one exchange by chunk
+   feeds everything and no join is needed.
 """
 
 from __future__ import annotations
