@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.ml.scoring import with_scores
 from pitwall.ml.trees import ModelPair
-from pitwall.operators.enrich import enriched_readings, PROCESSING_ORDER
+from pitwall.operators.enrich import enriched_readings
 from pitwall.operators.ordering import cut_lineage
 from pitwall.operators.parse import dead_letters, parse_telemetry, parse_weather
 from pitwall.operators.views import is_anomalous
@@ -129,4 +129,4 @@ def enrich_and_score(telemetry_feed: DataFrame, weather_feed: DataFrame, models:
 
 
 __all__ = ["score_readings", "processed_rows", "alerts", "alert_messages", "dead_letter_messages",
-           "echo", "JobOutputs", "run_batch", "enrich_and_score", "PROCESSING_ORDER"]
+           "echo", "JobOutputs", "run_batch", "enrich_and_score"]

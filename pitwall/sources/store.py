@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitwall.operators.ordering import number_rows
-from pitwall.schemas import PROCESSED, PROCESSED_COLUMNS
+from pitwall.schemas import PROCESSED
 
 
 #: Stored batch files: the processed columns plus the two partition columns.
@@ -190,5 +190,4 @@ class ProcessedStore:
                       .where(F.col("batch") == int(batch)))
 
 
-__all__ = ["ProcessedStore", "write_lookup_table", "read_lookup_table", "lookup_layout",
-           "PROCESSED_COLUMNS"]
+__all__ = ["ProcessedStore", "write_lookup_table", "read_lookup_table", "lookup_layout"]
