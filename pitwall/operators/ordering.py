@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import checkpoint_dir
+from pitwall.session import checkpoint_dir, local_checkpoint_dir
 
 CHUNK = "_chunk"
 
@@ -34,10 +34,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably so later actions see the same rows.
 
     Uses ``checkpoint()`` into the cluster's checkpoint folder when one is set,
-    which survives executor loss; otherwise persists to memory and disk, which
-    recomputes lost blocks from deterministic lineage.
+    which survives executor loss. A local session without one gets a scratch
+    checkpoint folder (every task runs on this machine). Only a cluster session
+    without a checkpoint folder falls back to persisting to memory and disk.
     """
-    if checkpoint_dir(df.sparkSession):
+    if checkpoint_dir(df.sparkSession) or local_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -68,3 +68,20 @@ def work_path(spark: SparkSession, name: str) -> str:
         import tempfile
         return tempfile.mkdtemp(prefix=f"pitwall-{name}-")
     return os.path.join(base, "pitwall-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def local_checkpoint_dir(spark: SparkSession) -> str | None:
+    """In local mode, name a scratch checkpoint folder when the session has none.
+
+    Every task of a local session runs on this machine, so a local folder is
+    shared by all of them. Cluster sessions are left alone and return None.
+    """
+    if checkpoint_dir(spark):
+        return checkpoint_dir(spark)
+    if not spark.sparkContext.master.startswith("local"):
+        return None
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="pitwall-checkpoints-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
