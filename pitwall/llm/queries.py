@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, exact_dedup, packing, subwords
+from pitwall.llm import byte_bpe, exact_dedup, packing, repeated_bytes, subwords
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -42,3 +42,12 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier."""
+    cleaned = repeated_bytes.remove_repeats(read_table(spark, folder, "documents"), 100)
+    kept = F.octet_length("kept").cast("long")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - kept).alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
