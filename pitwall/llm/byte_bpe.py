@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrays import gather_spans, hash_spans, text_chunks
+from pitwall.llm.arrays import gather_spans, hash_spans, row_slices, text_chunks
 from pitwall.llm.subwords import split_pieces, worker_encoder
 
 #: A piece is frequent when it makes up more than this share of all pieces of the corpus.
@@ -40,8 +40,10 @@ def rank_lookup(ranks: dict[bytes, int]) -> Column:
 
 def merge_pieces(piece: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of a short piece of text, by ranked merges over its bytes. Null stays null, empty gives no ids."""
-    table = rank_lookup(ranks)
+    return F.get(F.transform(F.array(rank_lookup(ranks)), lambda table: _merge(piece.cast("binary"), table)), F.lit(0))
 
+
+def _merge(data: Column, table: Column) -> Column:
     def rank(token: Column) -> Column:
         return F.get(table, F.pmod(F.crc32(token), F.lit(BUCKETS)).cast("int"))[F.hex(token)]
 
@@ -53,7 +55,6 @@ def merge_pieces(piece: Column, ranks: dict[bytes, int]) -> Column:
             F.slice(parts, 1, b["at"] - 1), F.array(F.concat(F.get(parts, b["at"] - 1), F.get(parts, b["at"]))),
             F.slice(parts, b["at"] + 2, F.size(parts)))).otherwise(parts)), F.lit(0))
 
-    data = piece.cast("binary")
     singles = F.transform(F.sequence(F.lit(1), F.length(data)), lambda i: F.substring(data, i, F.lit(1)))
     merged = F.aggregate(F.slice(singles, 2, F.length(data)), singles,
                          lambda parts, step: F.when(F.size(parts) > 1, merge_best(parts, step)).otherwise(parts))
@@ -115,7 +116,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         pool = np.frombuffer(b"".join(tokens), np.uint8)
         lengths = np.array([len(t) for t in tokens])
         starts = np.cumsum(lengths) - lengths
-        for batch in batches:
+        for batch in (part for whole in batches for part in row_slices(whole, 1)):
             ids, ends = batch.column(1).flatten().to_numpy(), np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy())])
             data = gather_spans(pool, starts[ids], lengths[ids])
             at = np.concatenate([[0], np.cumsum(lengths[ids])])[ends]
