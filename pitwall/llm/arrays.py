@@ -78,9 +78,9 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return mix64(np.add.reduceat(parts, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between white space (space and bytes 9 to 13): start, length and row of each. Rows never share a word."""
-    solid = ~SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between white space (space and bytes 9 to 13) or other given bytes: start, length and row of each. Rows never share a word."""
+    solid = ~between[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     begins = solid.copy()

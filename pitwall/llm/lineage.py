@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitwall.session import checkpoint_dir, local_checkpoint_dir
+from pitwall.session import checkpoint_dir, local_checkpoint_dir, work_path
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -21,3 +21,10 @@ def cut(df: DataFrame) -> DataFrame:
         elif not local_checkpoint_dir(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As ``cut``, but as a compressed Parquet table beside the checkpoints, for results of many rows."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

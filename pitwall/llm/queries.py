@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, exact_dedup, packing, repeated_bytes, subwords
+from pitwall.llm import byte_bpe, exact_dedup, lattice_lm, packing, repeated_bytes, repeated_sentences, subwords, toxicity, vector_search
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -18,6 +18,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(parts: int, left_out: int) -> Column:
+    """Whether a document belongs to the share of one in ``parts`` that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(left_out)) == left_out
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each text stays, for every document."""
     found = exact_dedup.find_exact_copies(read_table(spark, folder, "documents"))
@@ -51,3 +56,30 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cleaned.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - kept).alias("n_removed"),
                           F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of sentences that occur earlier."""
+    return repeated_sentences.remove_repeated_sentences(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every 50th vector, from all others."""
+    table = read_table(spark, folder, "embeddings")
+    vectors = table.select("vec_id", vector_search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return vector_search.nearest(vectors.filter(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    training = ~held_out(5, 0)
+    scored = toxicity.score(docs, toxicity.learn(docs.filter(training), labels.filter(training)))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learnt from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").withColumn("training", ~held_out(7, 2))
+    scored = lattice_lm.score_texts(docs, lattice_lm.vocabulary_scores(tokenizer_path("piece_bpe_32k.model")))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -4,18 +4,17 @@ The work follows suffix-array construction by prefix doubling. A position is nam
 its first byte, then pairs of names at growing offsets (1, 2, 4, ...) give the names of
 prefixes twice as long; equal names mean equal prefixes. Inside a text this is a few
 vector passes. Across texts Spark sorts (name, position) pairs, and positions are named
-again with longer prefixes until they are unique or reach the length that counts:
-
-1. Of all windows of ``length`` bytes, those next to each other that share the smallest
-   name of a shorter prefix form a block, so equal windows always lie in blocks of one
-   key. Only about 3 in 100 positions start a block. Spark sorts blocks by key and by the
-   name of all their bytes. A block that starts alone with its key is unique and leaves;
-   a block equal to an earlier one is removed.
-2. Blocks that share a key but differ are opened: each of their windows is named over its
-   full length and sorted again; all but the first of equal windows are removed.
-
-Each task first settles equal blocks and windows among its own rows, so a passage found in
-a third of all documents reaches the sort with a few rows from each batch.
+again with a longer prefix until they are unique or reach the length that counts.
+
+Positions go through a round in blocks. Of all windows of ``length`` bytes, those next to
+each other that share the smallest name of the round's prefix form a block, so equal
+windows always lie in blocks of one key. In the first round about 3 in 100 positions start
+a block. A block alone with its key is unique and leaves; a block equal to an earlier one
+is removed; blocks that share a key but differ go to the next round. In the last round the
+prefix is the whole window, so every block is one window.
+
+Each task first settles equal blocks among its own rows, so a passage found in a third of
+all documents reaches the sort with a few rows from each batch.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrays import mix64, text_chunks
-from pitwall.llm.lineage import cut
+from pitwall.llm.arrays import gather_spans, mix64, text_chunks
+from pitwall.llm.lineage import stored
 
 CHUNK = 500_000
 BYTE_NAMES = mix64(np.arange(256, dtype=np.uint64))
@@ -69,12 +68,19 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Blocks of windows: row, start in the row, number of windows, key and name of all bytes."""
+def prefix_lengths(length: int) -> list[int]:
+    """Prefix of each round: a power of two of about a third of the window, doubled until the window is reached."""
     short = 1 << max(0, (length // 3).bit_length() - 1)
+    return [*(short << i for i in range(length.bit_length()) if short << i < length), length]
+
+
+def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int, short: int) -> tuple[np.ndarray, ...]:
+    """Blocks of windows: row, start in the row, number of windows, key and name of all bytes."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     keys, names = name_prefixes(data, [short, length])
+    if short == length:  # the key names the whole window; half of it gives a second, independent name
+        names = name_prefixes(data, [max(1, length // 2)])[0] & np.uint64(0xFFFFFFFF)
     least = least_in_window(keys, length - short + 1)
     begins = np.ones(len(least) + 1, bool)
     # A block ends when the smallest name changes or its position falls out of the window.
@@ -93,7 +99,7 @@ def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     starts, ends = starts[used], ends[used]
     row = np.searchsorted(offsets, starts, side="right") - 1
     n = ends - starts
-    whole = pair_names(pair_names(names[starts], names[ends - 1]), n.astype(np.uint64))
+    whole = names[starts] if short == length else pair_names(pair_names(names[starts], names[ends - 1]), n.astype(np.uint64))
     return row, starts - offsets[row], n, least[starts], whole
 
 
@@ -109,8 +115,8 @@ def runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray,
     return doc[at], start[at], np.maximum.reduceat(end, at) - start[at]
 
 
-def settle(doc: np.ndarray, start: np.ndarray, n: np.ndarray, key: np.ndarray, name: np.ndarray, opening: bool) -> pa.RecordBatch:
-    """Compare rows of one batch with each other, so that at most one row for each key (or window) is left to compare."""
+def settle(doc: np.ndarray, start: np.ndarray, n: np.ndarray, key: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+    """Compare the blocks of one batch with each other, so that at most one for each key is left to compare."""
     order = np.lexsort((start, doc, name, key))
     doc, start, n, key, name = (x[order] for x in (doc, start, n, key, name))
     new_key, new_name = np.ones(len(doc), bool), np.ones(len(doc), bool)
@@ -119,72 +125,68 @@ def settle(doc: np.ndarray, start: np.ndarray, n: np.ndarray, key: np.ndarray, n
     first = np.maximum.accumulate(np.where(new_name, np.arange(len(doc)), 0))
     repeats = (doc != doc[first]) | (start != start[first])
     kind = np.where(repeats, REPEATS, COMPARE)
-    if opening:
-        group = np.cumsum(new_key) - 1
-        several = np.bincount(group, new_name, minlength=1)[group] > 1 if len(doc) else new_key
-        kind[several & ~repeats] = OPEN
-        told = several & new_key
-        parts = [(np.where(told[told], OPENED, 0), key[told], name[told], doc[told], start[told], n[told])]
-    else:
-        parts = []
-    for of in (COMPARE, OPEN):
-        at = kind == of
-        parts.append((kind[at], key[at] if of == COMPARE else doc[at].view(np.uint64), name[at] if of == COMPARE else key[at], doc[at], start[at], n[at]))
-    d, s, m = runs(doc[repeats], start[repeats], n[repeats])
-    parts.append((np.full(len(d), REPEATS), d.view(np.uint64), np.zeros(len(d), np.uint64), d, s, m))
+    group = np.cumsum(new_key) - 1
+    several = np.bincount(group, new_name, minlength=1)[group] > 1 if len(doc) else new_key
+    kind[several & ~repeats] = OPEN
+    for_others = (kind == COMPARE) | (several & new_key)
+    parts = [(np.where(several, OPENED, COMPARE)[for_others], *(x[for_others] for x in (key, name, doc, start, n)))]
+    for of in (OPEN, REPEATS):
+        d, s, m = runs(*(x[kind == of] for x in (doc, start, n)))
+        parts.append((np.full(len(d), of), d.view(np.uint64), np.zeros(len(d), np.uint64), d, s, m))
     kind, key, name, doc, start, n = (np.concatenate(x) for x in zip(*parts))
     return pa.RecordBatch.from_pydict({"kind": kind.astype(np.int32), "key": key.view(np.int64), "name": name.view(np.int64),
                                        "doc_id": doc.astype(np.int64), "start": start.astype(np.int64), "n": n.astype(np.int64)})
 
 
+def compare_blocks(found: DataFrame) -> DataFrame:
+    """Settle blocks of all batches: runs of windows that repeat earlier ones, and those to open in the next round."""
+    settled = F.col("kind").isin(OPEN, REPEATS)
+    same_key = Window.partitionBy("settled", "key")
+    in_order = Window.partitionBy("settled", "key", "name").orderBy("doc_id", "start")
+    several = (F.min("name").over(same_key) != F.max("name").over(same_key)) | (F.max("kind").over(same_key) == OPENED)
+    found = found.withColumn("settled", settled).withColumn("several", several).withColumn("rank", F.rank().over(in_order))
+    becomes = (F.when(F.col("settled") | (F.col("kind") == OPENED), F.col("kind"))
+               .when(F.col("rank") > 1, REPEATS).when(F.col("several"), OPEN).otherwise(COMPARE))
+    return found.select("doc_id", "start", "n", becomes.alias("kind")).filter(F.col("kind").isin(OPEN, REPEATS))
+
+
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of windows that start a string of ``length`` bytes found earlier: ``doc_id``, ``start``, ``n`` windows."""
+    """Runs of windows that start a string of ``length`` bytes found earlier: ``doc_id``, ``start``, ``n`` windows.
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            found = []
-            for first, _, data, offsets in text_chunks(batch.column(1), CHUNK):
-                row, *rest = find_blocks(data, offsets, length)
-                found.append((ids[first + row], *rest))
-            if found:
-                yield settle(*(np.concatenate(x) for x in zip(*found)), opening=True)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, lists = batch.column(0).to_numpy(), batch.column(2)
-            flat = lists.flatten()
-            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            starts, sizes, keys = (flat.field(i).to_numpy() for i in range(3))
-            found = []
-            for first, end, data, offsets in text_chunks(batch.column(1), CHUNK):
-                part = slice(ends[first], ends[end])
-                size = sizes[part]
-                row = np.repeat(np.arange(end - first), np.diff(ends[first:end + 1]))
-                place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(starts[part], size)
-                row = np.repeat(row, size)
-                names = name_prefixes(data, [length])[0]
-                found.append((ids[first + row], place, np.ones(len(row), np.int64), np.repeat(keys[part], size).view(np.uint64), names[offsets[row] + place]))
-            if found:
-                yield settle(*(np.concatenate(x) for x in zip(*found)), opening=False)
+    ``docs`` holds ``doc_id`` (not null) and ``text``.
+    """
 
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text")
-    same_key = Window.partitionBy("kind_group", "key")
-    compared = (docs.mapInArrow(blocks, ROW)
-                .withColumn("kind_group", F.col("kind").isin(OPEN, REPEATS))
-                .withColumn("several", (F.min("name").over(same_key) != F.max("name").over(same_key)) | (F.max("kind").over(same_key) == OPENED))
-                .withColumn("rank", F.rank().over(Window.partitionBy("kind_group", "key", "name").orderBy("doc_id", "start"))))
-    kind = (F.when(F.col("kind_group") | (F.col("kind") == OPENED), F.col("kind"))
-            .when(F.col("rank") > 1, REPEATS).when(F.col("several"), OPEN).otherwise(COMPARE))
-    marked = cut(compared.select("doc_id", "start", "n", kind.alias("becomes"),
-                                 F.when(F.col("kind") == OPEN, F.col("name")).otherwise(F.col("key")).alias("key"))
-                 .filter(F.col("becomes").isin(OPEN, REPEATS)))
-    opened = (marked.filter(F.col("becomes") == OPEN).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "n", "key")).alias("blocks")))
-    named = docs.join(opened, "doc_id").select("doc_id", "text", "blocks").mapInArrow(windows, ROW)
-    rank = F.rank().over(Window.partitionBy("kind", "key", "name").orderBy("doc_id", "start"))
-    again = named.withColumn("rank", rank).filter((F.col("kind") == REPEATS) | (F.col("rank") > 1))
-    return marked.filter(F.col("becomes") == REPEATS).select("doc_id", "start", "n").unionByName(again.select("doc_id", "start", "n"))
+    def blocks_of(short: int, opened: bool):
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, found = batch.column(0).to_numpy(), []
+                if opened:
+                    flat = batch.column(2).flatten()
+                    ends = np.concatenate([[0], np.cumsum(batch.column(2).value_lengths().to_numpy())])
+                for first, end, data, offsets in text_chunks(batch.column(1), CHUNK):
+                    row, base = np.arange(first, end), np.zeros(end - first, np.int64)
+                    if opened:
+                        part = slice(ends[first], ends[end])
+                        row, base, n = runs(np.repeat(row, np.diff(ends[first:end + 1])), *(flat.field(i).to_numpy()[part] for i in (0, 1)))
+                        data = gather_spans(data, offsets[row - first] + base, n + length - 1)
+                        offsets = np.concatenate([[0], np.cumsum(n + length - 1)])
+                    span, start, *rest = find_blocks(data, offsets, length, short)
+                    found.append((ids[row[span]], base[span] + start, *rest))
+                if found:
+                    yield settle(*(np.concatenate(x) for x in zip(*found)))
+
+        return blocks
+
+    repeats, left = None, None
+    for short in prefix_lengths(length):
+        texts = docs.join(left, "doc_id").select("doc_id", "text", "open") if left else docs
+        found = compare_blocks(texts.mapInArrow(blocks_of(short, bool(left)), ROW))
+        if not left:
+            found = stored(found, "repeats")
+        left = found.filter(F.col("kind") == OPEN).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("open"))
+        found = found.filter(F.col("kind") == REPEATS).select("doc_id", "start", "n")
+        repeats = repeats.unionByName(found) if repeats else found
+    return repeats
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -224,7 +226,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                     pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data[~gone])]),
                 ], ["doc_id", "text", "removed", "kept"])
 
-    found = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
-        remove, "doc_id long, text string, removed array<struct<start:long,end:long>>, kept binary")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text")
+    found = find_repeats(docs, length).filter(F.col("doc_id") < LAST_ID).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
+    return (docs.join(found, "doc_id", "left").select("doc_id", "text", "repeats")
+            .mapInArrow(remove, "doc_id long, text string, removed array<struct<start:long,end:long>>, kept binary")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID))))
