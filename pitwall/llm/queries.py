@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, exact_dedup, lattice_lm, packing, repeated_bytes, repeated_sentences, subwords, toxicity, vector_search
+from pitwall.llm import byte_bpe, exact_dedup, lattice_lm, packing, repeated_bytes, repeated_sentences, shingle_join, subwords, toxicity, vector_search
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -83,3 +83,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("training", ~held_out(7, 2))
     scored = lattice_lm.score_texts(docs, lattice_lm.vocabulary_scores(tokenizer_path("piece_bpe_32k.model")))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links between similar sets of five-word shingles form."""
+    return shingle_join.similar_groups(read_table(spark, folder, "documents"))
