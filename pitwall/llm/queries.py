@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, exact_dedup, lattice_lm, packing, repeated_bytes, repeated_sentences, shingle_join, subwords, toxicity, vector_search
+from pitwall.llm import byte_bpe, exact_dedup, language_id, lattice_lm, packing, repeated_bytes, repeated_sentences, shingle_join, subwords, toxicity, vector_search
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     training = ~held_out(5, 0)
-    scored = toxicity.score(docs, toxicity.learn(docs.filter(training), labels.filter(training)))
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.learn(docs.filter(training), labels.filter(training)))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -88,3 +88,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that links between similar sets of five-word shingles form."""
     return shingle_join.similar_groups(read_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, from its text, its markup, its address and its host."""
+    letters = language_id.letter_model(read_table(spark, folder, "documents"))
+    return language_id.identify(read_table(spark, folder, "pages"), letters)

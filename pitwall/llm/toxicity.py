@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pitwall.llm.arrays import LOWER, SPACE, find_words, hash_spans, text_chunks
 from pitwall.llm.lineage import cut
@@ -114,16 +115,22 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is more likely toxic) of every text. Null and empty texts score by the bias alone."""
+    """Add ``score`` (0 to 1, higher is more likely toxic) to every row. Null and empty texts score by the bias alone.
+
+    All columns stay; one that is already named ``score`` is replaced.
+    """
+    docs = docs.drop("score")
+    at_text = docs.columns.index("text")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, rows, hashes in distinct_words(batch.column(1)):
+            for first, end, rows, hashes in distinct_words(batch.column(at_text)):
                 total = np.full(end - first, classifier.bias)
                 if len(classifier.words):
                     at = np.minimum(np.searchsorted(classifier.words, hashes), len(classifier.words) - 1)
                     known = classifier.words[at] == hashes
                     total += np.bincount(rows[known], classifier.weights[at[known]], minlength=end - first)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(1 / (1 + np.exp(-total)))], ["doc_id", "score"])
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(1 / (1 + np.exp(-total)))], [*part.schema.names, "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rate, "doc_id long, score double")
+    return docs.mapInArrow(rate, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
