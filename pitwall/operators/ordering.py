@@ -21,7 +21,6 @@ rows. Instead every operator here works on *chunks*:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +34,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Uses ``checkpoint()`` into the cluster's checkpoint folder when one is set,
     which survives executor loss. A local session without one gets a scratch
-    checkpoint folder (every task runs on this machine). Only a cluster session
-    without a checkpoint folder falls back to persisting to memory and disk.
+    checkpoint folder (every task runs on this machine). A cluster session
+    without a checkpoint folder is an error: rows recomputed after a lost executor
+    could be numbered differently.
     """
     if checkpoint_dir(df.sparkSession) or local_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def order_partitions(df: DataFrame, partitions: int | None = None) -> int:

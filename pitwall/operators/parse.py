@@ -25,9 +25,23 @@ PITSTOP_COLUMNS = ["feed_partition", "feed_offset", "driver_id", "timestamp", "t
                    "pit_duration", "tire"]
 
 
+#: Epoch milliseconds of the years 1 to 9999, the range of Spark's timestamps.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def millis_ts(timestamp: Column) -> Column:
+    """Time from epoch milliseconds; null outside the years 1 to 9999, as when a sender uses another unit."""
+    return F.timestamp_millis(F.when(timestamp.between(FIRST_MS, LAST_MS), timestamp))
+
+
 def event_ts(timestamp: Column, fallback: Column) -> Column:
     """Event time from epoch milliseconds, else the given fallback time."""
-    return F.coalesce(F.timestamp_millis(timestamp), fallback)
+    return F.coalesce(millis_ts(timestamp), fallback)
+
+
+def finite_or_null(number: Column) -> Column:
+    """The number, or null when it is NaN or infinite."""
+    return F.when(finite(number), number)
 
 
 def flag_telemetry(feed: DataFrame) -> DataFrame:
@@ -80,8 +94,8 @@ def parse_telemetry(feed: DataFrame, distinct: bool = True, arrival: bool = Fals
         event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
         b["speed"].alias("speed"),
         b["rpm"].alias("rpm"),
-        b["lat"].alias("lat"),
-        b["lon"].alias("lon"),
+        finite_or_null(b["lat"]).alias("lat"),
+        finite_or_null(b["lon"]).alias("lon"),
         *_arrival(arrival),
     ), distinct)
 
@@ -96,8 +110,7 @@ def dead_letters(feed: DataFrame, distinct: bool = True, arrival: bool = False)
 
 
 def _weather_values(b: Column) -> list[Column]:
-    return [F.when(finite(b["temperature"]), b["temperature"]).alias("temperature"),
-            F.when(finite(b["rain_intensity"]), b["rain_intensity"]).alias("rain_intensity")]
+    return [finite_or_null(b[name]).alias(name) for name in ("temperature", "rain_intensity")]
 
 
 def parse_weather(feed: DataFrame, distinct: bool = True, arrival: bool = False) -> DataFrame:
@@ -110,9 +123,9 @@ def parse_weather(feed: DataFrame, distinct: bool = True, arrival: bool = False)
     parsed = with_parsed_body(feed.select("feed_partition", "feed_offset", "raw", "ingest_ts"),
                               WEATHER_FIELDS, out="b")
     b = F.col("b")
-    return _finish(parsed.where(b["__object"] & b["timestamp"].isNotNull())
+    return _finish(parsed.where(b["__object"] & millis_ts(b["timestamp"]).isNotNull())
                    .select("feed_partition", "feed_offset", b["track"].alias("track"),
-                           b["timestamp"].alias("timestamp"), F.timestamp_millis(b["timestamp"]).alias("ts"),
+                           b["timestamp"].alias("timestamp"), millis_ts(b["timestamp"]).alias("ts"),
                            *_weather_values(b), *_arrival(arrival)), distinct)
 
 
@@ -148,5 +161,5 @@ def parse_pitstops(feed: DataFrame, distinct: bool = True, arrival: bool = False
                    .select("feed_partition", "feed_offset", b["driver_id"].alias("driver_id"),
                            b["timestamp"].alias("timestamp"),
                            event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
-                           b["pit_duration"].alias("pit_duration"), b["tire"].alias("tire"),
+                           finite_or_null(b["pit_duration"]).alias("pit_duration"), b["tire"].alias("tire"),
                            *_arrival(arrival)), distinct)

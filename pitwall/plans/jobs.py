@@ -26,7 +26,7 @@ from pitwall.plans import dashboard, telemetry_job, training
 from pitwall.schemas import FEATURES, PROCESSED, PROCESSED_COLUMNS
 from pitwall.session import work_path
 from pitwall.sources.store import ProcessedStore, read_lookup_table, write_lookup_table
-from pitwall.sources.tables import read_feed, read_table, spread
+from pitwall.sources.tables import read_feed, read_table, read_table_if_any, spread
 from pitwall.sources.topics import Topic, decode_messages, encode_messages as encode
 
 DRIVERS = views.DEFAULT_DRIVERS
@@ -306,8 +306,8 @@ def process_telemetry_batch(spark: SparkSession, folder: str, out_dir: str | Non
                             echo: bool = True) -> DataFrame:
     """The whole job over the stored feeds; returns the processed rows it stored."""
     out = out_dir or work_path(spark, "job")
-    trees = read_table(spark, folder, "model_trees")
-    registry = read_table(spark, folder, "model_registry")
+    trees = read_table_if_any(spark, folder, "model_trees")
+    registry = read_table_if_any(spark, folder, "model_registry")
     samples = read_table(spark, folder, "wear_samples")
     models, _ = training.load_or_train(spark, trees, registry, samples, os.path.join(out, "models"))
     outputs = telemetry_job.JobOutputs(
@@ -405,8 +405,8 @@ def train_models(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 def load_or_train_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load both stored models (training both if either is missing) and score the table."""
-    models, _ = training.load_or_train(spark, read_table(spark, folder, "model_trees"),
-                                       read_table(spark, folder, "model_registry"),
+    models, _ = training.load_or_train(spark, read_table_if_any(spark, folder, "model_trees"),
+                                       read_table_if_any(spark, folder, "model_registry"),
                                        read_table(spark, folder, "wear_samples"),
                                        out_dir or work_path(spark, "models"))
     return rescore(processed_for_scoring(spark, folder), models).select("id", "anomaly_score", "tire_health")

@@ -86,14 +86,15 @@ def train_models(spark: SparkSession, samples: DataFrame, model_dir: str, seed:
 
 def load_or_train(spark: SparkSession, trees: DataFrame | None, registry: DataFrame | None,
                   samples: DataFrame, model_dir: str) -> tuple[ModelPair, bool]:
-    """Both models from the given tables; when either is missing, train and save both.
+    """Both models from the given tables, or as saved in ``model_dir``; when either is missing, train and save both.
 
     Returns the models and whether they were trained.
     """
-    if trees is not None and registry is not None and model_store.both_present(trees, registry):
-        pair = load_models(trees, registry)
-        if pair is not None:
-            return pair, False
+    for found in ((trees, registry), model_store.load_models(spark, model_dir)):
+        if found and None not in found and model_store.both_present(*found):
+            pair = load_models(*found)
+            if pair is not None:
+                return pair, False
     trained = train_models(spark, samples, model_dir)
     return trained.pair, True
 

@@ -138,9 +138,9 @@ class ProcessedStore:
             rows = numbered.withColumn("id", F.col("_n") + F.lit(start)).drop("_n", "_chunk")
         else:
             rows = rows.withColumn("id", F.col("id") + F.lit(start))
-        out = lookup_layout(_typed(rows), partitions).withColumn("batch", F.lit(batch))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "event_date").parquet(self.data_path))
+        # A replay replaces the whole batch, whatever dates a stopped attempt left behind.
+        (lookup_layout(_typed(rows), partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("event_date").parquet(os.path.join(self.data_path, f"batch={batch}")))
         try:
             written = self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch)
             last = written.agg(F.max("id").alias("m")).collect()[0].m

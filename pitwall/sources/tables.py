@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_TABLES = ("telemetry_feed", "weather_feed", "pitstop_feed")
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_table_if_any(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """As ``read_table``, or None when the folder has no such table."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 

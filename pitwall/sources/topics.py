@@ -8,7 +8,8 @@ run without a broker. Reading back gives exactly the written pairs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,10 @@ class Topic:
     path: str | None = None
     bootstrap_servers: str | None = None
 
+    def of_batch(self, batch: int) -> Topic:
+        """Where one micro-batch writes: a folder of its own, so a replay replaces it, or the same Kafka topic."""
+        return self if self.bootstrap_servers else replace(self, path=os.path.join(self._folder(), f"batch={batch}"))
+
     def write(self, messages: DataFrame, mode: str = "append") -> None:
         """Write ``(key, value)`` messages."""
         pairs = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))

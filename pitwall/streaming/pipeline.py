@@ -31,7 +31,6 @@ from pitwall.operators import enrich, parse
 from pitwall.plans import telemetry_job
 from pitwall.sources.store import ProcessedStore
 from pitwall.sources.topics import Topic
-from pitwall.streaming.sources import DEDUPE_DELAY
 from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
 
 WEATHER_HISTORY_COLUMNS = ["feed_partition", "feed_offset", "track", "timestamp", "ts", "temperature",
@@ -39,27 +38,27 @@ WEATHER_HISTORY_COLUMNS = ["feed_partition", "feed_offset", "track", "timestamp"
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicatesWithinWatermark(parse.MESSAGE_KEY)
+    return rows.dropDuplicates(parse.MESSAGE_KEY)
 
 
-def streamed_readings(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def streamed_readings(feed: DataFrame) -> DataFrame:
     """Valid, distinct streamed readings with their ingest time."""
-    return _distinct(parse.parse_telemetry(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
+    return _distinct(parse.parse_telemetry(feed, distinct=False, arrival=True))
 
 
-def streamed_dead_letters(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def streamed_dead_letters(feed: DataFrame) -> DataFrame:
     """Invalid streamed telemetry, one row per message, raw text unchanged."""
-    return _distinct(parse.dead_letters(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
+    return _distinct(parse.dead_letters(feed, distinct=False, arrival=True))
 
 
-def streamed_weather(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def streamed_weather(feed: DataFrame) -> DataFrame:
     """Streamed weather readings with a usable timestamp, one row per message."""
-    return _distinct(parse.parse_weather(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
+    return _distinct(parse.parse_weather(feed, distinct=False, arrival=True))
 
 
-def streamed_pitstops(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def streamed_pitstops(feed: DataFrame) -> DataFrame:
     """Streamed pit-stop rows, one per message."""
-    return _distinct(parse.parse_pitstops(feed.withWatermark("ingest_ts", delay), distinct=False, arrival=True))
+    return _distinct(parse.parse_pitstops(feed, distinct=False, arrival=True))
 
 
 def history_slice(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -138,9 +137,7 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
             numbered.write.mode("overwrite").parquet(os.path.join(out.root, "scored_rows", f"batch={batch_id}"))
             if out.alert_topic is not None:
                 alert_rows = telemetry_job.alerts(numbered)
-                Topic(out.alert_topic.name, os.path.join(out.alert_topic.path, f"batch={batch_id}"),
-                      out.alert_topic.bootstrap_servers).write(
-                    telemetry_job.alert_messages(alert_rows), mode="overwrite")
+                out.alert_topic.of_batch(batch_id).write(telemetry_job.alert_messages(alert_rows), mode="overwrite")
                 alert_rows.write.mode("overwrite").parquet(
                     os.path.join(out.root, "alert_rows", f"batch={batch_id}"))
             # The totals go first: the store's commit marker is the batch's last write.
@@ -164,9 +161,7 @@ def dead_letter_batch_writer(out: StreamOutputs):
             return
         rows.write.mode("overwrite").parquet(os.path.join(out.root, "dead_letter_rows", f"batch={batch_id}"))
         if out.dead_letter_topic is not None:
-            Topic(out.dead_letter_topic.name, os.path.join(out.dead_letter_topic.path, f"batch={batch_id}"),
-                  out.dead_letter_topic.bootstrap_servers).write(
-                telemetry_job.dead_letter_messages(rows), mode="overwrite")
+            out.dead_letter_topic.of_batch(batch_id).write(telemetry_job.dead_letter_messages(rows), mode="overwrite")
         rows.unpersist()
     return write
 

@@ -7,10 +7,9 @@ files are picked up as they land, ``max_files_per_trigger`` bounds each
 micro-batch, and a stored feed can be replayed from its earliest row.
 
 A topic may redeliver a message. Copies share ``(feed_partition, feed_offset)``
-and are identical, including the ingest time, so they are dropped with a
-watermark on ingest time: a copy arriving within ``dedupe_delay`` of the newest
-ingest time seen is matched in state, and an older one is dropped as late.
-State therefore stays bounded by the delay instead of growing with the feed.
+and are identical. Their keys are kept as state without a watermark, because a
+watermark would also drop originals that a slow partition delivers late. Keep this
+state in RocksDB on long feeds; it holds two numbers for each message.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 
 from pitwall.schemas import FEED
 
-#: How far behind the newest ingest time a redelivered copy may arrive.
-DEDUPE_DELAY = "1 hour"
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file source accepts: a folder as is, a single file as a glob of itself."""
@@ -58,10 +54,9 @@ def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("timestamp").alias("ingest_ts"))
 
 
-def distinct_messages(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per message of a streamed feed (redelivered copies dropped)."""
-    return (feed.withWatermark("ingest_ts", delay)
-            .dropDuplicatesWithinWatermark(["feed_partition", "feed_offset"]))
+    return feed.dropDuplicates(["feed_partition", "feed_offset"])
 
 
 def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

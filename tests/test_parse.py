@@ -38,6 +38,7 @@ CASES = [
     ('{"driver_id":"HAM","speed":300}],[{"b":2}', False),
     ('{"driver_id":"HAM","speed":300},0],[', False),
     ('{"driver_id":123,"speed":300}', True),
+    ('{"driver_id":{"a":1,"a":2},"speed":300}', True),
     ('{"driver_id":"HAM","speed":1e400}', False),
     ('{"driver_id":"HAM","speed":true}', False),
 ]
@@ -120,3 +121,13 @@ def test_weather_and_pitstops(spark):
     got = {r.feed_offset: r for r in parse.parse_pitstops(pits).collect()}
     assert set(got) == {0, 1, 2}
     assert got[0].tire == " soft" and got[2].tire is None
+
+
+def test_values_out_of_range(spark):
+    # Bodies made up for the test: nanoseconds for milliseconds, and numbers that are not finite, sent as text.
+    late, bad = 1_700_000_000_000_000_000, '"timestamp":1700000000000000000'
+    row = parse.parse_telemetry(feed_rows(spark, ['{"driver_id":"A","speed":1,"lat":"NaN","lon":"Infinity",' + bad + "}"])).first()
+    assert (row.lat, row.lon, row.timestamp) == (None, None, late) and row.ts is not None
+    assert parse.parse_weather(feed_rows(spark, ['{"track":"M","temperature":20,' + bad + "}"])).count() == 0
+    stop = parse.parse_pitstops(feed_rows(spark, ['{"driver_id":"A","pit_duration":"Infinity",' + bad + "}"])).first()
+    assert stop.pit_duration is None and stop.ts is not None

@@ -88,3 +88,9 @@ def test_newest_reads_latest_batches(spark, out_dir):
     assert [r.id for r in store.newest(3).collect()] == [16, 15, 14]
     assert [r.id for r in store.newest(6).collect()] == [16, 15, 14, 13, 12, 11]
     assert sorted(r.id for r in store.newest(100).collect()) == list(range(1, 17))
+
+
+def test_kafka_topic_needs_no_folder(out_dir):
+    live = Topic("alerts", bootstrap_servers="broker:9092")
+    assert live.of_batch(3) is live
+    assert Topic("alerts", out_dir).of_batch(3).path.endswith("batch=3")
