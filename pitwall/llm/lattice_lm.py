@@ -53,6 +53,7 @@ class Lattice:
         for i, piece in enumerate(pieces):
             for letter in piece:
                 names[i:i + 1] = self.extend(names[i:i + 1], LETTERS[letter:letter + 1])
+        self.in_order = names
         order = np.argsort(names)
         self.longest = max(map(len, pieces))
         self.names, self.scores = names[order], np.array(list(scores.values()))[order]
@@ -64,25 +65,40 @@ class Lattice:
         out = (names ^ letters) * STEP
         return out ^ (out >> np.uint64(29))
 
-    def lookup(self, names: np.ndarray) -> np.ndarray:
-        out = np.full(len(names), -np.inf)
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which names are subwords, and the number of each."""
         maybe = np.flatnonzero(self.seen[names % np.uint64(SLOTS)])
         at = np.minimum(np.searchsorted(self.names, names[maybe]), len(self.names) - 1)
         hit = self.names[at] == names[maybe]
-        out[maybe[hit]] = self.scores[at[hit]]
-        return out
+        return maybe[hit], at[hit]
+
+    def count_subwords(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How often each subword, by number, occurs anywhere in the given words with the space before them."""
+        letters, place = self.with_space(data, starts, lengths)
+        left = np.repeat(lengths + 1, lengths + 1) - place
+        total, alive, names = np.zeros(len(self.names), np.int64), np.arange(len(letters)), np.zeros(len(letters), np.uint64)
+        for size in range(1, self.longest + 1):
+            alive = alive[left[alive] >= size]
+            names[alive] = self.extend(names[alive], LETTERS[letters[alive + size - 1]])
+            total += np.bincount(self.find(names[alive])[1], minlength=len(total))
+        return total
+
+    @staticmethod
+    def with_space(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all words, each after a space, and the place of every byte in its word."""
+        first = np.cumsum(lengths + 1) - (lengths + 1)
+        letters = np.full(int((lengths + 1).sum()), 32, np.uint8)
+        inner = np.ones(len(letters), bool)
+        inner[first] = False
+        letters[inner] = data[np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))]
+        return letters, np.arange(len(letters)) - np.repeat(first, lengths + 1)
 
     def log_probability(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log of the summed probability of all segmentations of each word, with the space before it."""
         order = np.argsort(-lengths, kind="stable")
+        letters, place = self.with_space(data, starts[order], lengths[order])
         lengths = lengths[order] + 1
         first = np.cumsum(lengths) - lengths
-        letters = np.full(int(lengths.sum()), 32, np.uint8)
-        inner = np.ones(len(letters), bool)
-        inner[first] = False
-        n = lengths - 1
-        letters[inner] = data[np.repeat(starts[order] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
-        place = np.arange(len(letters)) - np.repeat(first, lengths)
         arcs = np.full((self.longest, len(letters)), -np.inf)  # arcs[l - 1, i]: subword of l letters that starts at i
         names = np.zeros(len(letters), np.uint64)
         left = np.repeat(lengths, lengths) - place
@@ -90,7 +106,8 @@ class Lattice:
         for size in range(1, self.longest + 1):
             alive = alive[left[alive] >= size]
             names[alive] = self.extend(names[alive], LETTERS[letters[alive + size - 1]])
-            arcs[size - 1, alive] = self.lookup(names[alive])
+            at, number = self.find(names[alive])
+            arcs[size - 1, alive[at]] = self.scores[number]
         reached = np.full(len(letters) + 1, -np.inf)  # of the letters before each place in a word
         reached[first] = 0
         total = np.zeros(len(lengths))
@@ -126,8 +143,32 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text", "training").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, scores: dict[bytes, float]) -> DataFrame:
-    """Score every text, learning from the rows where ``training`` is true.
+def fit_scores(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, float]:
+    """Adapt a vocabulary's scores to how often its subwords occur in the distinct words of ``words``.
+
+    The given scores count as much as one occurrence for each subword together, so subwords that the
+    corpus lacks keep their order. The result has one number for each subword, whatever the corpus.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(scores)
+        total = np.zeros(len(scores), np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column(0), 200_000):
+                total += lattice.count_subwords(data, offsets[:-1], np.diff(offsets))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"name": lattice.names[at].view(np.int64), "n": total[at]})
+
+    found = words.select("word").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).toPandas()
+    lattice = Lattice(scores)
+    weights = np.exp(lattice.scores) * len(scores)
+    weights[np.searchsorted(lattice.names, found["name"].to_numpy().view(np.uint64))] += found["n"].to_numpy()
+    fitted = dict(zip(lattice.names.tolist(), np.log(weights / weights.sum()).tolist()))
+    return {piece: fitted[int(name)] for piece, name in zip(scores, lattice.in_order.tolist())}
+
+
+def score_texts(docs: DataFrame, scores: dict[bytes, float], fit: bool = True) -> DataFrame:
+    """Score every text, learning from the rows where ``training`` is true. ``fit`` adapts the subword scores to them.
 
     A text is its words and one end, which is a token too. Returns ``doc_id``, ``training``, ``n_tokens``,
     ``n_known`` (tokens that occur in training texts), ``train_tokens``, ``base_score`` (word unigrams with one
@@ -137,6 +178,8 @@ def score_texts(docs: DataFrame, scores: dict[bytes, float]) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("training", F.lit(False)).alias("training"),
                        F.monotonically_increasing_id().alias("row"))
     counted = stored(count_words(docs), "words")
+    if fit:
+        scores = fit_scores(counted.filter("n > 0"), scores)
     ends = docs.filter("training").count()
     seen = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct"),
                        F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()

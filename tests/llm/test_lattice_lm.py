@@ -33,7 +33,7 @@ def test_counts_and_scores(make_docs, odd_rows, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", 5)
     rows = [r for r in odd_rows if len(r[1] or "") < 100] + [(20, "abc ab it's"), (21, "ABC abc we'll"), (21, "ABC abc we'll")]
     docs = make_docs(rows).selectExpr("*", "doc_id % 3 != 0 as training")
-    got = sorted(lattice_lm.score_texts(docs, SCORES).collect(), key=lambda r: (r.doc_id, r.score))
+    got = sorted(lattice_lm.score_texts(docs, SCORES, fit=False).collect(), key=lambda r: (r.doc_id, r.score))
 
     def tokens(text):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -52,3 +52,10 @@ def test_counts_and_scores(make_docs, odd_rows, monkeypatch):
 
 def test_empty_table(make_docs):
     assert lattice_lm.score_texts(make_docs([]).selectExpr("*", "true as training"), SCORES).count() == 0
+
+
+def test_fitted_scores_follow_the_words(spark):
+    words = spark.createDataFrame([("abc",), ("ab",), ("xbc",)], "word string")
+    fitted = lattice_lm.fit_scores(words, SCORES)
+    assert fitted[b"bc"] == pytest.approx(fitted[b" ab"], abs=0.5) and fitted[b"bc"] > fitted[b"it's"]
+    assert sum(map(math.exp, fitted.values())) == pytest.approx(1)
