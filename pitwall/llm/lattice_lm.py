@@ -48,14 +48,18 @@ class Lattice:
     """Sums over the segmentations of many words at once."""
 
     def __init__(self, scores: dict[bytes, float]):
-        pieces = list(scores)
-        names = np.zeros(len(pieces), np.uint64)
-        for i, piece in enumerate(pieces):
-            for letter in piece:
-                names[i:i + 1] = self.extend(names[i:i + 1], LETTERS[letter:letter + 1])
+        lengths = np.array([len(piece) for piece in scores])
+        letters = np.frombuffer(b"".join(scores), np.uint8)
+        first = np.cumsum(lengths) - lengths
+        names = np.zeros(len(lengths), np.uint64)
+        self.begun = np.zeros(SLOTS, bool)  # slots of all beginnings of subwords
+        self.longest = int(lengths.max())
+        for at in range(self.longest):
+            longer = np.flatnonzero(lengths > at)
+            names[longer] = self.extend(names[longer], LETTERS[letters[first[longer] + at]])
+            self.begun[names[longer] % np.uint64(SLOTS)] = True
         self.in_order = names
         order = np.argsort(names)
-        self.longest = max(map(len, pieces))
         self.names, self.scores = names[order], np.array(list(scores.values()))[order]
         self.seen = np.zeros(SLOTS, bool)
         self.seen[names % np.uint64(SLOTS)] = True
@@ -72,17 +76,6 @@ class Lattice:
         hit = self.names[at] == names[maybe]
         return maybe[hit], at[hit]
 
-    def count_subwords(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How often each subword, by number, occurs anywhere in the given words with the space before them."""
-        letters, place = self.with_space(data, starts, lengths)
-        left = np.repeat(lengths + 1, lengths + 1) - place
-        total, alive, names = np.zeros(len(self.names), np.int64), np.arange(len(letters)), np.zeros(len(letters), np.uint64)
-        for size in range(1, self.longest + 1):
-            alive = alive[left[alive] >= size]
-            names[alive] = self.extend(names[alive], LETTERS[letters[alive + size - 1]])
-            total += np.bincount(self.find(names[alive])[1], minlength=len(total))
-        return total
-
     @staticmethod
     def with_space(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all words, each after a space, and the place of every byte in its word."""
@@ -95,35 +88,67 @@ class Lattice:
 
     def log_probability(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log of the summed probability of all segmentations of each word, with the space before it."""
+        return self.segment(data, starts, lengths)[0]
+
+    def expected_counts(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How often each subword, by number, is used in the words: the mean over all segmentations by their probability."""
+        return self.segment(data, starts, lengths, count=True)[1]
+
+    def segment(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, count: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """The results of ``log_probability`` and, if asked for, ``expected_counts``."""
         order = np.argsort(-lengths, kind="stable")
         letters, place = self.with_space(data, starts[order], lengths[order])
         lengths = lengths[order] + 1
         first = np.cumsum(lengths) - lengths
-        arcs = np.full((self.longest, len(letters)), -np.inf)  # arcs[l - 1, i]: subword of l letters that starts at i
+        found = []  # for each size, where subwords of so many letters start, and their numbers
         names = np.zeros(len(letters), np.uint64)
         left = np.repeat(lengths, lengths) - place
         alive = np.arange(len(letters))
         for size in range(1, self.longest + 1):
             alive = alive[left[alive] >= size]
             names[alive] = self.extend(names[alive], LETTERS[letters[alive + size - 1]])
+            alive = alive[self.begun[names[alive] % np.uint64(SLOTS)]]
+            if not len(alive):
+                break
             at, number = self.find(names[alive])
-            arcs[size - 1, alive[at]] = self.scores[number]
-        reached = np.full(len(letters) + 1, -np.inf)  # of the letters before each place in a word
-        reached[first] = 0
-        total = np.zeros(len(lengths))
-        for end in range(1, int(lengths[0]) + 1 if len(lengths) else 0):
+            found.append((size, alive[at], number))
+        arcs = np.full((len(found), len(letters)), -np.inf)  # arcs[l - 1, i]: subword of l letters that starts at i
+        for size, at, number in found:
+            arcs[size - 1, at] = self.scores[number]
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        node = first + np.arange(len(lengths))  # a word has a node before each letter and one at its end
+        reached = np.full(len(letters) + len(lengths), -np.inf)
+        reached[node] = 0
+        steps = range(1, int(lengths[0]) + 1 if len(lengths) else 1)
+        for end in steps:
             active = np.searchsorted(-lengths, -end, side="right")
-            begin = first[:active]
-            sizes = np.arange(1, min(end, self.longest) + 1)
-            paths = np.stack([reached[begin + end - s] + arcs[s - 1, begin + end - s] for s in sizes])
-            best = paths.max(axis=0)
-            summed = best + np.log(np.exp(paths - best).sum(axis=0))
-            done = lengths[:active] == end
-            total[:active][done] = summed[done]
-            reached[begin[~done] + end] = summed[~done]
+            reached[node[:active] + end] = log_sum([reached[node[:active] + end - s] + arcs[s - 1, first[:active] + end - s]
+                                                    for s in range(1, min(end, len(found)) + 1)])
+        total = reached[node + lengths]
         out = np.empty(len(lengths))
         out[order] = total
-        return out
+        if not count:
+            return out, None
+        onward = np.full(len(reached), -np.inf)  # from each node to the end of its word
+        onward[node + lengths] = 0
+        for back in steps:
+            active = np.searchsorted(-lengths, -back, side="right")
+            here = lengths[:active] - back
+            onward[node[:active] + here] = log_sum([onward[node[:active] + here + s] + arcs[s - 1, first[:active] + here]
+                                                    for s in range(1, min(back, len(found)) + 1)])
+        counts = np.zeros(len(self.names))
+        for size, at, number in found:
+            begin = at + word[at]
+            share = np.exp(reached[begin] + self.scores[number] + onward[begin + size] - total[word[at]])
+            counts += np.bincount(number, share, minlength=len(counts))
+        return out, counts
+
+
+def log_sum(paths: list[np.ndarray]) -> np.ndarray:
+    """Log of the sum of probabilities given as logs; every sum has a path that is possible."""
+    stacked = np.stack(paths)
+    best = stacked.max(axis=0)
+    return best + np.log(np.exp(stacked - best).sum(axis=0))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -143,32 +168,36 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text", "training").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_scores(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, float]:
-    """Adapt a vocabulary's scores to how often its subwords occur in the distinct words of ``words``.
+def fit_scores(words: DataFrame, scores: dict[bytes, float], rounds: int = 2) -> dict[bytes, float]:
+    """Fit a vocabulary's scores to the distinct words of ``words`` by expectation maximisation.
 
-    The given scores count as much as one occurrence for each subword together, so subwords that the
-    corpus lacks keep their order. The result has one number for each subword, whatever the corpus.
+    Each round counts the subwords over all segmentations, weighted by their probability. The given scores
+    count as ``len(scores)`` subwords more, so those that the corpus lacks keep their order and a chance. The
+    result has one number for each subword, whatever the corpus.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    given = np.exp(Lattice(scores).scores) * len(scores)
+    for _ in range(rounds):
+
+        def count(batches: Iterator[pa.RecordBatch], scores: dict[bytes, float] = scores) -> Iterator[pa.RecordBatch]:
+            lattice = Lattice(scores)
+            total = np.zeros(len(scores))
+            for batch in batches:
+                for _, _, data, offsets in text_chunks(batch.column(0), 200_000):
+                    total += lattice.expected_counts(data, offsets[:-1], np.diff(offsets))
+            yield pa.RecordBatch.from_pydict({"number": np.arange(len(total), dtype=np.int32), "n": total})
+
+        found = words.select("word").mapInArrow(count, "number int, n double").groupBy("number").agg(F.sum("n").alias("n")).toPandas()
+        weights = given.copy()
+        weights[found["number"].to_numpy()] += found["n"].to_numpy()
         lattice = Lattice(scores)
-        total = np.zeros(len(scores), np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0), 200_000):
-                total += lattice.count_subwords(data, offsets[:-1], np.diff(offsets))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"name": lattice.names[at].view(np.int64), "n": total[at]})
-
-    found = words.select("word").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).toPandas()
-    lattice = Lattice(scores)
-    weights = np.exp(lattice.scores) * len(scores)
-    weights[np.searchsorted(lattice.names, found["name"].to_numpy().view(np.uint64))] += found["n"].to_numpy()
-    fitted = dict(zip(lattice.names.tolist(), np.log(weights / weights.sum()).tolist()))
-    return {piece: fitted[int(name)] for piece, name in zip(scores, lattice.in_order.tolist())}
+        fitted = np.log(weights / weights.sum())[np.searchsorted(lattice.names, lattice.in_order)]
+        scores = dict(zip(scores, fitted.tolist()))
+    return scores
 
 
 def score_texts(docs: DataFrame, scores: dict[bytes, float], fit: bool = True) -> DataFrame:
-    """Score every text, learning from the rows where ``training`` is true. ``fit`` adapts the subword scores to them.
+    """Score every text, learning from the rows where ``training`` is true. ``fit`` adapts the subword
+    scores to their words that occur once, as new words resemble those most.
 
     A text is its words and one end, which is a token too. Returns ``doc_id``, ``training``, ``n_tokens``,
     ``n_known`` (tokens that occur in training texts), ``train_tokens``, ``base_score`` (word unigrams with one
@@ -179,7 +208,7 @@ def score_texts(docs: DataFrame, scores: dict[bytes, float], fit: bool = True) -
                        F.monotonically_increasing_id().alias("row"))
     counted = stored(count_words(docs), "words")
     if fit:
-        scores = fit_scores(counted.filter("n > 0"), scores)
+        scores = fit_scores(counted.filter("n = 1"), scores)
     ends = docs.filter("training").count()
     seen = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct"),
                        F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()

@@ -29,6 +29,24 @@ def test_segmentations():
     assert got == pytest.approx([math.log(all_ways(b" " + w)) for w in words])
 
 
+def listed(word: bytes) -> list[list[bytes]]:
+    return [[word[:n], *rest] for n in range(1, len(word) + 1) if word[:n] in SCORES for rest in listed(word[n:])] if word else [[]]
+
+
+def test_expected_subwords():
+    words = [b"abc", b"a", b"abcab"]
+    data, lengths = np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words])
+    lattice = lattice_lm.Lattice(SCORES)
+    got = lattice.expected_counts(data, np.cumsum(lengths) - lengths, lengths)
+    want = Counter()
+    for word in words:
+        for way in listed(b" " + word):
+            for piece in way:
+                want[piece] += math.exp(sum(SCORES[p] for p in way)) / all_ways(b" " + word)
+    names = dict(zip(lattice.names.tolist(), got.tolist()))
+    assert [names[int(n)] for n in lattice.in_order] == pytest.approx([want[p] for p in SCORES])
+
+
 def test_counts_and_scores(make_docs, odd_rows, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", 5)
     rows = [r for r in odd_rows if len(r[1] or "") < 100] + [(20, "abc ab it's"), (21, "ABC abc we'll"), (21, "ABC abc we'll")]
@@ -55,7 +73,9 @@ def test_empty_table(make_docs):
 
 
 def test_fitted_scores_follow_the_words(spark):
-    words = spark.createDataFrame([("abc",), ("ab",), ("xbc",)], "word string")
-    fitted = lattice_lm.fit_scores(words, SCORES)
-    assert fitted[b"bc"] == pytest.approx(fitted[b" ab"], abs=0.5) and fitted[b"bc"] > fitted[b"it's"]
+    words = [("abcabc",), ("abc",), ("xabc",)] * 40
+    fitted = lattice_lm.fit_scores(spark.createDataFrame(words, "word string"), SCORES)
+    assert fitted[b"abc"] > fitted[b"bc"] > fitted[b"it's"]
     assert sum(map(math.exp, fitted.values())) == pytest.approx(1)
+    assert sum(math.log(all_ways(b" " + w.encode())) for w, in words) < sum(
+        lattice_lm.Lattice(fitted).log_probability(np.frombuffer(w.encode(), np.uint8), np.array([0]), np.array([len(w)]))[0] for w, in words)
