@@ -35,7 +35,7 @@ from pitwall.ml.trees import ANOMALY, TreeEnsemble, pack, single_score_udf
 from pitwall.operators.ordering import number_rows
 from pitwall.schemas import FEATURES, MODEL_TREES
 
-#: How many times ``psi * n_trees`` rows the sampling pool aims to hold.
+#: Rows that the pool of all samples aims to hold, for each row that a tree takes.
 POOL_FACTOR = 4
 
 
@@ -44,14 +44,15 @@ def _uniform(h: F.Column) -> F.Column:
     return (F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53)))
 
 
-def forest_sample(rows: DataFrame, key: str, n_trees: int, psi: int, seed: int) -> DataFrame:
+def forest_sample(rows: DataFrame, key: str, n_trees: int, psi: int, seed: int, pool_factor: int = POOL_FACTOR) -> DataFrame:
     """Rows of each tree's sample, as ``(tree_id, <rows' columns>)``.
 
-    Tree t takes the ``psi`` pool rows with the smallest hash of ``(seed, t, key)``.
+    The pool is a random share of the rows, drawn by hash, that holds about ``pool_factor * psi * n_trees`` of
+    them, or all if there are fewer. Tree t takes the ``psi`` pool rows with the smallest hash of ``(seed, t, key)``.
     """
     n = rows.count()
-    target = POOL_FACTOR * psi * n_trees
-    share = 1.0 if n <= target else target / n
+    target = pool_factor * psi * n_trees
+    share = min(1.0, target / max(n, 1))
     while True:
         pool = rows.where(_uniform(F.xxhash64(F.lit(seed), F.lit(-1), F.col(key))) < F.lit(share))
         pool_n = pool.count() if share < 1.0 else n
@@ -113,16 +114,16 @@ def _grower(seed: int, max_depth: int, key: str):
     return grow
 
 
-def fit_forest_nodes(training: DataFrame, key: str = "sample_id", n_trees: int = 100,
-                     sample_size: int = 256, seed: int = 42) -> tuple[DataFrame, int]:
-    """Grow the forest; returns its node table and the per-tree sample size."""
+def fit_forest_nodes(training: DataFrame, key: str = "sample_id", n_trees: int = 100, sample_size: int = 256,
+                     seed: int = 42, pool_factor: int = POOL_FACTOR) -> tuple[DataFrame, int]:
+    """Grow the forest; returns its node table and the per-tree sample size. ``pool_factor``: see ``forest_sample``."""
     rows = training.select(key, *[F.col(f).cast("double").alias(f) for f in FEATURES])
     n = rows.count()
     if n == 0:
         raise ValueError("no training rows")
     psi = min(sample_size, n)
     max_depth = max(int(math.ceil(math.log2(psi))), 0) if psi > 1 else 0
-    sample = forest_sample(rows, key, n_trees, psi, seed)
+    sample = forest_sample(rows, key, n_trees, psi, seed, pool_factor)
     nodes = (sample.groupBy("tree_id")
              .applyInPandas(_grower(seed, max_depth, key), MODEL_TREES))
     return nodes, psi

@@ -24,6 +24,8 @@ from pitwall.schemas import FEATURES, MODEL_TREES
 
 #: Wear label used to make training data: 0.3 * speed + 0.2 * temperature + 50 * rain.
 LABEL_WEIGHTS = {"speed": 0.3, "temperature": 0.2, "rain_intensity": 50.0}
+#: Training rows in a partition while the trees are fitted.
+PARTITION_ROWS = 250_000
 
 
 def wear_label(df: DataFrame, noise: str | None = None) -> DataFrame:
@@ -36,10 +38,15 @@ def wear_label(df: DataFrame, noise: str | None = None) -> DataFrame:
 
 def fit_gbt(training: DataFrame, label: str = "tire_wear", n_trees: int = 50, max_depth: int = 3,
             step_size: float = 0.15, max_bins: int = 256, seed: int = 42):
-    """Fit MLlib boosted trees on the four features in order."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features", handleInvalid="error")
-    data = assembler.transform(training.select(*[F.col(f).cast("double").alias(f) for f in FEATURES],
-                                               F.col(label).cast("double").alias("_label")))
+    """Fit MLlib boosted trees on the four features in order.
+
+    On large tables MLlib draws the rows that it takes split points from partition by partition. Rows are
+    therefore dealt out and sorted by their own values, so the table's partitioning does not change the model.
+    """
+    rows = training.select(*[F.col(f).cast("double").alias(f) for f in FEATURES], F.col(label).cast("double").alias("_label"))
+    partitions = rows.count() // PARTITION_ROWS + 1
+    rows = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    data = VectorAssembler(inputCols=FEATURES, outputCol="_features", handleInvalid="error").transform(rows)
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", maxIter=n_trees, maxDepth=max_depth,
                        stepSize=step_size, maxBins=max_bins, seed=seed, lossType="squared")
     return gbt.fit(data)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pitwall.ml import model_store
 from pitwall.ml.forest import approx_percentile, exact_percentile, grow_tree
 from pitwall.ml.trees import load_models
+from pitwall.ml.wear import fit_gbt, wear_label
 from pitwall.plans import jobs, training
+from pitwall.schemas import FEATURES
 from pitwall.sources.tables import read_table
 
 
@@ -56,6 +58,14 @@ def test_wear_model_accuracy(spark, sf001):
     assert abs(fit_rows.tire_health.mean() - fit_rows.tire_wear.mean()) < 1.0
 
 
+def test_wear_fit_ignores_partitioning(spark):
+    # Made-up rows, more than MLlib reads whole to find split points.
+    part = [(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(100_003)) / 100_003).alias(f) for i, f in enumerate(FEATURES)]
+    rows = wear_label(spark.range(80_000).select("id", *part), noise="rpm")
+    fits = [fit_gbt(rows.repartition(n, "id"), "wear_label", n_trees=2) for n in (3, 8)]
+    assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
+
+
 def test_percentiles(spark):
     values = spark.range(1, 10001).select(F.col("id").cast("double").alias("v"), F.col("id").alias("k"))
     exact = exact_percentile(values, "v", 0.05, tiebreak="k")
