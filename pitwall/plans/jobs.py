@@ -305,9 +305,17 @@ def table_append(spark: SparkSession, folder: str, out_dir: str | None = None, r
 def process_telemetry_batch(spark: SparkSession, folder: str, out_dir: str | None = None,
                             echo: bool = True) -> DataFrame:
     """The whole job over the stored feeds; returns the processed rows it stored."""
-    out = out_dir or work_path(spark, "job")
-    trees = read_table_if_any(spark, folder, "model_trees")
-    registry = read_table_if_any(spark, folder, "model_registry")
+    return _process_feeds(spark, folder, read_table_if_any(spark, folder, "model_trees"),
+                          read_table_if_any(spark, folder, "model_registry"), out_dir or work_path(spark, "job"), echo)
+
+
+def first_run(spark: SparkSession, folder: str, out_dir: str | None = None, echo: bool = True) -> DataFrame:
+    """The whole job without stored models: trains and saves both in ``out_dir``, where a later run finds them."""
+    return _process_feeds(spark, folder, None, None, out_dir or work_path(spark, "first-run"), echo)
+
+
+def _process_feeds(spark: SparkSession, folder: str, trees: DataFrame | None, registry: DataFrame | None, out: str,
+                   echo: bool) -> DataFrame:
     samples = read_table(spark, folder, "wear_samples")
     models, _ = training.load_or_train(spark, trees, registry, samples, os.path.join(out, "models"))
     outputs = telemetry_job.JobOutputs(

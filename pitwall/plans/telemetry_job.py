@@ -104,14 +104,15 @@ def run_batch(spark: SparkSession, telemetry_feed: DataFrame, weather_feed: Data
     Ids continue after the store's largest id. A batch already committed is not
     appended again and its stored rows are returned.
     """
-    outputs.dead_letter_topic.write(dead_letter_messages(dead_letters(telemetry_feed)))
-    telemetry = parse_telemetry(telemetry_feed, distinct=False)
-    weather = parse_weather(weather_feed, distinct=False)
     if batch in outputs.store.committed():
         return outputs.store.batch_rows(batch)
+    # Messages are kept by batch, so a run repeated after a stop replaces what the stopped one sent.
+    outputs.dead_letter_topic.of_batch(batch).write(dead_letter_messages(dead_letters(telemetry_feed)), mode="overwrite")
+    telemetry = parse_telemetry(telemetry_feed, distinct=False)
+    weather = parse_weather(weather_feed, distinct=False)
     enriched = enriched_readings(telemetry, weather, partitions, distinct=True)
     scored = cut_lineage(score_readings(enriched, models))
-    outputs.alert_topic.write(alert_messages(alerts(scored)))
+    outputs.alert_topic.of_batch(batch).write(alert_messages(alerts(scored)), mode="overwrite")
     rows = processed_rows(scored, event_time=event_time)
     outputs.store.append(rows, batch, order=None, partitions=partitions)
     stored = outputs.store.batch_rows(batch)

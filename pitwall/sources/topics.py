@@ -69,7 +69,7 @@ class Topic:
             return (spark.read.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
                     .option("subscribe", self.name).option("startingOffsets", "earliest").load()
                     .select(F.col("key").cast("string"), F.col("value").cast("string")))
-        return spark.read.schema("key string, value string").parquet(self._folder())
+        return spark.read.schema("key string, value string").parquet(self._folder()).select("key", "value")
 
     def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start a streaming query that publishes ``(key, value)`` messages."""

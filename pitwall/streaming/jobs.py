@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,7 @@ from pitwall.streaming.sources import distinct_messages, file_feed_stream, table
 from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
 
 DRAIN = {"availableNow": True}
-#: Refresh interval of maintained views.
-REFRESH = {"processingTime": "2 seconds"}
+STOPPED = "stopped after the append, before the micro-batch was noted as done"
 
 
 def _feed(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -106,12 +106,16 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str, out_dir: str | N
     return _rows(spark, out)
 
 
-def _run_pipeline(spark: SparkSession, folder: str, out: str, models=None, echo: bool = False,
-                  max_files: int | None = None) -> pipeline.StreamOutputs:
-    outputs = pipeline.StreamOutputs(
+def _outputs(spark: SparkSession, folder: str, out: str, models=None, echo: bool = False) -> pipeline.StreamOutputs:
+    return pipeline.StreamOutputs(
         root=out, models=models or given_models(spark, folder), echo=echo,
         dead_letter_topic=Topic("dlq_topic", os.path.join(out, "dlq_topic")),
         alert_topic=Topic("alerts_topic", os.path.join(out, "alerts_topic")))
+
+
+def _run_pipeline(spark: SparkSession, folder: str, out: str, models=None, echo: bool = False,
+                  max_files: int | None = None) -> pipeline.StreamOutputs:
+    outputs = _outputs(spark, folder, out, models, echo)
     pipeline.run_job(spark, _feed(spark, folder, "telemetry_feed", max_files),
                      _feed(spark, folder, "weather_feed"), outputs)
     return outputs
@@ -127,16 +131,26 @@ def process_telemetry_stream(spark: SparkSession, folder: str, out_dir: str | No
 
 def stream_table_append(spark: SparkSession, folder: str, out_dir: str | None = None,
                         max_files: int = 1) -> DataFrame:
-    """The stored table after the streamed job ran, stopped, and replayed its last batch."""
+    """The stored table after the streamed job stopped behind its first append and started again.
+
+    The stop comes before the stream could note the micro-batch as done, so the restarted job gets its rows again.
+    """
     out = out_dir or work_path(spark, "stream-append")
-    outputs = _run_pipeline(spark, folder, out, max_files=max_files)
-    store = ProcessedStore(spark, outputs.store_path)
-    # Replaying an already committed micro-batch must leave the table unchanged.
-    done = sorted(store.committed())
-    if done:
-        writer = pipeline.telemetry_batch_writer(spark, outputs)
-        writer(spark.createDataFrame([], "driver_id string"), done[-1])
-    return store.read()
+    outputs = _outputs(spark, folder, out)
+    append = pipeline.telemetry_batch_writer(spark, outputs)
+
+    def append_and_stop(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
+        raise InterruptedError(STOPPED)
+
+    pipeline.drain(pipeline.start_weather(spark, _feed(spark, folder, "weather_feed"), outputs, DRAIN))
+    try:
+        pipeline.drain(pipeline.start_telemetry(spark, _feed(spark, folder, "telemetry_feed", max_files), outputs, DRAIN, append_and_stop))
+    except StreamingQueryException as error:
+        if STOPPED not in str(error):
+            raise
+    _run_pipeline(spark, folder, out, outputs.models, max_files=max_files)
+    return ProcessedStore(spark, outputs.store_path).read()
 
 
 def stream_weather_asof(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -147,6 +161,21 @@ def stream_weather_asof(spark: SparkSession, folder: str, out_dir: str | None =
                                                  "rain_intensity")
 
 
+def stream_weather_asof_by_track(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each streamed reading with the latest weather of its own track, from the weather kept so far."""
+    out = out_dir or work_path(spark, "stream-wx-track")
+    outputs = pipeline.StreamOutputs(root=out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        history = pipeline.read_history(spark, outputs.weather_history)
+        rows = pipeline.attach_history_weather(batch.select("feed_partition", "feed_offset", "track", "ts"), history, by="track")
+        rows.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}"))
+
+    pipeline.drain(pipeline.start_weather(spark, _feed(spark, folder, "weather_feed"), outputs, DRAIN))
+    pipeline.drain(pipeline.start_telemetry(spark, _feed(spark, folder, "telemetry_feed", max_files), outputs, DRAIN, write))
+    return spark.read.parquet(os.path.join(out, "rows")).drop("batch")
+
+
 def _enriched_rows(spark: SparkSession, outputs: pipeline.StreamOutputs) -> DataFrame:
     """Streamed readings with weather and scores, read back from the scored-rows sink."""
     return spark.read.parquet(os.path.join(outputs.root, "scored_rows"))
@@ -163,10 +192,7 @@ def stream_alerts(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Every streamed reading scored below the alert cut."""
     out = out_dir or work_path(spark, "stream-alerts")
     outputs = _run_pipeline(spark, folder, out)
-    try:
-        return spark.read.parquet(os.path.join(outputs.root, "alert_rows")).select(*telemetry_job.ALERT_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], _enriched_rows(spark, outputs).select(*telemetry_job.ALERT_COLUMNS).schema)
+    return spark.read.parquet(os.path.join(outputs.root, "alert_rows")).select(*telemetry_job.ALERT_COLUMNS)
 
 
 def stream_dead_letters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -191,11 +217,8 @@ def recent_rows_writer(spark: SparkSession, kept_root: str, limit: int = views.F
     def write(batch: DataFrame, batch_id: int) -> None:
         previous = os.path.join(kept_root, f"v={batch_id - 1}")
         top = views.newest(batch.select(*PROCESSED_COLUMNS), limit)
-        try:
-            kept = spark.read.parquet(previous).select(*PROCESSED_COLUMNS)
-            top = views.newest(kept.unionByName(top), limit)
-        except Exception:
-            pass
+        if batch_id:
+            top = views.newest(spark.read.parquet(previous).select(*PROCESSED_COLUMNS).unionByName(top), limit)
         top.write.mode("overwrite").parquet(os.path.join(kept_root, f"v={batch_id}"))
     return write
 

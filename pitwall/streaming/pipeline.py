@@ -19,7 +19,7 @@ restart rewrites the same output or is skipped, never appended twice.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,21 +61,21 @@ def streamed_pitstops(feed: DataFrame) -> DataFrame:
     return _distinct(parse.parse_pitstops(feed, distinct=False, arrival=True))
 
 
-def history_slice(history: DataFrame, batch: DataFrame) -> DataFrame:
+def history_slice(history: DataFrame, batch: DataFrame, by: str | None = None) -> DataFrame:
     """The weather rows a micro-batch can need: its time span plus the reading before it.
 
     Only readings inside the batch's ``[min ts, max ts]`` and the single latest
     reading at or before its earliest reading can be the latest weather of any
-    batch row, so the history read stays proportional to the batch.
+    batch row, so the history read stays proportional to the batch. With ``by``, that
+    latest reading is one for each key.
     """
     span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
     if span.lo is None:
         return history.limit(0)
     inside = history.where((F.col("ts") > F.lit(span.lo)) & (F.col("ts") <= F.lit(span.hi)))
-    before = (history.where(F.col("ts") <= F.lit(span.lo))
-              .orderBy(F.col("ts").desc(), F.col("feed_offset").desc(), F.col("feed_partition").desc())
-              .limit(1))
-    return inside.unionByName(before)
+    latest = F.max_by(F.struct(*history.columns), F.struct("ts", "feed_offset", "feed_partition")).alias("latest")
+    before = history.where(F.col("ts") <= F.lit(span.lo)).groupBy(*([by] if by else [])).agg(latest)
+    return inside.unionByName(before.where("latest is not null").select("latest.*"))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
@@ -85,12 +85,12 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def attach_history_weather(batch: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Micro-batch readings with the latest weather from the kept history."""
+def attach_history_weather(batch: DataFrame, history: DataFrame | None, by: str | None = None) -> DataFrame:
+    """Micro-batch readings with the latest weather from the kept history, of the same ``by`` if given."""
     if history is None:
         return batch.select("*", *enrich.weather_values(F.lit(None).cast(
             "struct<temperature:double,rain_intensity:double>")))
-    return enrich.with_weather(batch, history_slice(history, batch))
+    return enrich.with_weather(batch, history_slice(history, batch, by), by=by)
 
 
 @dataclass
@@ -102,7 +102,6 @@ class StreamOutputs:
     echo: bool = False
     dead_letter_topic: Topic | None = None
     alert_topic: Topic | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def weather_history(self) -> str:
@@ -124,6 +123,8 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed():
+            # Reading the replayed rows brings the stream's own state up to this batch.
+            batch.write.format("noop").mode("overwrite").save()
             return
         rows = batch.persist()
         numbered = None
@@ -180,11 +181,11 @@ def start_dead_letters(spark: SparkSession, telemetry_feed: DataFrame, out: Stre
             .option("checkpointLocation", out.checkpoint("dead_letters")).trigger(**trigger).start())
 
 
-def start_telemetry(spark: SparkSession, telemetry_feed: DataFrame, out: StreamOutputs, trigger: dict):
-    """Start the scoring query; running means, weather and scores are per micro-batch."""
+def start_telemetry(spark: SparkSession, telemetry_feed: DataFrame, out: StreamOutputs, trigger: dict, write=None):
+    """Start the scoring query; ``write`` handles each micro-batch, by default with ``telemetry_batch_writer``."""
     readings = streamed_readings(telemetry_feed)
     return (readings.writeStream.outputMode("append")
-            .foreachBatch(telemetry_batch_writer(spark, out))
+            .foreachBatch(write or telemetry_batch_writer(spark, out))
             .option("checkpointLocation", out.checkpoint("telemetry")).trigger(**trigger).start())
 
 

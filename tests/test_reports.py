@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+import os
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.plans import reports
+from pitwall.ml.scoring import rescore_table
+from pitwall.plans import jobs, repair, reports
+from pitwall.schemas import PROCESSED
+
+START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
 def test_pitstops(spark):
@@ -24,3 +30,66 @@ def test_driver_days(spark):
                                  "driver_id string, speed double, anomaly_score double, event_time long")
     got = {r.day: tuple(r)[2:] for r in reports.summarise_driver_days(rows).collect()}
     assert got == {date(1970, 1, 1): (2, pytest.approx(150.0), 200.0, 1), date(1970, 1, 2): (1, None, None, 0), None: (1, 1.0, 1.0, 0)}
+
+
+def at(seconds: float) -> datetime:
+    return START + timedelta(seconds=seconds)
+
+
+def test_feed_summary_counts_copies_and_rejected_messages(spark):
+    feed = spark.createDataFrame([(0, 1, at(10)), (0, 1, at(10)), (0, 2, at(20)), (1, 1, at(90_000))],
+                                 "feed_partition int, feed_offset long, ingest_ts timestamp")
+    accepted = spark.createDataFrame([(at(7.5), at(10)), (at(21), at(20))], "ts timestamp, ingest_ts timestamp")
+    got = sorted(map(tuple, reports.summarise_feed(feed, accepted).collect()))
+    assert got == [(date(2026, 3, 2), 2, 1, 2, 0, 2.5), (date(2026, 3, 3), 1, 0, 0, 1, None)]
+
+
+def test_incidents_are_runs_of_one_driver(spark):
+    rows = [("A", 1, 10, -0.1), ("B", 2, 11, 0.0), ("A", 3, None, -0.2), ("A", 4, 13, None), ("A", 5, 14, -0.06),
+            (None, 6, 15, -0.3), ("a", 7, 16, -0.3), (None, 8, 17, -0.4), ("B", 9, 18, -0.05)]
+    table = spark.createDataFrame(rows, "driver_id string, id long, event_time long, anomaly_score double")
+    got = sorted((tuple(r) for r in reports.join_incidents(table.repartition(3)).collect()), key=lambda r: r[1])
+    assert got == [("A", 1, 3, 10, None, 2, -0.2), ("A", 5, 5, 14, 14, 1, -0.06), (None, 6, 8, 15, 17, 2, -0.4), ("a", 7, 7, 16, 16, 1, -0.3)]
+
+
+def test_incidents_hold_all_anomalies_of_the_table(spark, sf001):
+    found = reports.anomaly_incidents(spark, sf001)
+    assert found.agg(F.sum("readings")).first()[0] == jobs.table_anomalies(spark, sf001).count()
+    rows = jobs.processed_table(spark, sf001).select("driver_id", "id", "anomaly_score").toPandas().sort_values("id")
+    want = 0
+    for _, of_driver in rows.groupby("driver_id", dropna=False):
+        bad = (of_driver.anomaly_score < -0.05).to_numpy()
+        want += int(bad[0]) + int((bad[1:] & ~bad[:-1]).sum())
+    assert found.count() == want
+
+
+def test_stints(spark):
+    scored = spark.createDataFrame([("A", at(1), 0, 1, 100.0, 1.0, 0.0), ("A", at(5), 0, 2, 200.0, 2.0, -0.1), ("A", at(6), 0, 3, 300.0, 4.0, 0.0),
+                                    (None, at(9), 0, 4, 50.0, 5.0, 0.0), ("C", at(9), 0, 5, 60.0, 6.0, 0.0)],
+                                   "driver_id string, ts timestamp, feed_partition int, feed_offset long, speed double, tire_health double, anomaly_score double")
+    stops = spark.createDataFrame([("A", at(5), 0, 1, "Soft"), ("A", at(5), 0, 2, "Hard"), ("A", at(8), 0, 3, None), (None, at(2), 0, 4, "Wet")],
+                                  "driver_id string, ts timestamp, feed_partition int, feed_offset long, tire string")
+    got = {(r.driver_id, r.stint): (r.tire, r.readings, r.mean_speed, r.mean_tire_health, r.anomalies) for r in reports.split_stints(scored, stops).collect()}
+    assert got == {("A", 0): (None, 1, 100.0, 1.0, 0), ("A", 1): ("Soft", 0, None, None, 0), ("A", 2): ("Hard", 2, 250.0, 3.0, 1),
+                   ("A", 3): (None, 0, None, None, 0), (None, 1): ("Wet", 1, 50.0, 5.0, 0), ("C", 0): (None, 1, 60.0, 6.0, 0)}
+
+
+def test_repair(spark, sf001):
+    def row(id, temperature, rain, event_time, speed=300.0):
+        return (id, "A", speed, temperature, rain, 300.0, 0, event_time, 0.0, 0.0, None, None)
+
+    rows = spark.createDataFrame([row(1, 25.0, 0.0, 500), row(2, 25.0, 0.0, 900), row(3, 25.0, 0.0, 2000, 301.0), row(4, None, 0.0, 2000),
+                                  row(5, 25.0, 0.0, None, 302.0), row(6, 25.0, 0.0, 9000, 303.0)], PROCESSED)
+    weather = spark.createDataFrame([(0, 1, 1000, 30.0, 0.5), (0, 2, 1000, 31.0, None), (0, 3, 8000, None, 0.25)],
+                                    "feed_partition int, feed_offset long, timestamp long, temperature double, rain_intensity double")
+    models = jobs.given_models(spark, sf001)
+    fixed = repair.repair_rows(rows, weather, models)
+    got = {r.id: (r.event_time, r.temperature, r.rain_intensity) for r in fixed.collect()}
+    assert got == {1: (500, 25.0, 0.0), 3: (2000, 31.0, 0.0), 4: (2000, None, 0.0), 5: (None, 25.0, 0.0), 6: (9000, 25.0, 0.25)}
+    assert sorted(map(str, fixed.collect())) == sorted(map(str, rescore_table(fixed, models).collect()))
+
+
+def test_odd_tables(spark, odd, tmp_path):
+    for report in (reports.feed_health, reports.anomaly_incidents, reports.tire_stints):
+        assert report(spark, odd).count() > 0
+    assert repair.repair_history(spark, odd, os.path.join(tmp_path, "repaired")).count() > 0

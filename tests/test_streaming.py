@@ -14,7 +14,6 @@ from pitwall.operators import enrich, parse
 from pitwall.operators.ordering import number_rows
 from pitwall.plans import jobs
 from pitwall.sources.replay import land_feed
-from pitwall.sources.store import ProcessedStore
 from pitwall.sources.tables import read_feed, read_table, table_path
 from pitwall.streaming import jobs as stream_jobs
 from pitwall.streaming.state import ARRIVAL_ORDER
@@ -76,10 +75,18 @@ def test_streamed_job_matches_batch_in_arrival_order(spark, landed, out_dir):
 
 
 def test_replayed_batch_appends_nothing(spark, landed, out_dir):
-    once = stream_jobs.stream_table_append(spark, landed, out_dir).count()
-    store = ProcessedStore(spark, os.path.join(out_dir, "telemetry_processed"))
-    assert store.read().count() == once
-    assert store.read().select("id").distinct().count() == once
+    """The first micro-batch runs twice, and every reading is still stored once."""
+    table = stream_jobs.stream_table_append(spark, landed, out_dir)
+    n = jobs.parse_telemetry(spark, landed).count()
+    assert table.count() == n
+    assert table.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first() == (1, n, n)
+
+
+def test_streamed_weather_of_the_own_track(spark, landed, out_dir):
+    got = stream_jobs.stream_weather_asof_by_track(spark, landed, out_dir, max_files=1)
+    want = jobs.weather_asof_by_track(spark, landed)
+    assert got.count() == want.count()
+    assert got.select(want.columns).exceptAll(want).isEmpty()
 
 
 def test_stream_views(spark, sf001, out_dir):
