@@ -19,10 +19,10 @@ from pitwall.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids, each row once."""
+def keep(docs: DataFrame, chosen: DataFrame, by: list[str]) -> DataFrame:
+    """The documents that agree with a chosen row in the columns ``by``, each row once."""
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    return (docs.select(COLUMNS).join(ids.select("doc_id"), "doc_id", "left_semi")
+    return (docs.select(list(dict.fromkeys([*COLUMNS, *by]))).join(chosen.select(by), by, "left_semi")
             .withColumn("copy", F.row_number().over(same)).filter("copy = 1").select(COLUMNS))
 
 
@@ -33,13 +33,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return keep(docs, exact_dedup.find_exact_copies(docs).filter("kept"))
+    """One document of each text. Different texts under one ``doc_id`` are judged each for itself."""
+    digest = F.sha2(exact_dedup.normalised(F.col("text")), 256)
+    return keep(docs.select(*COLUMNS, digest.alias("text_sha256")), exact_dedup.find_exact_copies(docs).filter("kept"), ["doc_id", "text_sha256"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar texts: the one with the smallest id."""
-    return keep(docs, shingle_join.similar_groups(docs).filter("component_id = doc_id"))
+    return keep(docs, shingle_join.similar_groups(docs).filter("component_id = doc_id"), ["doc_id"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,3 +33,9 @@ def test_stages_act_and_odd_rows_pass(spark, make_docs, odd_rows, folder):
     assert not {0, 6, 12} & ids[0] and 1000 in ids[0]
     assert 1001 in ids[0] and 1001 not in ids[1] and 1002 in ids[1] and 1002 not in ids[2]
     assert ids[2] == ids[3] == ids[4] >= {1000, 1003, 1004}
+
+
+def test_a_copy_goes_even_if_its_id_has_another_text(spark, make_docs):
+    docs = make_docs([(1, "one text"), (2, "one  text"), (2, "another text"), (2, "another text"), (3, None)])
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in left.collect()) == [(1, "one text"), (2, "another text"), (3, "")]
