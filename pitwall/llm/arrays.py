@@ -20,6 +20,12 @@ LOWER[65:91] += 32
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Quarters of a word that a letter stands for in scripts without spaces between words, by the first two bytes of its UTF-8 form.
+UNSPACED = np.zeros(1 << 16, np.uint8)
+for _first, _last, _quarters in [(0xE0B8, 0xE0BF, 1), (0xE180, 0xE182, 1), (0xE19E, 0xE19F, 1),  # Thai to Tibetan, Burmese, Khmer
+                                 (0xE381, 0xE383, 2), (0xE390, 0xE9BF, 2), (0xF0A0, 0xF0B3, 2)]:  # kana, Han
+    UNSPACED[_first:_last + 1] = _quarters
+
 _odd = np.zeros(0, np.uint64)
 
 
@@ -65,7 +71,7 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span of ``values``; spans follow each other without overlap and none is empty.
+    """64-bit hash of each span of ``values``; spans may overlap and none is empty.
 
     Each value is multiplied by an odd factor for its place in the span and the products are summed,
     so two different spans share a hash with a chance of about 2 to the power -60.
@@ -91,6 +97,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPAC
     return starts, np.flatnonzero(ends) + 1 - starts, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def unspaced_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """About how many words each span holds in scripts without spaces; a span reaches to the next one or the end."""
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    if not len(at):
+        return np.zeros(len(starts), np.int64)
+    quarters = np.concatenate([[0], np.cumsum(UNSPACED[data[at].astype(np.int64) << 8 | data[at + 1]], dtype=np.int64)])
+    return np.diff(quarters[np.searchsorted(at, np.append(starts, len(data)))]) // 4
+
+
 def gather_spans(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate spans of ``pool``; spans may repeat and be empty."""
     total = int(lengths.sum())

@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import gather_spans, mix64, text_chunks
 from pitwall.llm.lineage import stored
+from pitwall.llm.row_keys import KEY, TEXT, place_rows, with_keys
 
 CHUNK = 500_000
 BYTE_NAMES = mix64(np.arange(256, dtype=np.uint64))
 FACTOR = np.uint64(0x9FB21C651E98DF25)
-LAST_ID = (1 << 63) - 1
 #: What is known of a row: compare it with others of its key; open it; it repeats an earlier one; it is open already.
 COMPARE, OPEN, REPEATS, OPENED = range(4)
-ROW = "kind int, key long, name long, doc_id long, start long, n long"
+ROW = "kind int, key long, name long, order_id long, text_key long, start long, n long"
 
 
 def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -115,8 +115,11 @@ def runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray,
     return doc[at], start[at], np.maximum.reduceat(end, at) - start[at]
 
 
-def settle(doc: np.ndarray, start: np.ndarray, n: np.ndarray, key: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
-    """Compare the blocks of one batch with each other, so that at most one for each key is left to compare."""
+def settle(docs: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, key: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+    """Compare the blocks of one batch with each other, so that at most one for each key is left to compare.
+
+    ``doc`` is the place of a block's document in ``docs``, the keys of the batch's documents in their order.
+    """
     order = np.lexsort((start, doc, name, key))
     doc, start, n, key, name = (x[order] for x in (doc, start, n, key, name))
     new_key, new_name = np.ones(len(doc), bool), np.ones(len(doc), bool)
@@ -132,38 +135,39 @@ def settle(doc: np.ndarray, start: np.ndarray, n: np.ndarray, key: np.ndarray, n
     parts = [(np.where(several, OPENED, COMPARE)[for_others], *(x[for_others] for x in (key, name, doc, start, n)))]
     for of in (OPEN, REPEATS):
         d, s, m = runs(*(x[kind == of] for x in (doc, start, n)))
-        parts.append((np.full(len(d), of), d.view(np.uint64), np.zeros(len(d), np.uint64), d, s, m))
+        parts.append((np.full(len(d), of), (docs[0] ^ docs[1])[d].view(np.uint64), np.zeros(len(d), np.uint64), d, s, m))
     kind, key, name, doc, start, n = (np.concatenate(x) for x in zip(*parts))
     return pa.RecordBatch.from_pydict({"kind": kind.astype(np.int32), "key": key.view(np.int64), "name": name.view(np.int64),
-                                       "doc_id": doc.astype(np.int64), "start": start.astype(np.int64), "n": n.astype(np.int64)})
+                                       **dict(zip(KEY, docs[:, doc])), "start": start.astype(np.int64), "n": n.astype(np.int64)})
 
 
 def compare_blocks(found: DataFrame) -> DataFrame:
     """Settle blocks of all batches: runs of windows that repeat earlier ones, and those to open in the next round."""
     settled = F.col("kind").isin(OPEN, REPEATS)
     same_key = Window.partitionBy("settled", "key")
-    in_order = Window.partitionBy("settled", "key", "name").orderBy("doc_id", "start")
+    in_order = Window.partitionBy("settled", "key", "name").orderBy(*KEY, "start")
     several = (F.min("name").over(same_key) != F.max("name").over(same_key)) | (F.max("kind").over(same_key) == OPENED)
     found = found.withColumn("settled", settled).withColumn("several", several).withColumn("rank", F.rank().over(in_order))
     becomes = (F.when(F.col("settled") | (F.col("kind") == OPENED), F.col("kind"))
                .when(F.col("rank") > 1, REPEATS).when(F.col("several"), OPEN).otherwise(COMPARE))
-    return found.select("doc_id", "start", "n", becomes.alias("kind")).filter(F.col("kind").isin(OPEN, REPEATS))
+    return found.select(*KEY, "start", "n", becomes.alias("kind")).filter(F.col("kind").isin(OPEN, REPEATS))
 
 
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of windows that start a string of ``length`` bytes found earlier: ``doc_id``, ``start``, ``n`` windows.
+    """Runs of windows that start a string of ``length`` bytes found earlier: ``KEY``, ``start``, ``n`` windows.
 
-    ``docs`` holds ``doc_id`` (not null) and ``text``.
+    ``docs`` holds the columns of ``KEY`` and ``text``.
     """
 
     def blocks_of(short: int, opened: bool):
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, found = batch.column(0).to_numpy(), []
+                place, keys = place_rows(batch)
+                found = []
                 if opened:
-                    flat = batch.column(2).flatten()
-                    ends = np.concatenate([[0], np.cumsum(batch.column(2).value_lengths().to_numpy())])
-                for first, end, data, offsets in text_chunks(batch.column(1), CHUNK):
+                    flat = batch.column(3).flatten()
+                    ends = np.concatenate([[0], np.cumsum(batch.column(3).value_lengths().to_numpy())])
+                for first, end, data, offsets in text_chunks(batch.column(TEXT), CHUNK):
                     row, base = np.arange(first, end), np.zeros(end - first, np.int64)
                     if opened:
                         part = slice(ends[first], ends[end])
@@ -171,32 +175,32 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
                         data = gather_spans(data, offsets[row - first] + base, n + length - 1)
                         offsets = np.concatenate([[0], np.cumsum(n + length - 1)])
                     span, start, *rest = find_blocks(data, offsets, length, short)
-                    found.append((ids[row[span]], base[span] + start, *rest))
+                    found.append((place[row[span]], base[span] + start, *rest))
                 if found:
-                    yield settle(*(np.concatenate(x) for x in zip(*found)))
+                    yield settle(keys, *(np.concatenate(x) for x in zip(*found)))
 
         return blocks
 
     repeats, left = None, None
     for short in prefix_lengths(length):
-        texts = docs.join(left, "doc_id").select("doc_id", "text", "open") if left else docs
+        texts = docs.join(left, KEY).select(*KEY, "text", "open") if left else docs
         found = compare_blocks(texts.mapInArrow(blocks_of(short, bool(left)), ROW))
         if not left:
             found = stored(found, "repeats")
-        left = found.filter(F.col("kind") == OPEN).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("open"))
-        found = found.filter(F.col("kind") == REPEATS).select("doc_id", "start", "n")
+        left = found.filter(F.col("kind") == OPEN).groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("open"))
+        found = found.filter(F.col("kind") == REPEATS).select(*KEY, "start", "n")
         repeats = repeats.unionByName(found) if repeats else found
     return repeats
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, also: tuple[str, ...] = ()) -> DataFrame:
     """Cut each string of ``length`` bytes that also starts earlier out of the texts.
 
     Earlier means in a document of smaller ``doc_id``, or before it in the same document. Overlaps count,
     and strings are judged on the texts as given. Returns ``doc_id``, ``text``, ``removed`` (runs of bytes,
-    from ``start`` to before ``end``) and ``kept`` (the other bytes). Null and short texts lose nothing.
-    Rows repeated under one ``doc_id`` do not count as earlier than each other; a null ``doc_id`` counts as
-    the last and its text stays whole.
+    from ``start`` to before ``end``), ``kept`` (the other bytes) and the columns in ``also``. Null and short
+    texts lose nothing. Different texts under one ``doc_id`` are different documents, equal ones do not count
+    as earlier than each other; a null ``doc_id`` counts as the last.
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,10 +228,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                     batch.column(0)[first:end], batch.column(1)[first:end],
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(begins, offsets), pa.int32()), spans),
                     pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data[~gone])]),
-                ], ["doc_id", "text", "removed", "kept"])
-
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text")
-    found = find_repeats(docs, length).filter(F.col("doc_id") < LAST_ID).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
-    return (docs.join(found, "doc_id", "left").select("doc_id", "text", "repeats")
-            .mapInArrow(remove, "doc_id long, text string, removed array<struct<start:long,end:long>>, kept binary")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID))))
+                    *(column[first:end] for column in batch.columns[3:]),
+                ], ["doc_id", "text", "removed", "kept", *also])
+
+    docs = with_keys(docs, *also)
+    found = find_repeats(docs.select(*KEY, "text"), length).groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
+    others = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in also)
+    return (docs.join(found, KEY, "left").select("doc_id", "text", "repeats", *also)
+            .mapInArrow(remove, "doc_id long, text string, removed array<struct<start:long,end:long>>, kept binary" + others))
