@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and returns what is left of ``docs`` with the columns of
-documents; the last returns the place of every piece in the packed sequences. Rows without a
-``doc_id`` leave at the first stage that tells documents apart; null texts count as empty, and
-extra columns are dropped.
+documents; the last returns the place of every piece in the packed sequences. Documents are told
+apart by id and text, so ids may repeat or be missing; null texts count as empty, and extra
+columns are dropped.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from pitwall.llm import exact_dedup, packing, repeated_bytes, shingle_join, subwords, toxicity
 from pitwall.llm.lineage import stored
 from pitwall.llm.queries import SEQUENCE_TOKENS, tokenizer_path
+from pitwall.llm.row_keys import row_key
 from pitwall.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep(docs: DataFrame, chosen: DataFrame, by: list[str]) -> DataFrame:
-    """The documents that agree with a chosen row in the columns ``by``, each row once."""
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    return (docs.select(list(dict.fromkeys([*COLUMNS, *by]))).join(chosen.select(by), by, "left_semi")
+def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is among the chosen ones, one for each key."""
+    same = Window.partitionBy("row_key").orderBy("text")
+    return (docs.select(*COLUMNS, "row_key").join(chosen.select("row_key"), "row_key", "left_semi")
             .withColumn("copy", F.row_number().over(same)).filter("copy = 1").select(COLUMNS))
 
 
@@ -35,21 +36,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text. Different texts under one ``doc_id`` are judged each for itself."""
     digest = F.sha2(exact_dedup.normalised(F.col("text")), 256)
-    return keep(docs.select(*COLUMNS, digest.alias("text_sha256")), exact_dedup.find_exact_copies(docs).filter("kept"), ["doc_id", "text_sha256"])
+    copies = exact_dedup.find_exact_copies(docs).filter("kept")
+    return keep(docs.withColumn("row_key", row_key(digest)), copies.withColumn("row_key", row_key("text_sha256")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar texts: the one with the smallest id."""
-    return keep(docs, shingle_join.similar_groups(docs).filter("component_id = doc_id"), ["doc_id"])
+    return keep(docs.withColumn("row_key", row_key()), shingle_join.group_rows(docs).filter("first"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the strings of 100 bytes that start earlier. Characters cut in half go with them."""
-    cleaned = repeated_bytes.remove_repeats(docs, 100)
+    cleaned = repeated_bytes.remove_repeats(docs, 100, ("lang", "source"))
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    others = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
-    return (cleaned.select("doc_id", text.alias("text")).join(others, "doc_id", "left")
+    return (cleaned.select("doc_id", text.alias("text"), "lang", "source")
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LAST_ID = (1 << 63) - 1
@@ -14,6 +14,11 @@ KEY = ["order_id", "text_key"]
 TEXT = 2
 
 
+def row_key(other: Column | str = "text") -> Column:
+    """One number for a document's id and its text (or another column that stands for the text); never null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), other)
+
+
 def with_keys(docs: DataFrame, *also: str) -> DataFrame:
     """The columns of ``KEY``, ``text``, ``doc_id`` and those in ``also``. A null ``doc_id`` comes last."""
     doc_id = F.col("doc_id").cast("long")

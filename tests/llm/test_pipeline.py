@@ -39,3 +39,27 @@ def test_a_copy_goes_even_if_its_id_has_another_text(spark, make_docs):
     docs = make_docs([(1, "one text"), (2, "one  text"), (2, "another text"), (2, "another text"), (3, None)])
     left = corpus_pipeline.drop_exact_copies(spark, docs, "")
     assert sorted((r.doc_id, r.text or "") for r in left.collect()) == [(1, "one text"), (2, "another text"), (3, "")]
+
+
+def test_texts_under_one_id_and_without_id_pass_all_stages(spark, make_docs, folder):
+    passage = invented_text(1, 60)
+    near = invented_text(8001, 90)
+    rows = [(2000, near), (2001, near + " more"), (2001, invented_text(8002, 80)), (2001, invented_text(8003, 20)), (2002, passage),
+            (2003, f"{invented_text(8004, 40)} {passage}"), (2003, invented_text(8005, 300)),
+            (None, invented_text(8006, 70)), (None, invented_text(8007, 70)), (None, f"{invented_text(8008, 70)} {passage}"), (None, near + " again")]
+    docs = make_docs(rows)
+    left = []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        left.append(docs.collect())
+    texts = [sorted((str(r.doc_id), r.text) for r in stage) for stage in left[:4]]
+    given = [(str(i), t) for i, t in rows]
+    assert texts[0] == texts[1] == sorted(given)
+    assert texts[2] == sorted(r for r in given if not r[1].startswith(near + " "))
+    assert [(i, t.strip()) for i, t in texts[3]] == [(i, t if i == "2002" else t.replace(passage, "").strip()) for i, t in texts[2]]
+    assert sorted(str(r.doc_id) for r in left[4]) == [i for i, _ in texts[3]]
+
+
+def test_copies_under_one_id_go(spark, make_docs):
+    left = corpus_pipeline.drop_exact_copies(spark, make_docs([(1, "a b"), (1, "a  b"), (None, "c"), (None, "c"), (None, "d")]), "")
+    assert sorted((str(r.doc_id), r.text.split()) for r in left.collect()) == [("1", ["a", "b"]), ("None", ["c"]), ("None", ["d"])]

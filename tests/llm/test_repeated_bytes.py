@@ -55,5 +55,13 @@ def test_repeated_row_keeps_its_text(make_docs):
     assert found(make_docs([(4, text), (4, text)]), 100) == [(4, text.encode(), 0)] * 2
 
 
+def test_texts_under_one_id_lose_only_their_own_repeats(make_docs):
+    passage = invented_text(4, 40)
+    long, short = invented_text(5, 300), invented_text(6, 10)
+    rows = [(1, passage), (2, long + passage), (2, short), (None, short[::-1] + passage), (None, long[::-1])]
+    got = repeated_bytes.remove_repeats(make_docs(rows), 100).collect()
+    assert sorted(bytes(r.kept).decode() for r in got) == sorted([passage, long, short, short[::-1], long[::-1]])
+
+
 def test_empty_table(make_docs):
     assert found(make_docs([]), 100) == []
