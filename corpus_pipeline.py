@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and returns what is left of ``docs`` with the columns of
-documents; the last returns the place of every piece in the packed sequences. Documents are told
-apart by id and text, so ids may repeat or be missing; null texts count as empty, and extra
-columns are dropped.
+documents; the last returns the token ids of every piece and their place in the packed sequences.
+Documents are told apart by id and text, so ids may repeat or be missing; null texts count as
+empty, and extra columns are dropped.
 """
 
 from __future__ import annotations
@@ -55,9 +55,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where the tokens of every document go in sequences of 2048."""
+    """The tokens of every document, in pieces, and where they go in sequences of 2048."""
     pieces = packing.cut_pieces(docs, subwords.tokenizer_file(tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS)
-    return packing.place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    places = packing.place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return places.join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pitwall.llm.packing import END_ID
 from tests.llm.conftest import invented_text
 from tests.llm.test_toxicity import invented_corpus
 
@@ -63,3 +68,17 @@ def test_texts_under_one_id_and_without_id_pass_all_stages(spark, make_docs, fol
 def test_copies_under_one_id_go(spark, make_docs):
     left = corpus_pipeline.drop_exact_copies(spark, make_docs([(1, "a b"), (1, "a  b"), (None, "c"), (None, "c"), (None, "d")]), "")
     assert sorted((str(r.doc_id), r.text.split()) for r in left.collect()) == [("1", ["a", "b"]), ("None", ["c"]), ("None", ["d"])]
+
+
+def test_packed_sequences_hold_the_tokens(spark, make_docs, odd_rows):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    rows = [*odd_rows, (None, "one"), (None, "another")]
+    got, tokens = corpus_pipeline.pack(spark, make_docs(rows), "").collect(), {}
+    for r in sorted(got, key=lambda r: r.start):
+        assert len(r.ids) == 4 * r.length
+        tokens.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    want = {i: library.encode(t or "", add_special_tokens=False).ids + [END_ID] for i, t in odd_rows}
+    assert len(want[7]) > 2048 and all(tokens[i] == ids for i, ids in want.items() if i != 8)
+    assert sorted(tokens[8]) == sorted(2 * want[8])
+    assert sum(r.length for r in got if r.doc_id is None) == sum(len(library.encode(t).ids) + 1 for t in ("one", "another"))
