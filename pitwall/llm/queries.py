@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, exact_dedup, language_id, lattice_lm, packing, repeated_bytes, repeated_sentences, shingle_join, subwords, toxicity, vector_search
+from pitwall.llm import byte_bpe, exact_dedup, language_id, lattice_lm, packing, repeated_bytes, repeated_sentences, shingle_join, source_divergence, subwords, token_counts, toxicity, vector_codes, vector_search
+from pitwall.llm.lineage import stored
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -94,3 +96,28 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page, from its text, its markup, its address and its host."""
     letters = language_id.letter_model(read_table(spark, folder, "documents"))
     return language_id.identify(read_table(spark, folder, "pages"), letters)
+
+
+def text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 4096 tokens."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        counted = token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every vector, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    table = read_table(spark, folder, "embeddings")
+    vectors = table.select("vec_id", "label", vector_search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    codes, codebooks = vector_codes.compress(vectors, 16, 64, 2, ["label"])
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    two_digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.concat_ws("", two_digits).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language, and its 50 most typical terms."""
+    return source_divergence.audit(read_table(spark, folder, "documents"), 30, 50)
