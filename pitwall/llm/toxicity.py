@@ -92,7 +92,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + rows)), batch.column(1).take(pa.array(first + rows)),
                                                   pa.array(hashes.view(np.int64))], ["doc_id", "positive", "word"])
 
-    sample = cut(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "positive", "text")
+    sample = cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "positive", "text")
                  .mapInArrow(words, "doc_id long, positive int, word long"))
     sizes = {r.positive: r.n for r in sample.groupBy("positive").agg(F.countDistinct("doc_id").alias("n")).collect()}
     if not sizes.get(1) or not sizes.get(0):

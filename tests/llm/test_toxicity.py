@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from pitwall.llm import toxicity
 from tests.llm.conftest import invented_text
 
@@ -25,7 +27,7 @@ def invented_corpus():
 def test_held_out_accuracy(spark, make_docs):
     rows, toxic = invented_corpus()
     labels = spark.createDataFrame([(i, t, "x") for i, t in toxic.items() if i < 600] + [(0, 1, "x"), (5, None, None)], "doc_id long, toxic int, text string")
-    docs = make_docs(rows)
+    docs = make_docs(rows).withColumns({name: F.lit("x") for name in ("positive", "word", "toxic", "score")})
     got = toxicity.score(docs, toxicity.learn(docs, labels)).filter("doc_id >= 600").collect()
     assert sum((r.score >= 0.5) == bool(toxic[r.doc_id]) for r in got) / len(got) > 0.97
 
