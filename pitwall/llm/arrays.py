@@ -110,14 +110,3 @@ def gather_spans(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     """Concatenate spans of ``pool``; spans may repeat and be empty."""
     total = int(lengths.sum())
     return pool[np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(total)]
-
-
-def row_slices(batch: pa.RecordBatch, column: int, limit: int = CHUNK_BYTES // 4) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows with about ``limit`` values in one of its list columns."""
-    ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-    row = 0
-    while row < len(batch):
-        before = ends[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        yield batch.slice(row, end - row)
-        row = end

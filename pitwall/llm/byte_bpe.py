@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrays import gather_spans, hash_spans, row_slices, text_chunks
+from pitwall.llm.arrays import hash_spans, text_chunks
 from pitwall.llm.subwords import split_pieces, worker_encoder
 
 #: A piece is frequent when it makes up more than this share of all pieces of the corpus.
@@ -107,20 +107,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], known: dict[str, list
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``: the bytes of ``ids``, one binary piece after the other."""
-    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    """Add ``decoded``: the bytes of ``ids``, one binary piece after the other.
+
+    Spark looks each id up in a literal array. The pieces are joined in hexadecimal, which takes one pass over a
+    text of any length; joining binary values one by one would copy the text again for each token.
+    """
+    tokens = [""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
-        tokens[rank] = token
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool = np.frombuffer(b"".join(tokens), np.uint8)
-        lengths = np.array([len(t) for t in tokens])
-        starts = np.cumsum(lengths) - lengths
-        for batch in (part for whole in batches for part in row_slices(whole, 1)):
-            ids, ends = batch.column(1).flatten().to_numpy(), np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy())])
-            data = gather_spans(pool, starts[ids], lengths[ids])
-            at = np.concatenate([[0], np.cumsum(lengths[ids])])[ends]
-            decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), decoded], ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+        tokens[rank] = token.hex()
+    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
+    return encoded.select("doc_id", "ids", F.unhex(F.array_join(F.transform("ids", lambda i: F.get(pieces, i)), "")).alias("decoded"))
