@@ -104,7 +104,7 @@ def run_batch(spark: SparkSession, telemetry_feed: DataFrame, weather_feed: Data
     Ids continue after the store's largest id. A batch already committed is not
     appended again and its stored rows are returned.
     """
-    if batch in outputs.store.committed():
+    if outputs.store.is_committed(batch):
         return outputs.store.batch_rows(batch)
     # Messages are kept by batch, so a run repeated after a stop replaces what the stopped one sent.
     outputs.dead_letter_topic.of_batch(batch).write(dead_letter_messages(dead_letters(telemetry_feed)), mode="overwrite")

@@ -11,7 +11,9 @@ indexed for -- by driver and by time:
 Appends are exactly once. Each append names its input batch; the rows go to
 their own ``batch=<id>`` folder and a commit marker is written after them. A
 batch whose marker exists is skipped, and readers only see committed batches,
-so a batch interrupted half-way is invisible until its replay rewrites it. An
+so a batch interrupted half-way is invisible until its replay rewrites it. The
+markers are a ``BatchLog``, so finding out what is committed costs the same after
+any number of batches. An
 optional read-only *base* table (rows stored before the store existed) is read
 together with the appended batches.
 """
@@ -23,10 +25,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from pitwall.operators.ordering import number_rows
 from pitwall.schemas import PROCESSED
+from pitwall.sources.batch_log import BatchLog
 
 
 #: Stored batch files: the processed columns plus the two partition columns.
@@ -69,39 +71,30 @@ class ProcessedStore:
         self.spark = spark
         self.path = path
         self.base = _typed(base) if base is not None else None
+        self.commits = BatchLog(spark, os.path.join(path, "commits"), "batch long, first_id_before long, last_id long")
 
     @property
     def data_path(self) -> str:
         return os.path.join(self.path, "data")
 
-    @property
-    def commits_path(self) -> str:
-        return os.path.join(self.path, "commits")
+    def is_committed(self, batch: int) -> bool:
+        """Whether the append of a batch has completed."""
+        done = self.commits.before()
+        return done is not None and not done.where(F.col("batch") == int(batch)).isEmpty()
+
+    def _of_batches(self, batches: DataFrame) -> DataFrame:
+        stored = self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
+        return _typed(stored.join(batches.select("batch"), "batch", "left_semi"))
 
-    def committed(self) -> set:
-        """Batch ids whose append has completed."""
-        try:
-            rows = self.spark.read.parquet(self.commits_path).select("batch").distinct().collect()
-        except AnalysisException:
-            return set()
-        return {r.batch for r in rows}
+    def _with_base(self, appended: DataFrame | None) -> DataFrame:
+        if appended is None:
+            return self.base if self.base is not None else self.spark.createDataFrame([], PROCESSED)
+        return self.base.unionByName(appended) if self.base is not None else appended
 
     def read(self) -> DataFrame:
         """The whole table: the base rows plus every committed batch."""
-        done = sorted(self.committed())
-        parts = []
-        if self.base is not None:
-            parts.append(self.base)
-        if done:
-            batches = (self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
-                       .where(F.col("batch").isin(done)))
-            parts.append(_typed(batches))
-        if not parts:
-            return self.spark.createDataFrame([], PROCESSED)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        done = self.commits.before()
+        return self._with_base(None if done is None else self._of_batches(done))
 
     def max_id(self) -> int:
         """The largest id stored so far.
@@ -109,29 +102,28 @@ class ProcessedStore:
         Each commit marker records the last id of its batch, so after the first
         append this reads only the small commit log, not the table.
         """
-        try:
-            row = self.spark.read.parquet(self.commits_path).agg(F.max("last_id").alias("m")).collect()[0]
-            if row.m is not None:
-                return int(row.m)
-        except AnalysisException:
-            pass
-        if self.base is None:
-            return 0
-        row = self.base.agg(F.max("id").alias("m")).collect()[0]
-        return int(row.m or 0)
+        done = self.commits.before()
+        last = None if done is None else done.agg(F.max("last_id")).first()[0]
+        if last is None and self.base is not None:
+            last = self.base.agg(F.max("id")).first()[0]
+        return int(last or 0)
 
     def append(self, rows: DataFrame, batch: int, order: list[str] | None = None,
                partitions: int | None = None) -> bool:
         """Append one batch of processed rows; returns False when it was committed already.
 
-        Ids continue after the table's largest id. With ``order`` the rows are
+        New batches have larger numbers than those before. Ids continue after the table's largest id. With ``order`` the rows are
         numbered in that order (for example ``["ts", "feed_partition",
         "feed_offset"]``); without it their own ``id`` must already run from 1
         without gaps and is shifted.
         """
         batch = int(batch)
-        if batch in self.committed():
+        if self.is_committed(batch):
             return False
+        done = self.commits.before()
+        newest = None if done is None else done.agg(F.max("batch")).first()[0]
+        if newest is not None and batch < newest:
+            raise ValueError(f"batch {batch} was never appended, but the later batch {newest} was")
         start = self.max_id()
         if order:
             numbered = number_rows(rows.drop("id"), order, id_col="_n", partitions=partitions)
@@ -139,51 +131,28 @@ class ProcessedStore:
         else:
             rows = rows.withColumn("id", F.col("id") + F.lit(start))
         # A replay replaces the whole batch, whatever dates a stopped attempt left behind.
+        folder = os.path.join(self.data_path, f"batch={batch}")
         (lookup_layout(_typed(rows), partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("event_date").parquet(os.path.join(self.data_path, f"batch={batch}")))
-        try:
-            written = self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path).where(F.col("batch") == batch)
-            last = written.agg(F.max("id").alias("m")).collect()[0].m
-        except AnalysisException:
-            last = None
+         .partitionBy("event_date").parquet(folder))
+        last = self.spark.read.schema(PROCESSED).parquet(folder).agg(F.max("id")).first()[0]
         # The marker goes last: until it exists, readers ignore the batch.
-        marker = self.spark.createDataFrame([(batch, start, int(last if last is not None else start))],
-                                            "batch long, first_id_before long, last_id long")
-        marker.write.mode("append").parquet(self.commits_path)
+        marker = (batch, start, int(last if last is not None else start))
+        self.commits.write(batch, self.spark.createDataFrame([marker], self.commits.schema))
         return True
 
     def newest(self, n: int) -> DataFrame:
         """The n rows with the largest ids, reading only the batches that hold them.
 
-        Every batch's ids follow all earlier ones, so the newest rows sit in the
-        latest committed batches: their commit markers give each batch's id
-        range, and only as many batches as cover n rows are read (partition
-        pruning on ``batch``). The base table is read only when the batches hold
-        fewer than n rows.
+        Every batch's ids follow all earlier ones without gaps, so the newest rows sit in
+        the batches whose last id is among the n largest (partition pruning on ``batch``).
+        The base table is read only when the batches hold fewer than n rows.
         """
-        try:
-            markers = (self.spark.read.parquet(self.commits_path)
-                       .select("batch", "first_id_before", "last_id").collect())
-        except AnalysisException:
-            markers = []
-        chosen, covered = [], 0
-        for m in sorted(markers, key=lambda r: r.last_id, reverse=True):
-            if covered >= n:
-                break
-            chosen.append(m.batch)
-            covered += m.last_id - m.first_id_before
-        parts = []
-        if chosen:
-            parts.append(_typed(self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
-                                .where(F.col("batch").isin(chosen))))
-        if covered < n and self.base is not None:
-            parts.append(self.base)
-        if not parts:
-            return self.spark.createDataFrame([], PROCESSED)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.orderBy(F.col("id").desc()).limit(int(n))
+        done, top = self.commits.before(), self.max_id()
+        if done is None:
+            return self._with_base(None).orderBy(F.col("id").desc()).limit(int(n))
+        appended = self._of_batches(done.where(F.col("last_id") > top - int(n)))
+        enough = top - done.agg(F.min("first_id_before")).first()[0] >= n
+        return (appended if enough else self._with_base(appended)).orderBy(F.col("id").desc()).limit(int(n))
 
     def batch_rows(self, batch: int) -> DataFrame:
         return _typed(self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)

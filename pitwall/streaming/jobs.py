@@ -23,8 +23,9 @@ from pitwall.sources.store import ProcessedStore
 from pitwall.sources.tables import table_path
 from pitwall.sources.topics import Topic
 from pitwall.streaming import pipeline
-from pitwall.streaming.sources import distinct_messages, file_feed_stream, table_stream
+from pitwall.streaming.sources import file_feed_stream, table_stream
 from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
+from pitwall.streaming.weather import WeatherHistory
 
 DRAIN = {"availableNow": True}
 STOPPED = "stopped after the append, before the micro-batch was noted as done"
@@ -34,19 +35,20 @@ def _feed(spark: SparkSession, folder: str, name: str, max_files: int | None = N
     return file_feed_stream(spark, table_path(folder, name), max_files)
 
 
-def _sink(query_df: DataFrame, path: str, checkpoint: str, trigger: dict = DRAIN, mode: str = "append"):
-    q = (query_df.writeStream.format("parquet").outputMode(mode).option("path", path)
-         .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-    pipeline.drain(q)
+def _stored_rows(spark: SparkSession, feed: DataFrame, out: str, rows_of) -> DataFrame:
+    """Drain a feed into a table of the rows that ``rows_of`` makes of its messages, and read that back."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}"))
+
+    pipeline.drain(pipeline.start_feed(spark, feed, os.path.join(out, "checkpoint"), DRAIN, rows_of, write))
+    return spark.read.parquet(os.path.join(out, "rows")).drop("batch")
 
 
 def stream_source(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The telemetry feed streamed from its earliest row: key, text, ingest time, position."""
     out = out_dir or work_path(spark, "stream-source")
-    rows = distinct_messages(_feed(spark, folder, "telemetry_feed")).select(
-        "feed_partition", "feed_offset", F.col("msg_key").alias("key"), "raw", F.col("ingest_ts").alias("ts"))
-    _sink(rows, os.path.join(out, "rows"), os.path.join(out, "checkpoint"))
-    return spark.read.parquet(os.path.join(out, "rows"))
+    return _stored_rows(spark, _feed(spark, folder, "telemetry_feed"), out, lambda messages: messages.select(
+        "feed_partition", "feed_offset", F.col("msg_key").alias("key"), "raw", F.col("ingest_ts").alias("ts")))
 
 
 def running_avg_writer(spark: SparkSession, out: str):
@@ -71,8 +73,7 @@ def running_avg_writer(spark: SparkSession, out: str):
 def running_avg_stream(spark: SparkSession, feed: DataFrame, out: str, trigger: dict = DRAIN,
                        stop_after: int | None = None) -> None:
     """Run the streamed running mean into ``out/rows``; optionally stop after some batches."""
-    q = (pipeline.streamed_readings(feed).writeStream.foreachBatch(running_avg_writer(spark, out))
-         .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**trigger).start())
+    q = pipeline.start_feed(spark, feed, os.path.join(out, "checkpoint"), trigger, pipeline.readings_of, running_avg_writer(spark, out))
     if stop_after is None:
         pipeline.drain(q)
         return
@@ -165,10 +166,10 @@ def stream_weather_asof_by_track(spark: SparkSession, folder: str, out_dir: str
     """Each streamed reading with the latest weather of its own track, from the weather kept so far."""
     out = out_dir or work_path(spark, "stream-wx-track")
     outputs = pipeline.StreamOutputs(root=out)
+    history = WeatherHistory(spark, outputs.weather_history)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        history = pipeline.read_history(spark, outputs.weather_history)
-        rows = pipeline.attach_history_weather(batch.select("feed_partition", "feed_offset", "track", "ts"), history, by="track")
+        rows = history.attach(batch.select("feed_partition", "feed_offset", "track", "ts"), by="track")
         rows.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}"))
 
     pipeline.drain(pipeline.start_weather(spark, _feed(spark, folder, "weather_feed"), outputs, DRAIN))
@@ -207,9 +208,8 @@ def stream_dead_letters(spark: SparkSession, folder: str, out_dir: str | None =
 def stream_pitstops(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The pit-stop feed streamed into a typed pit-stop table."""
     out = out_dir or work_path(spark, "stream-pit")
-    rows = pipeline.streamed_pitstops(_feed(spark, folder, "pitstop_feed")).select(*parse.PITSTOP_COLUMNS)
-    _sink(rows, os.path.join(out, "pitstops"), os.path.join(out, "checkpoint"))
-    return spark.read.parquet(os.path.join(out, "pitstops"))
+    return _stored_rows(spark, _feed(spark, folder, "pitstop_feed"), out,
+                        lambda messages: pipeline.pitstops_of(messages).select(*parse.PITSTOP_COLUMNS))
 
 
 def recent_rows_writer(spark: SparkSession, kept_root: str, limit: int = views.FETCH_ROWS):

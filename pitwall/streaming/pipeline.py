@@ -2,95 +2,51 @@
 
 Three queries share one checkpoint folder:
 
-* **weather** -- parses the weather feed and appends readings to a weather
-  history table, which later micro-batches read for the as-of lookup;
+* **weather** -- parses the weather feed and adds readings to a weather
+  history, which later micro-batches read for the as-of lookup;
 * **dead letters** -- routes invalid telemetry to the dead-letter topic;
-* **telemetry** -- parses valid telemetry, drops redelivered copies, and hands
-  every micro-batch to ``foreachBatch``: continue each driver's running mean
-  from the kept totals, attach the latest weather, score, send alerts, append
-  to the processed table exactly once, echo the stored rows.
-
-Readings are processed in arrival order ``(ingest_ts, feed_partition,
-feed_offset)``; ids continue across micro-batches. Every sink in
-``foreachBatch`` is keyed by the micro-batch id, so a batch replayed after a
-restart rewrites the same output or is skipped, never appended twice.
+* **telemetry** -- parses valid telemetry and hands every micro-batch to
+  ``foreachBatch``: continue each driver's running mean from the kept totals,
+  attach the latest weather, score, send alerts, append to the processed table
+  exactly once, echo the stored rows.
+
+Each query drops the messages that it has had before (``seen``). Readings are
+processed in arrival order ``(ingest_ts, feed_partition, feed_offset)``; ids
+continue across micro-batches. Every sink in ``foreachBatch`` is keyed by the
+micro-batch id, so a batch replayed after a restart rewrites the same output or
+is skipped, never appended twice. What a micro-batch reads from earlier ones
+does not grow with their number.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pitwall.ml.scoring import with_scores
 from pitwall.ml.trees import ModelPair
-from pitwall.operators import enrich, parse
+from pitwall.operators import parse
 from pitwall.plans import telemetry_job
 from pitwall.sources.store import ProcessedStore
 from pitwall.sources.topics import Topic
+from pitwall.streaming.seen import each_message_once
 from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
+from pitwall.streaming.weather import WeatherHistory
 
-WEATHER_HISTORY_COLUMNS = ["feed_partition", "feed_offset", "track", "timestamp", "ts", "temperature",
-                           "rain_intensity"]
+#: Parsers of the streamed feeds; rows carry their ingest time and repeated messages are gone already.
+readings_of = partial(parse.parse_telemetry, distinct=False, arrival=True)
+dead_letters_of = partial(parse.dead_letters, distinct=False, arrival=True)
+weather_of = partial(parse.parse_weather, distinct=False, arrival=True)
+pitstops_of = partial(parse.parse_pitstops, distinct=False, arrival=True)
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(parse.MESSAGE_KEY)
-
-
-def streamed_readings(feed: DataFrame) -> DataFrame:
-    """Valid, distinct streamed readings with their ingest time."""
-    return _distinct(parse.parse_telemetry(feed, distinct=False, arrival=True))
-
-
-def streamed_dead_letters(feed: DataFrame) -> DataFrame:
-    """Invalid streamed telemetry, one row per message, raw text unchanged."""
-    return _distinct(parse.dead_letters(feed, distinct=False, arrival=True))
-
-
-def streamed_weather(feed: DataFrame) -> DataFrame:
-    """Streamed weather readings with a usable timestamp, one row per message."""
-    return _distinct(parse.parse_weather(feed, distinct=False, arrival=True))
-
-
-def streamed_pitstops(feed: DataFrame) -> DataFrame:
-    """Streamed pit-stop rows, one per message."""
-    return _distinct(parse.parse_pitstops(feed, distinct=False, arrival=True))
-
-
-def history_slice(history: DataFrame, batch: DataFrame, by: str | None = None) -> DataFrame:
-    """The weather rows a micro-batch can need: its time span plus the reading before it.
-
-    Only readings inside the batch's ``[min ts, max ts]`` and the single latest
-    reading at or before its earliest reading can be the latest weather of any
-    batch row, so the history read stays proportional to the batch. With ``by``, that
-    latest reading is one for each key.
-    """
-    span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
-    if span.lo is None:
-        return history.limit(0)
-    inside = history.where((F.col("ts") > F.lit(span.lo)) & (F.col("ts") <= F.lit(span.hi)))
-    latest = F.max_by(F.struct(*history.columns), F.struct("ts", "feed_offset", "feed_partition")).alias("latest")
-    before = history.where(F.col("ts") <= F.lit(span.lo)).groupBy(*([by] if by else [])).agg(latest)
-    return inside.unionByName(before.where("latest is not null").select("latest.*"))
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*WEATHER_HISTORY_COLUMNS)
-    except AnalysisException:
-        return None
-
-
-def attach_history_weather(batch: DataFrame, history: DataFrame | None, by: str | None = None) -> DataFrame:
-    """Micro-batch readings with the latest weather from the kept history, of the same ``by`` if given."""
-    if history is None:
-        return batch.select("*", *enrich.weather_values(F.lit(None).cast(
-            "struct<temperature:double,rain_intensity:double>")))
-    return enrich.with_weather(batch, history_slice(history, batch, by), by=by)
+def start_feed(spark: SparkSession, feed: DataFrame, checkpoint: str, trigger: dict, parsed, write):
+    """Start a query that hands the parsed rows of each new message of a feed to ``write(rows, batch_id)``, once."""
+    return (feed.writeStream.foreachBatch(each_message_once(spark, f"{checkpoint}-seen", parsed, write))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 @dataclass
@@ -120,20 +76,18 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
     store = ProcessedStore(spark, out.store_path)
 
     totals = RunningTotals(spark, totals_path(out.root))
+    history = WeatherHistory(spark, out.weather_history)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed():
-            # Reading the replayed rows brings the stream's own state up to this batch.
-            batch.write.format("noop").mode("overwrite").save()
+        if store.is_committed(batch_id):
             return
         rows = batch.persist()
         numbered = None
         try:
-            # Watermark-only micro-batches (run to expire state) carry no rows.
             if rows.isEmpty():
                 return
             means, after = batch_running_means(rows, totals.before(batch_id))
-            enriched = attach_history_weather(means, read_history(spark, out.weather_history))
+            enriched = history.attach(means)
             numbered = (with_scores(enriched, out.models).withColumnRenamed("_arrival", "id")).persist()
             numbered.write.mode("overwrite").parquet(os.path.join(out.root, "scored_rows", f"batch={batch_id}"))
             if out.alert_topic is not None:
@@ -168,25 +122,19 @@ def dead_letter_batch_writer(out: StreamOutputs):
 
 
 def start_weather(spark: SparkSession, weather_feed: DataFrame, out: StreamOutputs, trigger: dict):
-    """Start the query that keeps the weather history table."""
-    return (streamed_weather(weather_feed).select(*WEATHER_HISTORY_COLUMNS)
-            .writeStream.format("parquet").option("path", out.weather_history)
-            .option("checkpointLocation", out.checkpoint("weather")).trigger(**trigger).start())
+    """Start the query that keeps the weather history."""
+    history = WeatherHistory(spark, out.weather_history)
+    return start_feed(spark, weather_feed, out.checkpoint("weather"), trigger, weather_of, history.add)
 
 
 def start_dead_letters(spark: SparkSession, telemetry_feed: DataFrame, out: StreamOutputs, trigger: dict):
     """Start the query that routes invalid telemetry to the dead-letter topic."""
-    return (streamed_dead_letters(telemetry_feed).writeStream
-            .foreachBatch(dead_letter_batch_writer(out))
-            .option("checkpointLocation", out.checkpoint("dead_letters")).trigger(**trigger).start())
+    return start_feed(spark, telemetry_feed, out.checkpoint("dead_letters"), trigger, dead_letters_of, dead_letter_batch_writer(out))
 
 
 def start_telemetry(spark: SparkSession, telemetry_feed: DataFrame, out: StreamOutputs, trigger: dict, write=None):
     """Start the scoring query; ``write`` handles each micro-batch, by default with ``telemetry_batch_writer``."""
-    readings = streamed_readings(telemetry_feed)
-    return (readings.writeStream.outputMode("append")
-            .foreachBatch(write or telemetry_batch_writer(spark, out))
-            .option("checkpointLocation", out.checkpoint("telemetry")).trigger(**trigger).start())
+    return start_feed(spark, telemetry_feed, out.checkpoint("telemetry"), trigger, readings_of, write or telemetry_batch_writer(spark, out))
 
 
 def drain(query) -> None:

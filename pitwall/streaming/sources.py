@@ -7,9 +7,7 @@ files are picked up as they land, ``max_files_per_trigger`` bounds each
 micro-batch, and a stored feed can be replayed from its earliest row.
 
 A topic may redeliver a message. Copies share ``(feed_partition, feed_offset)``
-and are identical. Their keys are kept as state without a watermark, because a
-watermark would also drop originals that a slow partition delivers late. Keep this
-state in RocksDB on long feeds; it holds two numbers for each message.
+and are identical; ``pitwall.streaming.seen`` drops them.
 """
 
 from __future__ import annotations
@@ -22,10 +20,7 @@ from pitwall.schemas import FEED
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file source accepts: a folder as is, a single file as a glob of itself."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return path
+    files = spark.read.parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -54,11 +49,6 @@ def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("timestamp").alias("ingest_ts"))
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per message of a streamed feed (redelivered copies dropped)."""
-    return feed.dropDuplicates(["feed_partition", "feed_offset"])
-
-
 def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of a stored Parquet table as they are appended."""
     reader = spark.readStream.schema(schema)
