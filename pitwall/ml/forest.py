@@ -32,11 +32,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.ml.trees import ANOMALY, TreeEnsemble, pack, single_score_udf
-from pitwall.operators.ordering import number_rows
+from pitwall.operators.ordering import cut_lineage
 from pitwall.schemas import FEATURES, MODEL_TREES
 
 #: Rows that the pool of all samples aims to hold, for each row that a tree takes.
 POOL_FACTOR = 4
+#: Values that a percentile may sort on the driver, and the accuracy of the sketch that narrows a column down to them.
+SORT_AT_MOST, SKETCH_ACCURACY = 100_000, 10_000
 
 
 def _uniform(h: F.Column) -> F.Column:
@@ -141,24 +143,47 @@ def raw_scores(rows: DataFrame, forest: TreeEnsemble, features: list) -> DataFra
     return rows.withColumn("_s", score(*features))
 
 
-def exact_percentile(values: DataFrame, col: str, q: float, tiebreak: str | None = None) -> float | None:
-    """The q-quantile of a column, interpolating linearly at position q(n-1).
+def value_at(values: DataFrame, col: str, place: int) -> float:
+    """The value at a place (from 0) in ascending order, without sorting the column.
 
-    The rows are sorted and numbered across the cluster, and only the (at most
-    two) rows at the needed positions are read back, so no task ever holds
-    the whole column.
+    Two cuts close to the place come from a mergeable sketch; counting the values below and at each cut tells on
+    which side the place lies. Only the values strictly between them are looked at again, so their number falls
+    to a few ten-thousandths each time, until few enough are left to be sorted.
     """
-    order = [col] + ([tiebreak] if tiebreak else [])
-    numbered = number_rows(values.select(*order), order, id_col="_rank")
-    n = numbered.count()
+    size = values.count()
+    v = F.col(col)
+    while size > SORT_AT_MOST:
+        near = [min(1.0, max(0.0, place / size + step / SKETCH_ACCURACY)) for step in (-2, 2)]
+        low, high = values.agg(F.percentile_approx(col, near, SKETCH_ACCURACY)).first()[0]
+        below, upto, below_high, upto_high = values.agg(*(F.count_if(c) for c in (v < low, v <= low, v < high, v <= high))).first()
+        if below <= place < upto:
+            return low
+        if below_high <= place < upto_high:
+            return high
+        # The sketch is a promise about most cuts only, so the place may also lie outside of them.
+        kept, start, size = ((v < low, 0, below) if place < below else (v > high, upto_high, size - upto_high) if place >= upto_high
+                             else ((v > low) & (v < high), upto, below_high - upto))
+        values, place = values.where(kept), place - start
+    return sorted(row[0] for row in values.select(col).collect())[place]
+
+
+def exact_percentile(values: DataFrame, col: str, q: float) -> float | None:
+    """The q-quantile of a column, interpolating linearly at position q(n-1); nulls do not count.
+
+    The column is stored once and then read a few times; see ``value_at``.
+    """
+    values = cut_lineage(values.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull()))
+    n = values.count()
     if n == 0:
         return None
-    pos = q * (n - 1)
-    lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-    picked = {r["_rank"]: r[col] for r in numbered.where(F.col("_rank").isin(lo + 1, hi + 1))
-              .select("_rank", col).collect()}
-    v_lo, v_hi = picked[lo + 1], picked[hi + 1]
-    return float(v_lo + (pos - lo) * (v_hi - v_lo))
+    place = q * (n - 1)
+    low = value_at(values, col, int(place))
+    if place == int(place):
+        return low
+    # The next value is the same one if it occurs often enough, else the smallest above it.
+    upto, above = values.agg(F.count_if(F.col(col) <= low), F.min(F.when(F.col(col) > low, F.col(col)))).first()
+    high = low if upto > int(place) + 1 else above
+    return float(low + (place - int(place)) * (high - low))
 
 
 def approx_percentile(values: DataFrame, col: str, q: float, rank_error: float = 0.001) -> float | None:
@@ -169,12 +194,12 @@ def approx_percentile(values: DataFrame, col: str, q: float, rank_error: float =
 
 
 def calibrate(rows: DataFrame, forest: TreeEnsemble, features: list, contamination: float = 0.05,
-              key: str | None = None, approximate: bool = False) -> float:
+              approximate: bool = False) -> float:
     """Offset so that ``contamination`` of the rows score below zero."""
-    scored = raw_scores(rows, forest, features).select(*([key] if key else []), "_s")
+    scored = raw_scores(rows, forest, features).select("_s")
     if approximate:
         return approx_percentile(scored, "_s", contamination)
-    return exact_percentile(scored, "_s", contamination, tiebreak=key)
+    return exact_percentile(scored, "_s", contamination)
 
 
 __all__ = ["fit_forest_nodes", "collect_forest", "raw_scores", "calibrate", "exact_percentile",

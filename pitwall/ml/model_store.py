@@ -12,10 +12,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pitwall.ml.trees import ANOMALY, WEAR
 from pitwall.schemas import FEATURES, MODEL_REGISTRY, MODEL_TREES
+from pitwall.sources.tables import read_if_any
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
@@ -30,10 +30,8 @@ def save_models(trees: DataFrame, registry: DataFrame, path: str) -> None:
 
 def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame] | None:
     """The node table and registry saved under ``path``, or None when absent."""
-    try:
-        trees = spark.read.parquet(os.path.join(path, "trees"))
-        registry = spark.read.parquet(os.path.join(path, "registry"))
-    except AnalysisException:
+    trees, registry = (read_if_any(spark, os.path.join(path, name)) for name in ("trees", "registry"))
+    if trees is None or registry is None:
         return None
     return _typed(trees, MODEL_TREES), _typed(registry, MODEL_REGISTRY)
 

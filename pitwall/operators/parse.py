@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.json_rules import finite, with_parsed_body
+from pitwall.operators.ordering import cut_lineage
 from pitwall.schemas import PITSTOP_FIELDS, TELEMETRY_FIELDS, WEATHER_FIELDS
 
 MESSAGE_KEY = ["feed_partition", "feed_offset"]
@@ -84,20 +85,25 @@ def parse_telemetry(feed: DataFrame, distinct: bool = True, arrival: bool = Fals
     the message carries none. Unknown keys are dropped. ``arrival`` keeps the
     ingest time; ``distinct=False`` leaves copies for a streaming de-duplication.
     """
-    flagged = _flag_telemetry(feed).where("valid")
+    return _finish(_flag_telemetry(feed).where("valid").select(*MESSAGE_KEY, *_reading_fields(), *_arrival(arrival)), distinct)
+
+
+def _reading_fields() -> list[Column]:
     b = F.col("body")
-    return _finish(flagged.select(
-        "feed_partition", "feed_offset",
-        b["driver_id"].alias("driver_id"),
-        b["track"].alias("track"),
-        b["timestamp"].alias("timestamp"),
-        event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"),
-        b["speed"].alias("speed"),
-        b["rpm"].alias("rpm"),
-        finite_or_null(b["lat"]).alias("lat"),
-        finite_or_null(b["lon"]).alias("lon"),
-        *_arrival(arrival),
-    ), distinct)
+    return [b["driver_id"].alias("driver_id"), b["track"].alias("track"), b["timestamp"].alias("timestamp"),
+            event_ts(b["timestamp"], F.col("ingest_ts")).alias("ts"), b["speed"].alias("speed"), b["rpm"].alias("rpm"),
+            finite_or_null(b["lat"]).alias("lat"), finite_or_null(b["lon"]).alias("lon")]
+
+
+def split_telemetry(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid readings (copies still in) and the dead letters of a stored feed, from parsing each message once.
+
+    What the parser found is stored with the validity flag, and with the text of invalid messages only.
+    """
+    text = F.when(~F.col("valid"), F.col("raw")).alias("raw")
+    parsed = cut_lineage(_flag_telemetry(feed).select(*MESSAGE_KEY, "valid", text, *_reading_fields()))
+    letters = parsed.where("not valid").select(*MESSAGE_KEY, F.lit(True).alias("_error"), "raw").distinct()
+    return parsed.where("valid").select(*TELEMETRY_COLUMNS), letters
 
 
 def dead_letters(feed: DataFrame, distinct: bool = True, arrival: bool = False) -> DataFrame:

@@ -40,8 +40,13 @@ def newest(df: DataFrame, n: int, key: str = "id") -> DataFrame:
 
 
 def recent_rows(table: DataFrame, limit: int = FETCH_ROWS) -> DataFrame:
-    """The newest ``limit`` stored rows across all drivers, stored scores kept."""
-    return newest(table, limit)
+    """The newest ``limit`` stored rows across all drivers, stored scores kept.
+
+    The smallest id among them is found from the id column alone. As a filter it then reaches the scan, which
+    reads the other columns only where such ids are stored.
+    """
+    ids = newest(table.select("id"), limit).agg(F.min("id").alias("least"), F.count("id").alias("n")).first()
+    return newest(table.where(F.col("id") >= ids.least) if ids.n == limit else table, limit)
 
 
 def driver_condition(drivers) -> Column:

@@ -8,8 +8,9 @@ the panels do not each re-read the table.
 
 from __future__ import annotations
 
+import itertools
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +30,6 @@ def refreshed_view(table: DataFrame, models: ModelPair, drivers=views.DEFAULT_DR
     return views.newest(views.driver_filter(fetched, drivers), views.check_replay(n))
 
 
-def refreshed_view_from_store(store, models: ModelPair, drivers=views.DEFAULT_DRIVERS,
-                              n: int = views.DEFAULT_REPLAY) -> DataFrame:
-    """The same refresh served from a ``ProcessedStore``, reading only its newest batches."""
-    fetched = rescore_table(store.newest(views.FETCH_ROWS), models)
-    return views.newest(views.driver_filter(fetched, drivers), views.check_replay(n))
-
-
 def panels(view: DataFrame, drivers=views.DEFAULT_DRIVERS) -> dict[str, DataFrame]:
     """Every panel of the page as a DataFrame over the view."""
     return {
@@ -50,21 +44,27 @@ def panels(view: DataFrame, drivers=views.DEFAULT_DRIVERS) -> dict[str, DataFram
     }
 
 
-def run_refresh_loop(read_table: Callable[[], DataFrame], models: ModelPair,
-                     show: Callable[[dict[str, DataFrame]], None], drivers=views.DEFAULT_DRIVERS,
-                     n: int = views.DEFAULT_REPLAY, interval: float = DEFAULT_REFRESH,
-                     refreshes: int | None = None) -> int:
-    """Refresh every ``interval`` seconds (1 to 10); returns the refreshes done."""
-    if not MIN_REFRESH <= interval <= MAX_REFRESH:
-        raise ValueError(f"refresh interval must be {MIN_REFRESH} to {MAX_REFRESH} s, got {interval}")
-    done = 0
-    while refreshes is None or done < refreshes:
+def check_interval(seconds: float) -> float:
+    if not MIN_REFRESH <= seconds <= MAX_REFRESH:
+        raise ValueError(f"refresh interval must be {MIN_REFRESH} to {MAX_REFRESH} s, got {seconds}")
+    return seconds
+
+
+def refresh_views(read_table: Callable[[], DataFrame], models: ModelPair, drivers=views.DEFAULT_DRIVERS, n: int = views.DEFAULT_REPLAY,
+                  interval: float = DEFAULT_REFRESH, refreshes: int | None = None) -> Iterator[DataFrame]:
+    """A fresh view every ``interval`` seconds, for ever or ``refreshes`` times.
+
+    The table is read anew each time. A view is held in memory for its panels until the next one is ready.
+    """
+    check_interval(interval)
+    shown = None
+    for turn in itertools.count() if refreshes is None else range(refreshes):
+        if turn:
+            time.sleep(max(0.0, started + interval - time.monotonic()))
         started = time.monotonic()
-        view = refreshed_view(read_table(), models, drivers, n).cache()
-        show(panels(view, drivers))
-        view.unpersist()
-        done += 1
-        if refreshes is not None and done >= refreshes:
-            break
-        time.sleep(max(0.0, interval - (time.monotonic() - started)))
-    return done
+        view = refreshed_view(read_table(), models, drivers, n).persist()
+        view.count()
+        if shown is not None:
+            shown.unpersist()
+        shown = view
+        yield view

@@ -195,9 +195,11 @@ def rescore_table(spark: SparkSession, folder: str) -> DataFrame:
     return rescore(processed_for_scoring(spark, folder), given_models(spark, folder))
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, drivers=DRIVERS, n: int = 200) -> DataFrame:
-    """One dashboard refresh: newest 500, re-scored, chosen drivers, newest n."""
-    return dashboard.refreshed_view(processed_table(spark, folder), given_models(spark, folder), drivers, n)
+def dashboard_refresh(spark: SparkSession, folder: str, drivers=DRIVERS, n: int = 200,
+                      interval: float = dashboard.DEFAULT_REFRESH, refreshes: int = 2) -> DataFrame:
+    """The dashboard's view after some refreshes, two seconds apart: newest 500, re-scored, chosen drivers, newest n."""
+    *_, view = dashboard.refresh_views(lambda: processed_table(spark, folder), given_models(spark, folder), drivers, n, interval, refreshes)
+    return view
 
 
 # ---------------------------------------------------------------- dashboard views
@@ -348,8 +350,7 @@ def _sample_raw_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def iforest_offset(spark: SparkSession, folder: str) -> DataFrame:
     """The given forest's calibration: 5th percentile of its raw scores, exactly."""
-    value = exact_percentile(_sample_raw_scores(spark, folder), "_s", training.CONTAMINATION,
-                             tiebreak="sample_id")
+    value = exact_percentile(_sample_raw_scores(spark, folder), "_s", training.CONTAMINATION)
     return spark.createDataFrame([(value,)], "score_offset double")
 
 

@@ -20,7 +20,7 @@ from pitwall.ml.scoring import with_scores
 from pitwall.ml.trees import ModelPair
 from pitwall.operators.enrich import enriched_readings
 from pitwall.operators.ordering import cut_lineage
-from pitwall.operators.parse import dead_letters, parse_telemetry, parse_weather
+from pitwall.operators.parse import parse_telemetry, parse_weather, split_telemetry
 from pitwall.operators.views import is_anomalous
 from pitwall.schemas import PROCESSED_COLUMNS
 from pitwall.sources.store import ProcessedStore
@@ -107,8 +107,8 @@ def run_batch(spark: SparkSession, telemetry_feed: DataFrame, weather_feed: Data
     if outputs.store.is_committed(batch):
         return outputs.store.batch_rows(batch)
     # Messages are kept by batch, so a run repeated after a stop replaces what the stopped one sent.
-    outputs.dead_letter_topic.of_batch(batch).write(dead_letter_messages(dead_letters(telemetry_feed)), mode="overwrite")
-    telemetry = parse_telemetry(telemetry_feed, distinct=False)
+    telemetry, letters = split_telemetry(telemetry_feed)
+    outputs.dead_letter_topic.of_batch(batch).write(dead_letter_messages(letters), mode="overwrite")
     weather = parse_weather(weather_feed, distinct=False)
     enriched = enriched_readings(telemetry, weather, partitions, distinct=True)
     scored = cut_lineage(score_readings(enriched, models))

@@ -56,7 +56,7 @@ def fit_forest(rows: DataFrame, key: str = "sample_id", seed: int = SEED,
     nodes = cut_lineage(nodes)
     forest = collect_forest(nodes, psi)
     own = [F.col(f).cast("double") for f in FEATURES]
-    forest.score_offset = calibrate(rows, forest, own, contamination, key=key, approximate=approximate)
+    forest.score_offset = calibrate(rows, forest, own, contamination, approximate=approximate)
     return nodes, forest
 
 

@@ -78,3 +78,33 @@ class BatchLog:
             files, folder = _file_system(self.spark, os.path.join(self.path, name))
             files.delete(folder, True)
         self._written -= names
+
+
+class VersionedTable:
+    """A small table that is replaced as a whole again and again, such as totals or a panel of a dashboard.
+
+    Readers take the newest finished version. A version is removed two later, by the process that wrote it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._written: list[int] = []
+
+    def _folder(self, version: int) -> str:
+        return os.path.join(self.path, f"version-{int(version)}")
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest version (of those before a given one), or None if there is none."""
+        numbers = sorted(int(name.removeprefix("version-")) for name in entry_names(self.spark, self.path) if name.startswith("version-"))
+        for version in reversed([n for n in numbers if before is None or n < before]):
+            if "_SUCCESS" in entry_names(self.spark, self._folder(version)):
+                return self.spark.read.parquet(self._folder(version))
+        return None
+
+    def write(self, version: int, rows: DataFrame) -> None:
+        """Replace the table; the same version may be written again after a stop."""
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        self._written = [n for n in self._written if n != version] + [version]
+        while len(self._written) > 3:
+            files, folder = _file_system(self.spark, self._folder(self._written.pop(0)))
+            files.delete(folder, True)

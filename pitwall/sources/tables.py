@@ -26,16 +26,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_table_if_any(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """As ``read_table``, or None when the folder has no such table."""
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there. A table that cannot be read is an error."""
     try:
-        return read_table(spark, folder, name)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
+def read_table_if_any(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """As ``read_table``, or None when the folder has no such table."""
+    return read_if_any(spark, table_path(folder, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 

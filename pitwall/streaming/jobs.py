@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import parse, views
-from pitwall.plans import telemetry_job
+from pitwall.plans import dashboard, telemetry_job
 from pitwall.plans.jobs import given_models
 from pitwall.schemas import PROCESSED, PROCESSED_COLUMNS
 from pitwall.session import work_path
+from pitwall.sources.batch_log import VersionedTable
+from pitwall.sources.replay import land_feed
 from pitwall.sources.store import ProcessedStore
-from pitwall.sources.tables import table_path
+from pitwall.sources.tables import read_table, table_path
 from pitwall.sources.topics import Topic
-from pitwall.streaming import pipeline
+from pitwall.streaming import live, pipeline
 from pitwall.streaming.sources import file_feed_stream, table_stream
-from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
+from pitwall.streaming.state import batch_running_means, totals_path
 from pitwall.streaming.weather import WeatherHistory
 
 DRAIN = {"availableNow": True}
@@ -53,14 +55,14 @@ def stream_source(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 def running_avg_writer(spark: SparkSession, out: str):
     """``foreachBatch`` writing each batch's readings with their running means."""
-    totals = RunningTotals(spark, totals_path(out))
+    totals = VersionedTable(spark, totals_path(out))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
             if rows.isEmpty():
                 return
-            means, after = batch_running_means(rows, totals.before(batch_id))
+            means, after = batch_running_means(rows, totals.read(before=batch_id))
             (means.select("feed_partition", "feed_offset", "driver_id", "speed", "rolling_avg_speed")
              .write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}")))
             totals.write(batch_id, after)
@@ -94,29 +96,31 @@ def stream_running_avg(spark: SparkSession, folder: str, out_dir: str | None = N
     return _rows(spark, out)
 
 
-def stream_checkpoint_restart(spark: SparkSession, folder: str, out_dir: str | None = None,
-                              max_files: int = 1) -> DataFrame:
-    """The running-mean stream stopped after its first micro-batch and resumed from its checkpoint.
+def _sliced_feed(spark: SparkSession, folder: str, out: str, slices: int) -> DataFrame:
+    """The telemetry feed landed again as files in arrival order, one micro-batch each, so a stream can stop between them."""
+    landed = os.path.join(out, "landed")
+    land_feed(read_table(spark, folder, "telemetry_feed"), landed, slices)
+    return file_feed_stream(spark, landed, max_files_per_trigger=1)
 
-    ``folder`` may hold the telemetry feed as several files, one micro-batch each.
-    """
+
+def stream_checkpoint_restart(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 4) -> DataFrame:
+    """The running-mean stream stopped after its first micro-batch and resumed from its checkpoint."""
     out = out_dir or work_path(spark, "stream-restart")
-    running_avg_stream(spark, _feed(spark, folder, "telemetry_feed", max_files), out,
-                       trigger={"processingTime": "0 seconds"}, stop_after=1)
-    running_avg_stream(spark, _feed(spark, folder, "telemetry_feed", max_files), out)
+    feed = _sliced_feed(spark, folder, out, slices)
+    running_avg_stream(spark, feed, out, trigger={"processingTime": "0 seconds"}, stop_after=1)
+    running_avg_stream(spark, feed, out)
     return _rows(spark, out)
 
 
-def _outputs(spark: SparkSession, folder: str, out: str, models=None, echo: bool = False) -> pipeline.StreamOutputs:
+def _outputs(spark: SparkSession, folder: str, out: str, echo: bool = False) -> pipeline.StreamOutputs:
     return pipeline.StreamOutputs(
-        root=out, models=models or given_models(spark, folder), echo=echo,
+        root=out, models=given_models(spark, folder), echo=echo,
         dead_letter_topic=Topic("dlq_topic", os.path.join(out, "dlq_topic")),
         alert_topic=Topic("alerts_topic", os.path.join(out, "alerts_topic")))
 
 
-def _run_pipeline(spark: SparkSession, folder: str, out: str, models=None, echo: bool = False,
-                  max_files: int | None = None) -> pipeline.StreamOutputs:
-    outputs = _outputs(spark, folder, out, models, echo)
+def _run_pipeline(spark: SparkSession, folder: str, out: str, echo: bool = False, max_files: int | None = None) -> pipeline.StreamOutputs:
+    outputs = _outputs(spark, folder, out, echo)
     pipeline.run_job(spark, _feed(spark, folder, "telemetry_feed", max_files),
                      _feed(spark, folder, "weather_feed"), outputs)
     return outputs
@@ -130,15 +134,14 @@ def process_telemetry_stream(spark: SparkSession, folder: str, out_dir: str | No
     return ProcessedStore(spark, outputs.store_path).read()
 
 
-def stream_table_append(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        max_files: int = 1) -> DataFrame:
+def stream_table_append(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 4) -> DataFrame:
     """The stored table after the streamed job stopped behind its first append and started again.
 
     The stop comes before the stream could note the micro-batch as done, so the restarted job gets its rows again.
     """
     out = out_dir or work_path(spark, "stream-append")
     outputs = _outputs(spark, folder, out)
-    append = pipeline.telemetry_batch_writer(spark, outputs)
+    append, feed = pipeline.telemetry_batch_writer(spark, outputs), _sliced_feed(spark, folder, out, slices)
 
     def append_and_stop(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)
@@ -146,11 +149,11 @@ def stream_table_append(spark: SparkSession, folder: str, out_dir: str | None =
 
     pipeline.drain(pipeline.start_weather(spark, _feed(spark, folder, "weather_feed"), outputs, DRAIN))
     try:
-        pipeline.drain(pipeline.start_telemetry(spark, _feed(spark, folder, "telemetry_feed", max_files), outputs, DRAIN, append_and_stop))
+        pipeline.drain(pipeline.start_telemetry(spark, feed, outputs, DRAIN, append_and_stop))
     except StreamingQueryException as error:
         if STOPPED not in str(error):
             raise
-    _run_pipeline(spark, folder, out, outputs.models, max_files=max_files)
+    pipeline.run_job(spark, feed, _feed(spark, folder, "weather_feed"), outputs)
     return ProcessedStore(spark, outputs.store_path).read()
 
 
@@ -212,27 +215,43 @@ def stream_pitstops(spark: SparkSession, folder: str, out_dir: str | None = None
                         lambda messages: pipeline.pitstops_of(messages).select(*parse.PITSTOP_COLUMNS))
 
 
-def recent_rows_writer(spark: SparkSession, kept_root: str, limit: int = views.FETCH_ROWS):
-    """``foreachBatch`` keeping the newest ``limit`` rows seen so far, one version per batch."""
+def start_recent_rows(spark: SparkSession, rows: DataFrame, out: str, every: float = dashboard.DEFAULT_REFRESH,
+                      limit: int = views.FETCH_ROWS):
+    """Keep the newest ``limit`` of the streamed ``rows`` in a result table, refreshed every ``every`` seconds.
+
+    Returns the running query and the result table.
+    """
+    kept = VersionedTable(spark, os.path.join(out, "kept"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = os.path.join(kept_root, f"v={batch_id - 1}")
-        top = views.newest(batch.select(*PROCESSED_COLUMNS), limit)
-        if batch_id:
-            top = views.newest(spark.read.parquet(previous).select(*PROCESSED_COLUMNS).unionByName(top), limit)
-        top.write.mode("overwrite").parquet(os.path.join(kept_root, f"v={batch_id}"))
-    return write
+        before, top = kept.read(before=batch_id), views.newest(batch.select(*PROCESSED_COLUMNS), limit)
+        kept.write(batch_id, top if before is None else views.newest(before.unionByName(top), limit))
 
+    query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out, "checkpoint"))
+             .trigger(processingTime=f"{dashboard.check_interval(every)} seconds").start())
+    return query, kept
 
-def stream_recent_rows(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       trigger: dict | None = None) -> DataFrame:
-    """The newest 500 stored rows, maintained while rows stream in."""
-    out = out_dir or work_path(spark, "stream-recent")
-    kept = os.path.join(out, "kept")
-    q = (table_stream(spark, table_path(folder, "processed_readings"), PROCESSED).writeStream
-         .foreachBatch(recent_rows_writer(spark, kept))
-         .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**(trigger or DRAIN)).start())
-    pipeline.drain(q)
-    versions = spark.read.parquet(kept)
-    latest = versions.agg(F.max("v")).collect()[0][0]
-    return versions.where(F.col("v") == latest).select(*PROCESSED_COLUMNS)
 
+def stream_recent_rows(spark: SparkSession, folder: str, out_dir: str | None = None, every: float = dashboard.DEFAULT_REFRESH) -> DataFrame:
+    """The newest 500 stored rows, refreshed every two seconds while rows stream in; returns once all are in."""
+    rows = table_stream(spark, table_path(folder, "processed_readings"), PROCESSED)
+    query, kept = start_recent_rows(spark, rows, out_dir or work_path(spark, "stream-recent"), every)
+    pipeline.catch_up(query)
+    return kept.read()
+
+
+def live_dashboard(spark: SparkSession, folder: str, out_dir: str | None = None, drivers=views.DEFAULT_DRIVERS, n: int = views.DEFAULT_REPLAY,
+                   every: float = dashboard.DEFAULT_REFRESH, max_files: int | None = None) -> DataFrame:
+    """The whole job run live, with every dashboard panel refreshed from the rows just stored, every two seconds.
+
+    Returns the rows that the panels show once both feeds are used up, marked with the panels they appear in.
+    """
+    out = out_dir or work_path(spark, "live")
+    outputs = _outputs(spark, folder, out)
+    panels = live.LiveDashboard(spark, ProcessedStore(spark, outputs.store_path), os.path.join(out, "panels"), drivers, n)
+    timed = {"processingTime": f"{dashboard.check_interval(every)} seconds"}
+    pipeline.drain(pipeline.start_weather(spark, _feed(spark, folder, "weather_feed"), outputs, DRAIN))
+    feed = _feed(spark, folder, "telemetry_feed", max_files)
+    pipeline.catch_up(pipeline.start_dead_letters(spark, feed, outputs, timed),
+                      pipeline.start_telemetry(spark, feed, outputs, timed, live.refreshing_writer(spark, outputs, panels)))
+    return panels.panel("rows").read()

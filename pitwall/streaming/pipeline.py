@@ -30,10 +30,11 @@ from pitwall.ml.scoring import with_scores
 from pitwall.ml.trees import ModelPair
 from pitwall.operators import parse
 from pitwall.plans import telemetry_job
+from pitwall.sources.batch_log import VersionedTable
 from pitwall.sources.store import ProcessedStore
 from pitwall.sources.topics import Topic
 from pitwall.streaming.seen import each_message_once
-from pitwall.streaming.state import RunningTotals, batch_running_means, totals_path
+from pitwall.streaming.state import batch_running_means, totals_path
 from pitwall.streaming.weather import WeatherHistory
 
 #: Parsers of the streamed feeds; rows carry their ingest time and repeated messages are gone already.
@@ -75,7 +76,7 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
     """The ``foreachBatch`` function of the telemetry query."""
     store = ProcessedStore(spark, out.store_path)
 
-    totals = RunningTotals(spark, totals_path(out.root))
+    totals = VersionedTable(spark, totals_path(out.root))
     history = WeatherHistory(spark, out.weather_history)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +87,7 @@ def telemetry_batch_writer(spark: SparkSession, out: StreamOutputs):
         try:
             if rows.isEmpty():
                 return
-            means, after = batch_running_means(rows, totals.before(batch_id))
+            means, after = batch_running_means(rows, totals.read(before=batch_id))
             enriched = history.attach(means)
             numbered = (with_scores(enriched, out.models).withColumnRenamed("_arrival", "id")).persist()
             numbered.write.mode("overwrite").parquet(os.path.join(out.root, "scored_rows", f"batch={batch_id}"))
@@ -144,6 +145,16 @@ def drain(query) -> None:
         raise query.exception()
 
 
+def catch_up(*queries) -> None:
+    """Let timed queries process all messages that are there, then stop them."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def run_job(spark: SparkSession, telemetry_feed: DataFrame, weather_feed: DataFrame, out: StreamOutputs,
             trigger: dict | None = None) -> list:
     """Run the whole streamed job; with ``availableNow`` it drains weather first.

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.schemas import FEED
+from pitwall.sources.tables import read_if_any
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file source accepts: a folder as is, a single file as a glob of itself."""
-    files = spark.read.parquet(path).inputFiles()
+    stored = read_if_any(spark, path)
+    files = [] if stored is None else stored.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
         return path[:-1] + "[" + path[-1] + "]"
     return path

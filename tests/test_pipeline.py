@@ -76,8 +76,13 @@ def feeds(spark, telemetry=TELEMETRY):
     return spark.createDataFrame(tel, FEED), spark.createDataFrame(wx, FEED)
 
 
+#: Messages that the job must reject, made up for the test; a copy of one counts once.
+INVALID = ['{"driver_id": "HAM"}']
+
+
 def test_hand_worked_job(spark, models, out_dir):
     tel, wx = feeds(spark)
+    tel = tel.union(spark.createDataFrame([(1, 0, None, INVALID[0], INGEST)] * 2, FEED))
     outputs = telemetry_job.JobOutputs(
         store=ProcessedStore(spark, os.path.join(out_dir, "table")),
         dead_letter_topic=Topic("dlq", os.path.join(out_dir, "dlq")),
@@ -90,6 +95,8 @@ def test_hand_worked_job(spark, models, out_dir):
         assert r.anomaly_score == pytest.approx(score, abs=5e-5)
         assert r.tire_health == pytest.approx(wear)
         assert r.lap == 0
+    letters = [json.loads(m.value) for m in outputs.dead_letter_topic.read(spark).collect()]
+    assert letters == [{"_error": True, "raw": text} for text in INVALID]
     alerts = [json.loads(m.value) for m in outputs.alert_topic.read(spark).collect()]
     assert sorted(a["speed"] for a in alerts) == [100, 480]
     assert all(set(a) == set(telemetry_job.ALERT_MESSAGE) for a in alerts)

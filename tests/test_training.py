@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.ml import model_store
+from pitwall.ml import forest
 from pitwall.ml.forest import approx_percentile, exact_percentile, grow_tree
+from pitwall.ml.model_store import load_models as load_saved_models
 from pitwall.ml.trees import load_models
 from pitwall.ml.wear import fit_gbt, wear_label
 from pitwall.plans import jobs, training
@@ -68,12 +70,41 @@ def test_wear_fit_ignores_partitioning(spark):
 
 def test_percentiles(spark):
     values = spark.range(1, 10001).select(F.col("id").cast("double").alias("v"), F.col("id").alias("k"))
-    exact = exact_percentile(values, "v", 0.05, tiebreak="k")
+    exact = exact_percentile(values, "v", 0.05)
     assert exact == pytest.approx(1 + 0.05 * 9999)
     approx = approx_percentile(values, "v", 0.05, rank_error=0.001)
     assert 0.049 * 10000 <= approx <= 0.051 * 10000 + 1
 
 
+@pytest.mark.parametrize("repeated", [0, 700, 5000])
+def test_exact_percentile_narrows_down(spark, monkeypatch, repeated):
+    """Also among many equal values, at both ends and between two values."""
+    monkeypatch.setattr(forest, "SORT_AT_MOST", 40)
+    monkeypatch.setattr(forest, "SKETCH_ACCURACY", 50)
+    numbers = np.concatenate([np.random.default_rng(1).normal(size=3000), np.full(repeated, 0.25)])
+    values = spark.createDataFrame([(float(x),) for x in numbers] + [(None,)], "v double")
+    for q in (0.0, 0.05, 0.6, 0.98, 1.0):
+        assert exact_percentile(values, "v", q) == pytest.approx(np.quantile(numbers, q), abs=1e-12)
+    assert exact_percentile(values.limit(0), "v", 0.5) is None
+
+
+def test_unreadable_models_are_no_missing_models(spark, out_dir):
+    assert load_saved_models(spark, out_dir) is None
+    for name in ("trees", "registry"):
+        os.makedirs(os.path.join(out_dir, name))
+        with open(os.path.join(out_dir, name, "part-0.parquet"), "w") as file:
+            file.write("no table")  # made-up damage
+    with pytest.raises(Exception, match="(?i)parquet"):
+        load_saved_models(spark, out_dir)
+
+
+def test_first_run_trains_once(spark, sf001, out_dir, monkeypatch):
+    """The second run finds the models that the first one saved, and appends nothing."""
+    first = jobs.first_run(spark, sf001, out_dir, echo=False).count()
+    monkeypatch.setattr(training, "train_models", lambda *_: pytest.fail("trained again"))
+    assert jobs.first_run(spark, sf001, out_dir, echo=False).count() == first > 0
+
+
 def test_model_save_load_scores_identically(spark, sf001, out_dir):
     trees = read_table(spark, sf001, "model_trees")
     registry = read_table(spark, sf001, "model_registry")
