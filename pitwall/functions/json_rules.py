@@ -95,9 +95,12 @@ def with_parsed_body(df: DataFrame, fields: list[tuple[str, T.DataType]], presen
         col = parsed[name]
         typed.append((variant_string(col) if isinstance(dtype, T.StringType) else col).alias(name))
     # A value that VARIANT cannot hold, such as an object with a repeated key, is null; the key is there all the same.
-    keys = F.json_object_keys(F.col(raw))
-    flags = [(parsed[name].isNotNull() | F.coalesce(F.array_contains(keys, name), F.lit(False))).alias(f"{name}__present")
-             for name in presence]
+    # The text is read again for its keys only where the name, or an escape that may spell it, occurs at all.
+    def has_key(name: str) -> Column:
+        named = F.col(raw).contains(name) | F.col(raw).contains("\\")
+        return F.coalesce(F.when(named, F.array_contains(F.json_object_keys(F.col(raw)), name)), F.lit(False))
+
+    flags = [(parsed[name].isNotNull() | has_key(name)).alias(f"{name}__present") for name in presence]
     # A syntax error or a non-object clears every field; a type error clears only
     # its own field. When the first parse reports a problem and nothing parsed,
     # a second parse with no typed fields (so no type can fail) tells the two

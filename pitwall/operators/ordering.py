@@ -7,9 +7,10 @@ key into one task, and a hot driver or a single track may hold a third of all
 rows. Instead every operator here works on *chunks*:
 
 1. ``number_rows`` range-partitions on a unique sort key, so each partition is
-   a contiguous, bounded slice of the global order whatever the key skew. The
-   partition index becomes the chunk number, and dense ids come from
-   per-partition positions plus a prefix sum over the (tiny) chunk counts.
+   a contiguous slice of the global order whatever the key skew. Each partition
+   is cut into chunks of at most ``2 ** CHUNK_BITS`` rows, so a chunk stays small
+   however few partitions a large table has. Dense ids come from the positions in
+   a chunk plus a prefix sum over the (tiny) chunk counts.
 2. Per-chunk work uses windows partitioned by the chunk (and the group key), so
    no window group is larger than a chunk.
 3. What a chunk needs from earlier chunks -- a count, a running total, the
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pitwall.session import checkpoint_dir, local_checkpoint_dir
 
 CHUNK = "_chunk"
+#: A chunk holds at most 2 to this power rows.
+CHUNK_BITS = 20
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -65,19 +68,19 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str = "id",
     if distinct:
         ranged = ranged.distinct()
     ranged = ranged.sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias(CHUNK),
-                           F.monotonically_increasing_id().alias("_pos"))
-    tagged = cut_lineage(tagged)
-    # One count per partition: a table bounded by the partition count, so it is
-    # read back once and broadcast as a local table instead of being recomputed
-    # by every branch that reads the numbered rows.
+    # The position has the partition in its upper bits and the row in its lower 33, so chunks keep the order.
+    tagged = cut_lineage(ranged.select("*", F.monotonically_increasing_id().alias("_pos")))
+    tagged = tagged.withColumn(CHUNK, F.shiftright("_pos", CHUNK_BITS))
+    # One count per chunk, that is one for about a million rows: it is read back
+    # once and broadcast as a local table instead of being recomputed by every
+    # branch that reads the numbered rows.
     counts = sorted((r[0], r[1]) for r in tagged.groupBy(CHUNK).agg(F.count(F.lit(1))).collect())
     bases, total = [], 0
     for chunk, n in counts:
         bases.append((chunk, total))
         total += n
-    base_table = df.sparkSession.createDataFrame(bases, f"{CHUNK} int, _base long")
-    position = F.col("_pos") - F.shiftleft(F.col(CHUNK).cast("long"), 33)
+    base_table = df.sparkSession.createDataFrame(bases, f"{CHUNK} long, _base long")
+    position = F.col("_pos") - F.shiftleft(F.col(CHUNK), CHUNK_BITS)
     return (tagged.join(F.broadcast(base_table), CHUNK)
             .withColumn(id_col, (F.col("_base") + position + 1).cast("long"))
             .drop("_pos", "_base"))

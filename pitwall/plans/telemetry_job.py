@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.ml.scoring import with_scores
@@ -24,7 +24,7 @@ from pitwall.operators.parse import parse_telemetry, parse_weather, split_teleme
 from pitwall.operators.views import is_anomalous
 from pitwall.schemas import PROCESSED_COLUMNS
 from pitwall.sources.store import ProcessedStore
-from pitwall.sources.topics import Topic, json_message
+from pitwall.sources.topics import MESSAGE_ID, Topic, json_message
 
 ALERT_COLUMNS = ["feed_partition", "feed_offset", "driver_id", "track", "timestamp", "speed", "rpm",
                  "lat", "lon", "temperature", "rain_intensity", "rolling_avg_speed", "anomaly_score",
@@ -58,16 +58,19 @@ def alerts(scored: DataFrame) -> DataFrame:
     return scored.where(is_anomalous(F.col("anomaly_score"))).select(*ALERT_COLUMNS)
 
 
+def source_id() -> Column:
+    """Messages are named after the telemetry message they come from, so one that is sent again has the same id."""
+    return F.concat_ws("-", "feed_partition", "feed_offset").alias(MESSAGE_ID)
+
+
 def alert_messages(alert_rows: DataFrame) -> DataFrame:
     """Alerts as unkeyed JSON messages carrying the declared fields, nulls kept."""
-    return alert_rows.select(F.lit(None).cast("string").alias("key"),
-                             json_message(ALERT_MESSAGE).alias("value"))
+    return alert_rows.select(F.lit(None).cast("string").alias("key"), json_message(ALERT_MESSAGE).alias("value"), source_id())
 
 
 def dead_letter_messages(letters: DataFrame) -> DataFrame:
     """Dead letters as unkeyed ``{"_error": true, "raw": ...}`` messages."""
-    return letters.select(F.lit(None).cast("string").alias("key"),
-                          json_message(["_error", "raw"]).alias("value"))
+    return letters.select(F.lit(None).cast("string").alias("key"), json_message(["_error", "raw"]).alias("value"), source_id())
 
 
 def _print_batch(batches):

@@ -4,6 +4,9 @@ A message is a ``(key, value)`` pair of strings. Production jobs publish to
 Kafka (``format("kafka")``, values as UTF-8 bytes); the same call can target a
 folder of Parquet files with ``key`` and ``value`` columns, which is how the jobs
 run without a broker. Reading back gives exactly the written pairs.
+
+A broker keeps a message that a repeated batch sends again. Messages may therefore
+carry an id that is the same each time, in a header, so that readers can drop repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +21,16 @@ from pyspark.sql import types as T
 #: JSON writer options: keep null members, as the producers' encoder does.
 JSON_WRITE = {"ignoreNullFields": "false"}
 
+#: Column, and header of a published message, that tells repeats of a message from new ones.
+MESSAGE_ID = "message_id"
+
+
+def broker_rows(messages: DataFrame) -> DataFrame:
+    """Messages as the rows that Spark's Kafka writer takes: UTF-8 key and value, and the id as a header if there is one."""
+    headers = [F.array(F.struct(F.lit(MESSAGE_ID).alias("key"), F.encode(MESSAGE_ID, "UTF-8").alias("value"))).alias("headers")]
+    return messages.select(*(F.encode(F.col(name).cast("string"), "UTF-8").alias(name) for name in ("key", "value")),
+                           *(headers if MESSAGE_ID in messages.columns else []))
+
 
 def json_message(cols: list[str | Column]) -> Column:
     """One JSON object with a member per column; nulls are written as null."""
@@ -54,14 +67,13 @@ class Topic:
         return self if self.bootstrap_servers else replace(self, path=os.path.join(self._folder(), f"batch={batch}"))
 
     def write(self, messages: DataFrame, mode: str = "append") -> None:
-        """Write ``(key, value)`` messages."""
-        pairs = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        """Write ``(key, value)`` messages, and their ids if they have any."""
         if self.bootstrap_servers:
-            (pairs.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
-             .write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
+            (broker_rows(messages).write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
              .option("topic", self.name).save())
             return
-        pairs.write.mode(mode).parquet(self._folder())
+        ids = [MESSAGE_ID] if MESSAGE_ID in messages.columns else []
+        messages.select(F.col("key").cast("string"), F.col("value").cast("string"), *ids).write.mode(mode).parquet(self._folder())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read every message back as ``(key, value)`` strings."""
@@ -71,19 +83,6 @@ class Topic:
                     .select(F.col("key").cast("string"), F.col("value").cast("string")))
         return spark.read.schema("key string, value string").parquet(self._folder()).select("key", "value")
 
-    def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
-        """Start a streaming query that publishes ``(key, value)`` messages."""
-        pairs = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
-        if self.bootstrap_servers:
-            writer = (pairs.writeStream.format("kafka")
-                      .option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", self.name))
-        else:
-            writer = pairs.writeStream.format("parquet").option("path", self._folder())
-        writer = writer.option("checkpointLocation", checkpoint)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
-
     def _folder(self) -> str:
         if not self.path:
             raise ValueError(f"topic {self.name!r} needs a folder path or bootstrap servers")

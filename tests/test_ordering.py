@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import gc
+import os
 import random
+import time
 from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators import enrich
+from pitwall.operators import enrich, ordering
 from pitwall.operators.ordering import asof_latest, number_rows, running_mean
 
 BASE = datetime(2026, 3, 2)
@@ -42,6 +45,36 @@ def weather(spark, n=400, seed=11):
                                        "temperature double, rain_intensity double")
 
 
+@pytest.fixture(autouse=True)
+def small_chunks(monkeypatch):
+    """Cut every partition into several chunks."""
+    monkeypatch.setattr(ordering, "CHUNK_BITS", 6)
+
+
+def test_chunks_have_a_largest_size_and_keep_the_order(spark):
+    numbered = number_rows(spark.range(1000).select(F.col("id").alias("n")), ["n"], partitions=2)
+    chunks = numbered.groupBy(ordering.CHUNK).agg(F.count("*"), F.min("id"), F.max("id")).orderBy(ordering.CHUNK).collect()
+    assert all(n <= 64 and last - first == n - 1 for _, n, first, last in chunks)
+    assert [c[2] for c in chunks] == sorted(c[2] for c in chunks)
+    assert numbered.where("id != n + 1").isEmpty()
+
+
+def test_checkpoints_go_when_their_rows_are_no_longer_used(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    rows = ordering.cut_lineage(spark.range(10))
+    assert rows.count() == 10 and set(os.listdir(folder)) - before
+    added = set(os.listdir(folder)) - before
+    del rows
+    for _ in range(60):
+        gc.collect()
+        spark._jvm.System.gc()
+        if not added & set(os.listdir(folder)):
+            return
+        time.sleep(0.5)
+    pytest.fail(f"left over: {added}")
+
+
 @pytest.mark.parametrize("partitions", [1, 7, 31])
 def test_ids_and_running_mean(spark, partitions):
     df = readings(spark)

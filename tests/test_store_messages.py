@@ -8,10 +8,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from pitwall.plans import jobs
+from pitwall.plans import jobs, telemetry_job
 from pitwall.schemas import PROCESSED, PROCESSED_COLUMNS
 from pitwall.sources.store import ProcessedStore, read_lookup_table, write_lookup_table
-from pitwall.sources.topics import Topic, decode_messages, encode_messages
+from pitwall.sources.topics import Topic, broker_rows, decode_messages, encode_messages
 
 
 def rows_of(df):
@@ -90,6 +90,15 @@ def test_newest_reads_latest_batches(spark, out_dir):
     assert sorted(r.id for r in store.newest(100).collect()) == list(range(1, 17))
 
 
+def test_messages_sent_again_keep_their_ids(spark):
+    """The rows given to the broker's writer; ids do not depend on the run that sends them."""
+    letters = spark.createDataFrame([(0, 7, True, "x"), (1, 7, True, None)], "feed_partition int, feed_offset long, _error boolean, raw string")
+    first, again = (broker_rows(telemetry_job.dead_letter_messages(rows)).collect() for rows in (letters, letters.orderBy("feed_partition")))
+    assert sorted(bytes(r.headers[0].value) for r in first) == [b"0-7", b"1-7"]
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    assert broker_rows(encode_messages(odd_rows(spark))).columns == ["key", "value"]
+
+
 def test_kafka_topic_needs_no_folder(out_dir):
     live = Topic("alerts", bootstrap_servers="broker:9092")
     assert live.of_batch(3) is live
