@@ -5,6 +5,9 @@ too. The classifier therefore minimises the non-negative positive-unlabelled ris
 share of toxic texts as class prior, what the positives contribute is taken off the loss of
 the unlabelled texts, and that difference may not fall below zero. Words are the features,
 each counted once in a text, so a single insult weighs as much in a long text as in a short one.
+
+A word gets a weight if its share among toxic texts differs from that among the others by more than chance
+explains, given how many words are compared. So few labels give few weights, and more labels give more.
 """
 
 from __future__ import annotations
@@ -23,8 +26,6 @@ from pitwall.llm.lineage import cut
 
 #: The classifier is fitted on at most so many toxic and so many unlabelled texts, drawn by a hash of doc_id.
 POSITIVE_SAMPLE, UNLABELLED_SAMPLE = 4_000, 16_000
-#: Words that the classifier weighs: those that most favour toxic texts, and those that least do.
-WORDS = 256
 #: Words end at white space and at ASCII characters that are neither letters nor digits.
 BETWEEN = SPACE | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -50,23 +51,40 @@ def distinct_words(batch_column: pa.Array) -> Iterator[tuple[int, int, np.ndarra
         yield first, end, rows[new], hashes[new]
 
 
-def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
-                    decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic classifier with the least non-negative positive-unlabelled risk (Adam, full batches)."""
-    weights = np.zeros(positive.shape[1] + 1)
+@dataclass
+class Texts:
+    """How many texts there are, and which words they hold, as pairs of text and word numbers."""
+
+    n: int
+    text: np.ndarray
+    word: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of each text's weights; the last weight is the bias."""
+        return np.bincount(self.text, weights[self.word], self.n) + weights[-1]
+
+    def slope(self, by_text: np.ndarray, size: int) -> np.ndarray:
+        """Mean over all texts of a value for each, by weight."""
+        return np.append(np.bincount(self.word, by_text[self.text], size - 1), by_text.sum()) / self.n
+
+
+def fit_nonnegative(positive: Texts, unlabelled: Texts, words: int, prior: float, steps: int = 400, rate: float = 0.05,
+                    decay: float = 7e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic classifier with the least non-negative positive-unlabelled risk (Adam, full batches).
+
+    ``decay`` pulls a weight to zero in proportion to the usual error of its word's share, so that rare words keep theirs.
+    """
+    common = (np.bincount(positive.word, minlength=words) + np.bincount(unlabelled.word, minlength=words)) / (positive.n + unlabelled.n)
+    weights = np.zeros(words + 1)
     weights[-1] = np.log(prior / (1 - prior))
-    positive, unlabelled = (np.hstack([x, np.ones((len(x), 1))]) for x in (positive, unlabelled))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        p, u = positive @ weights, unlabelled @ weights
+        p, u = positive.scores(weights), unlabelled.scores(weights)
         chance_p, chance_u = 1 / (1 + np.exp(-p)), 1 / (1 + np.exp(-u))
         negative_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        slope_negative = chance_u @ unlabelled / len(u) - prior * (chance_p @ positive) / len(p)
-        if negative_risk >= 0:
-            slope = slope_negative - prior * ((1 - chance_p) @ positive) / len(p)
-        else:
-            slope = -slope_negative
-        slope[:-1] += decay * weights[:-1]
+        slope = unlabelled.slope(chance_u, len(weights)) - prior * positive.slope(chance_p, len(weights))
+        slope = slope - prior * positive.slope(1 - chance_p, len(weights)) if negative_risk >= 0 else -slope
+        slope[:-1] += decay * np.sqrt(common) * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     return weights[:-1], float(weights[-1])
@@ -98,20 +116,20 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
     if not sizes.get(1) or not sizes.get(0):
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
     toxic, other = (F.count(F.when(F.col("positive") == kind, 1)) for kind in (1, 0))
-    share_toxic, share_other = toxic / sizes[1], other / sizes[0]
-    contrast = (share_toxic - share_other) / F.sqrt((toxic + other + 1) / (sizes[0] + sizes[1]))
-    rated = sample.groupBy("word").agg(contrast.alias("contrast"), (toxic + other).alias("n")).filter("n > 2")
-    picked = rated.orderBy(F.desc(F.abs("contrast")), "word").limit(WORDS).select("word")
-    found = sample.join(F.broadcast(picked), "word").toPandas()
-    words_used = np.unique(found["word"].to_numpy().view(np.uint64))
-    matrices = []
+    rated = sample.groupBy("word").agg((toxic / sizes[1] - other / sizes[0]).alias("difference"),
+                                       ((toxic + other) / (sizes[1] + sizes[0] + 1)).alias("share"))
+    rated = cut(rated)
+    # Among so many words without any meaning, the largest difference is about this many times its usual error.
+    by_chance = np.sqrt(2 * np.log(rated.count() + 1))
+    error = F.sqrt(F.col("share") * (1 - F.col("share")) * (1 / sizes[1] + 1 / sizes[0]))
+    telling = rated.filter(F.abs("difference") > float(by_chance) * error).select("word")
+    found = sample.join(telling, "word").toPandas()
+    words, number = np.unique(found["word"].to_numpy().view(np.uint64), return_inverse=True)
+    texts = []
     for kind in (1, 0):
-        part = found[found["positive"] == kind]
-        _, row = np.unique(part["doc_id"], return_inverse=True)
-        matrix = np.zeros((sizes[kind], len(words_used)), np.float32)
-        matrix[row, np.searchsorted(words_used, part["word"].to_numpy().view(np.uint64))] = 1
-        matrices.append(matrix)
-    return Classifier(words_used, *fit_nonnegative(*matrices, prior))
+        of_kind = (found["positive"] == kind).to_numpy()
+        texts.append(Texts(sizes[kind], np.unique(found["doc_id"][of_kind], return_inverse=True)[1], number[of_kind]))
+    return Classifier(words, *fit_nonnegative(*texts, len(words), prior))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -38,3 +38,26 @@ def test_odd_rows_and_no_positive_labels(spark, make_docs, odd_rows):
     got = toxicity.score(docs, toxicity.learn(docs, labels)).collect()
     assert len(got) == len(odd_rows) and all(0 <= r.score < 0.5 for r in got)
     assert toxicity.score(make_docs([]), toxicity.learn(make_docs([]), labels.limit(0))).count() == 0
+
+
+def test_few_labels_leave_clean_texts_alone(spark, make_docs):
+    """Chance differences between few texts get no weight, however many words there are."""
+    rows, toxic = invented_corpus()
+    labels = spark.createDataFrame([(i, toxic[i]) for i in range(150)], "doc_id long, toxic int")
+    classifier = toxicity.learn(make_docs(rows), labels)
+    got = toxicity.score(make_docs(rows), classifier).filter("doc_id >= 150").collect()
+    clean = [r.score for r in got if not toxic[r.doc_id]]
+    assert sum(x >= 0.5 for x in clean) / len(clean) < 0.01
+    assert 0 < len(classifier.words) < 20
+
+
+def test_every_telling_word_counts(spark, make_docs):
+    """No fixed number of words is weighed: each of 300 invented insults is found in texts that hold no other."""
+    draw, stock = random.Random(6), invented_text(0, 600).split()
+    insults = [f"{a}{b}{c}wit" for a in ("gru", "blo", "sni", "fra", "dro") for b in "bcdfgh" for c in "aeioukmprt"]
+    toxic = {i: int(i % 7 == 0) for i in range(7 * 14 * len(insults))}
+    rows = [(i, " ".join(draw.choices(stock, k=12) + [insults[i // 7 % len(insults)]] * toxic[i])) for i in toxic]
+    labels = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int")
+    got = toxicity.score(make_docs(rows), toxicity.learn(make_docs(rows), labels)).select("doc_id", "score").collect()
+    found = {kind: [(r.score >= 0.5) == bool(kind) for r in got if toxic[r.doc_id] == kind] for kind in (0, 1)}
+    assert sum(found[0]) / len(found[0]) > 0.99 and sum(found[1]) / len(found[1]) > 0.9
