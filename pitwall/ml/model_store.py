@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from pitwall.ml.trees import ANOMALY, WEAR
 from pitwall.schemas import FEATURES, MODEL_REGISTRY, MODEL_TREES
+from pitwall.sources.batch_log import entry_names
 from pitwall.sources.tables import read_if_any
 
+VERSION = "version-"
+
 
 def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -36,6 +39,21 @@ def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame] |
     return _typed(trees, MODEL_TREES), _typed(registry, MODEL_REGISTRY)
 
 
+def save_version(trees: DataFrame, registry: DataFrame, path: str, version: int) -> None:
+    """Save models as one version among others under ``path``."""
+    save_models(trees, registry, os.path.join(path, f"{VERSION}{version}"))
+
+
+def newest_version(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame] | None:
+    """The models of the highest version under ``path``, or None when there is none. One left half written does not count."""
+    numbers = sorted(int(name.removeprefix(VERSION)) for name in entry_names(spark, path) if name.startswith(VERSION))
+    for number in reversed(numbers):
+        folder = os.path.join(path, f"{VERSION}{number}")
+        if "_SUCCESS" in entry_names(spark, os.path.join(folder, "registry")):
+            return load_models(spark, folder)
+    return None
+
+
 def both_present(trees: DataFrame, registry: DataFrame) -> bool:
     """True when both models have a registry entry and at least one node."""
     have_reg = {r.model for r in registry.select("model").distinct().collect()}

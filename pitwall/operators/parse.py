@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.functions.json_rules import finite, with_parsed_body
 from pitwall.operators.ordering import cut_lineage
@@ -26,6 +27,10 @@ PITSTOP_COLUMNS = ["feed_partition", "feed_offset", "driver_id", "timestamp", "t
                    "pit_duration", "tire"]
 
 
+#: Text in one pair of square brackets, and a number as JSON writes it.
+WRAPPED = r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 #: Epoch milliseconds of the years 1 to 9999, the range of Spark's timestamps.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -115,6 +120,29 @@ def dead_letters(feed: DataFrame, distinct: bool = True, arrival: bool = False)
                    .select(*MESSAGE_KEY, F.lit(True).alias("_error"), "raw", *_arrival(arrival)), distinct)
 
 
+def repair_telemetry(feed: DataFrame) -> DataFrame:
+    """Every distinct dead letter with what can be read from it without guessing.
+
+    Three repairs, combined if needed: an array that holds only one object stands for that object, a missing
+    ``driver_id`` key is filled from the message key, and a speed sent as the text of a JSON number is that number.
+    ``recovered`` tells whether the message is valid then; the fields of a reading are null if it is not.
+    """
+    columns = [*MESSAGE_KEY, "msg_key", "raw", "ingest_ts"]
+    letters = flag_telemetry(feed.select(*columns)).where(~F.col("valid")).select(*columns).distinct()
+    inside = F.regexp_extract("raw", WRAPPED, 1)
+    opened = letters.withColumn("raw", F.when(F.col("raw").rlike(WRAPPED), inside).otherwise(F.col("raw")))
+    parsed = with_parsed_body(with_parsed_body(opened, TELEMETRY_FIELDS, presence=["driver_id", "_error"]),
+                              [("speed", T.StringType())], out="as_text")
+    b, sent = F.col("body"), F.col("as_text.speed")
+    speed = F.coalesce(b["speed"], F.when(sent.rlike(JSON_NUMBER), sent.try_cast("double")))
+    driver = F.when(b["driver_id__present"], b["driver_id"]).otherwise(F.col("msg_key"))
+    usable = b["__object"] & ~b["_error__present"] & (b["driver_id__present"] | F.col("msg_key").isNotNull()) & finite(speed)
+    read = parsed.select(*MESSAGE_KEY, usable.alias("recovered"), *_reading_fields(), speed.alias("_speed"), driver.alias("_driver"))
+    mended = {"speed": "_speed", "driver_id": "_driver"}
+    return read.select(*MESSAGE_KEY, "recovered", *[F.when(F.col("recovered"), F.col(mended.get(name, name))).alias(name)
+                                                    for name in TELEMETRY_COLUMNS if name not in MESSAGE_KEY])
+
+
 def _weather_values(b: Column) -> list[Column]:
     return [finite_or_null(b[name]).alias(name) for name in ("temperature", "rain_intensity")]
 

@@ -25,6 +25,7 @@ from pitwall.sources.store import ProcessedStore
 from pitwall.sources.tables import read_table, table_path
 from pitwall.sources.topics import Topic
 from pitwall.streaming import live, pipeline
+from pitwall.streaming.board import DriverBoard, start_board
 from pitwall.streaming.sources import file_feed_stream, table_stream
 from pitwall.streaming.state import batch_running_means, totals_path
 from pitwall.streaming.weather import WeatherHistory
@@ -255,3 +256,15 @@ def live_dashboard(spark: SparkSession, folder: str, out_dir: str | None = None,
     pipeline.catch_up(pipeline.start_dead_letters(spark, feed, outputs, timed),
                       pipeline.start_telemetry(spark, feed, outputs, timed, live.refreshing_writer(spark, outputs, panels)))
     return panels.panel("rows").read()
+
+
+def live_driver_board(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """One line per driver from all three feeds: latest reading with weather and scores, tire and its age, number of stops."""
+    out = out_dir or work_path(spark, "board")
+    outputs = pipeline.StreamOutputs(root=out)
+    pipeline.drain(pipeline.start_weather(spark, _feed(spark, folder, "weather_feed"), outputs, DRAIN))
+    board = DriverBoard(spark, os.path.join(out, "board"), WeatherHistory(spark, outputs.weather_history), given_models(spark, folder))
+    pipeline.drain(start_board(_feed(spark, folder, "telemetry_feed", max_files), _feed(spark, folder, "pitstop_feed", max_files), board,
+                               outputs.checkpoint("board"), DRAIN))
+    return board.read().select("driver_id", "last_seen", "track", "speed", "lat", "lon", "temperature", "rain_intensity",
+                               "anomaly_score", "tire_health", "last_stop", "tire", "stops", "tire_age_s")
