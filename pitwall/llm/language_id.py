@@ -9,7 +9,8 @@ Four sources speak for each language, and Bayes' rule multiplies what they say:
   domain, and a domain with few pages on all pages.
 
 How far declarations and suffixes can be trusted is counted on the pages themselves: how
-often each comes with each language that the text shows.
+often each comes with each language that the text shows. A page's own text is left out of every
+such count for that page, or it would speak again through its host, its suffix and its markup.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pitwall.llm.arrays import LOWER, text_chunks
 from pitwall.llm.lineage import stored
 
 SLOTS = 1 << 16
-#: Sequences of one text are far from independent: a text weighs no more than this many of them.
-TEXT_WEIGHT = 40
+#: Every letter lies in this many sequences, so each of them is worth a share of its evidence.
+OVERLAP = 3
 #: Pages that the level above counts for when a host or domain is judged.
 SMOOTHING = 5.0
 
@@ -94,9 +95,8 @@ def identify(pages: DataFrame, letters: Letters) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(0)):
                 rows, found = sequences(data, offsets)
-                size = np.bincount(rows, minlength=end - first)
                 score = np.stack([np.bincount(rows, row[found], minlength=end - first) for row in letters.log_chance], axis=1) if n else np.zeros((end - first, 0))
-                score *= (np.minimum(size, TEXT_WEIGHT) / np.maximum(size, 1))[:, None]
+                score /= OVERLAP
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.ListArray.from_arrays(pa.array(np.arange(end - first + 1) * n, pa.int32()), pa.array(score.ravel()))],
                                                  ["page_id", "host", "declared", "suffix", "text_score"])
@@ -108,15 +108,20 @@ def identify(pages: DataFrame, letters: Letters) -> DataFrame:
                                F.concat_ws("/", F.substring_index(host, ".", -1), path).alias("suffix"))
                   .mapInArrow(weigh, "page_id long, host string, declared string, suffix string, text_score array<double>"), "pages")
     best = F.array_position("text_score", F.array_max("text_score")).cast("int") - 1
-    read = (read.withColumn("text_best", F.when(F.size("text_score") > 0, best))
+    # A text without letters speaks for no language.
+    read = (read.withColumn("text_best", F.when(F.array_max("text_score") > F.array_min("text_score"), best))
             .withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)))
 
     def counts(*keys: str) -> DataFrame:
         of = [F.count(F.when(F.col("text_best") == i, 1)).cast("double") for i in range(n)]
         return read.groupBy(*keys).agg(F.array(*of).cast("array<double>").alias("n_" + (keys[0] if keys else "all")))
 
+    def of_others(counted: str) -> Column:
+        own = F.coalesce(F.col("text_best"), F.lit(-1))
+        return F.transform(counted, lambda x, i: x - F.when(i == own, 1.0).otherwise(0.0))
+
     def smoothed(counted: str, above: Column) -> Column:
-        return F.zip_with(F.coalesce(counted, F.array_repeat(F.lit(0.0), n)), above, lambda x, y: x + SMOOTHING * y)
+        return F.zip_with(of_others(counted), above, lambda x, y: x + SMOOTHING * y)
 
     def scaled(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
@@ -125,7 +130,7 @@ def identify(pages: DataFrame, letters: Letters) -> DataFrame:
     joined = read.crossJoin(F.broadcast(counts()))
     for key in ("declared", "suffix", "domain", "host"):
         joined = joined.join(counts(key), key, "left")
-    everywhere = scaled(F.transform("n_all", lambda x: x + 1))
+    everywhere = scaled(F.transform(of_others("n_all"), lambda x: x + 1))
     prior = scaled(smoothed("n_host", scaled(smoothed("n_domain", everywhere))))
     joined = joined.select("page_id", "declared", "text_best", "text_score", everywhere.alias("everywhere"), prior.alias("prior"),
                            scaled(smoothed("n_declared", everywhere)).alias("by_declared"), scaled(smoothed("n_suffix", everywhere)).alias("by_suffix"))

@@ -1,15 +1,17 @@
 """Exact nearest vectors by inner product, from an impact-ordered index.
 
-Vectors of whole numbers are indexed in blocks of bounded size. In a block, the components
-of all vectors are grouped into segments by the size of their impact, and segments are added
-to the scores from the largest impact down. What is not added yet can change a score by no
-more than the product of two lengths, so a vector leaves once even that could not bring it
-among the best. Only when few possible members are left for every query, or no segment is,
-does a block stop; the possible members are then scored exactly.
+Vectors of whole numbers are indexed in blocks of bounded size. A block keeps its components other
+than zero as postings (vector, place, value), in segments by the size of their impact. Segments are
+added to the scores from the largest impact down. What is not added yet can change a score by no
+more than the product of two lengths. A vector leaves a query once even that could not bring it
+among the best, and a query is finished when few possible members are left. Later segments are read
+only for queries that are not finished and vectors that may still matter to one of them. The possible
+members are then scored exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -17,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block of the index, and queries that a task scores against it at once.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 512
-#: A block stops adding segments when no query has more possible members than this many times k.
+#: Vectors in a block of the index, queries that a task runs against a block, and those that it scores at once.
+BLOCK_VECTORS, GROUP_QUERIES, SLICE_QUERIES = 16_384, 65_536, 512
+#: A query is finished when it has no more possible members than this many times k.
 FEW = 8
 
 
@@ -29,27 +31,59 @@ def whole_numbers(vector: Column, scale: int) -> Column:
     return F.when(~bad, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def best_of_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Possible members of the k best of each query: pairs of query and vector numbers. ``own`` marks pairs to leave out."""
+def index_by_impact(vectors: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Posting segments from the largest impact down: vector, place and value, and the length of what is left of each vector."""
     impact = np.frexp(np.abs(vectors).astype(np.float64))[1]
-    rest = vectors.astype(np.float64)
-    scores = np.zeros((len(queries), len(vectors)))
-    scores[own] = -np.inf
-    q, length = queries.astype(np.float64), np.linalg.norm(queries.astype(np.float64), axis=1)[:, None]
-    k = min(k, len(vectors))
-    possible = np.isfinite(scores)
-    for level in np.unique(impact)[::-1]:
-        segment = np.where(impact == level, rest, 0)
-        scores += q @ segment.T
-        rest -= segment
-        open_part = length * np.linalg.norm(rest, axis=1) * (1 + 1e-9) + 1e-9 * np.abs(np.where(possible, scores, 0)) + 1e-6
-        if open_part.max(initial=0) * 4 > np.abs(np.where(possible, scores, 0)).max(initial=0) and rest.any():
+    segments = []
+    for level in np.unique(impact[vectors != 0])[::-1]:
+        vector, place = np.nonzero((impact == level) & (vectors != 0))
+        left = np.linalg.norm(np.where(impact < level, vectors, 0).astype(np.float64), axis=1)
+        segments.append((vector, place, vectors[vector, place].astype(np.float64), left))
+    return segments
+
+
+def possible_members(queries: np.ndarray, segments: list[tuple[np.ndarray, ...]], others: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query's number, with the numbers of all vectors that may be among its ``k`` best.
+
+    ``others`` marks the vectors that a query is compared with, by query and vector.
+    """
+    rows, columns, may = np.arange(others.shape[0]), np.arange(others.shape[1]), others.copy()
+    queries, scores = queries.astype(np.float64), np.zeros(others.shape)
+    length = np.linalg.norm(queries, axis=1)
+    for vector, place, value, left in segments:
+        segment = np.zeros((others.shape[1], queries.shape[1]))
+        needed = np.isin(vector, columns) if len(columns) < len(segment) else slice(None)
+        segment[vector[needed], place[needed]] = value[needed]
+        scores += queries[rows] @ segment[columns].T
+        size = np.abs(scores).max(initial=0)
+        # The last two terms cover the rounding of the sums.
+        change = np.outer(length[rows], left[columns]) * (1 + 1e-9) + 1e-9 * size + 1e-6
+        if change.max(initial=0) * 4 > size:
             continue
-        least = np.partition(scores - open_part, len(vectors) - k, axis=1)[:, len(vectors) - k]
-        possible = (scores + open_part >= least[:, None]) & ~own
-        if possible.sum(axis=1).max(initial=0) <= FEW * k:
-            break
-    return np.nonzero(possible)
+        if len(columns) > k:
+            least = np.partition(np.where(may, scores - change, -np.inf), len(columns) - k, axis=1)[:, len(columns) - k]
+            may &= scores + change >= least[:, None]
+        finished = may.sum(axis=1) <= FEW * k
+        yield from ((row, columns[members]) for row, members in zip(rows[finished], may[finished]))
+        rows, may, scores = rows[~finished], may[~finished], scores[~finished]
+        used = may.any(axis=0)
+        columns, may, scores = columns[used], may[:, used], scores[:, used]
+        if not len(rows):
+            return
+    yield from ((row, columns[members]) for row, members in zip(rows, may))
+
+
+def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pa.Table:
+    """The ``k`` best vectors of a block for each query, with exact scores."""
+    segments, found = index_by_impact(vectors), []
+    for at in range(0, len(queries) if len(ids) else 0, SLICE_QUERIES):
+        part = slice(at, at + SLICE_QUERIES)
+        for row, members in possible_members(queries[part], segments, query_ids[part, None] != ids, k):
+            scores = vectors[members] @ queries[at + row]
+            best = np.lexsort((ids[members], -scores))[:k]
+            found.append((np.full(len(best), query_ids[at + row]), ids[members[best]], scores[best]))
+    columns = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -60,7 +94,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     ``vec_id``), ``vec_id`` and ``score``. Repeated rows count once; queries without any other vector give no row.
     """
     queries, vectors = (df.select("vec_id", "vector").filter("vec_id is not null and vector is not null") for df in (queries, vectors))
-    blocks, groups = (max(1, ceil(df.count() / size)) for df, size in ((vectors, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
+    blocks, groups = (max(1, ceil(df.count() / size)) for df, size in ((vectors, BLOCK_VECTORS), (queries, GROUP_QUERIES)))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
@@ -76,12 +110,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             unique, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
             ids.append(unique)
             arrays.append(full[first])
-        at, to = best_of_block(*arrays, ids[0][:, None] == ids[1][None, :], k) if len(ids[0]) and len(ids[1]) else (np.zeros(0, int),) * 2
-        scores = np.einsum("ij,ij->i", arrays[0][at], arrays[1][to]) if len(at) else np.zeros(0, np.int64)
-        order = np.lexsort((ids[1][to], -scores, at))
-        at, to, scores = at[order], to[order], scores[order]
-        best = np.arange(len(at)) - np.searchsorted(at, at) < k
-        return pa.table({"query_id": ids[0][at[best]], "vec_id": ids[1][to[best]], "score": scores[best]})
+        return best_of_block(arrays[0], ids[0], arrays[1], ids[1], k)
 
     cells = (dealt(queries, "group", groups, "block", blocks).groupBy("block", "group")
              .cogroup(dealt(vectors, "block", blocks, "group", groups).groupBy("block", "group"))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+
+import numpy as np
+import pytest
 
 from pitwall.llm import language_id
 
@@ -32,3 +37,41 @@ def test_accuracy_and_odd_pages(spark):
     assert all(r.lang in WORDS and 0 < r.probability <= 1 for r in got)
     assert language_id.identify(table.limit(0), letters).count() == 0
     assert {r.lang for r in language_id.identify(table, language_id.letter_model(docs.limit(0))).collect()} == {None}
+
+
+def test_probabilities_against_plain_counting(spark):
+    draw = random.Random(2)
+    docs = spark.createDataFrame([(say(draw, lang, 40), lang) for _ in range(9) for lang in WORDS], "text string, lang string")
+    letters = language_id.letter_model(docs)
+    pages = []
+    for i in range(60):
+        host, declared = draw.choice(["a.one.org", "b.one.org", "c.two.net", f"alone{i}.site{i}.com"]), draw.choice(["xx", "yy", "zz"])
+        pages.append((i, host, declared, say(draw, draw.choice(list(WORDS)), draw.choice([0, 1, 2]))))
+    got = {r.page_id: r for r in language_id.identify(spark.createDataFrame(
+        [(i, f"http://{host}/", f"<html lang={declared}>{text}") for i, host, declared, text in pages], "page_id long, url string, html string"), letters).collect()}
+
+    text_scores, best = {}, {}
+    for i, _, _, text in pages:
+        data = np.frombuffer(f" {text}".encode(), np.uint8)
+        text_scores[i] = letters.log_chance[:, language_id.sequences(data, np.array([0, len(data)]))[1]].sum(axis=1) / 3
+        best[i] = int(np.argmax(text_scores[i])) if text else None
+    for i, host, declared, _ in pages:
+        others = [page for page in pages if page[0] != i]
+
+        def votes(same) -> np.ndarray:
+            found = Counter(best[page[0]] for page in others if same(page))
+            return np.array([found[0], found[1]], float)
+
+        def share(of: np.ndarray) -> np.ndarray:
+            return of / of.sum()
+
+        def over(counted: np.ndarray, above: np.ndarray) -> np.ndarray:
+            return share(counted + language_id.SMOOTHING * above)
+
+        everywhere = share(votes(lambda page: True) + 1)
+        domain = over(votes(lambda page: page[1].split(".")[1:] == host.split(".")[1:]), everywhere)
+        total = (text_scores[i] + np.log(over(votes(lambda page: page[1] == host), domain))
+                 + np.log(over(votes(lambda page: page[2] == declared), everywhere) / everywhere)
+                 + np.log(over(votes(lambda page: page[1].split(".")[-1] == host.split(".")[-1]), everywhere) / everywhere))
+        assert got[i].lang == letters.languages[int(np.argmax(total))]
+        assert got[i].probability == pytest.approx(1 / sum(math.exp(x - total.max()) for x in total))
