@@ -58,6 +58,20 @@ def test_restart_gives_the_same_rows(spark, landed, out_dir):
     assert (a.rolling_avg_speed - b.rolling_avg_speed).abs().max() < 1e-9
 
 
+def test_every_task_lands_its_share_of_a_slice(spark, sf001, tmp_path):
+    """Slices follow each other in time, and none is written by a single task."""
+    folder = str(tmp_path / "in")
+    read_table(spark, sf001, "telemetry_feed").repartition(4).write.parquet(table_path(folder, "telemetry_feed"))
+    landed, before, last = tmp_path / "out" / "landed", set(), None
+    for _ in stream_jobs._sliced_feed(spark, folder, str(tmp_path / "out"), 3):
+        files = {str(f) for f in landed.glob("*.parquet")}
+        first, end = spark.read.parquet(*(files - before)).agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+        assert len(files - before) > 1
+        assert last is None or first > last
+        before, last = files, end
+    assert spark.read.parquet(str(landed)).count() == read_table(spark, sf001, "telemetry_feed").count()
+
+
 def test_streamed_job_matches_batch_in_arrival_order(spark, landed, out_dir):
     table = stream_jobs.process_telemetry_stream(spark, landed, out_dir, echo=False, max_files=1).toPandas()
     models = jobs.given_models(spark, landed)
