@@ -30,6 +30,8 @@ from pitwall.schemas import FEATURES
 EULER_GAMMA = 0.5772156649
 #: Refuse to broadcast a model with more nodes than this.
 MAX_MODEL_NODES = 5_000_000
+#: Pairs of row and tree that are walked together.
+PAIRS_AT_ONCE = 100_000
 
 ANOMALY = "anomaly"
 WEAR = "wear"
@@ -71,11 +73,18 @@ class TreeEnsemble:
         """Sum over trees of the leaf term reached by each row of X.
 
         All trees advance together: ``node`` holds one current node per (row,
-        tree), and each numpy step moves every pair down one level.
+        tree), and each numpy step moves every pair down one level. At most
+        ``PAIRS_AT_ONCE`` pairs are walked at a time, so the memory this takes
+        depends neither on the number of rows nor on that of trees.
         """
         n = X.shape[0]
         if n == 0 or self.n_trees == 0:
             return np.zeros(n, dtype="float64")
+        block = max(1, PAIRS_AT_ONCE // self.n_trees)
+        return np.concatenate([self._walk(X[at:at + block]) for at in range(0, n, block)])
+
+    def _walk(self, X: np.ndarray) -> np.ndarray:
+        n = X.shape[0]
         node = np.repeat(self.roots[None, :], n, axis=0)
         rows = np.arange(n)[:, None]
         for _ in range(len(self.feature) + 1):

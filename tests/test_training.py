@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pitwall.ml import model_store
 from pitwall.ml import forest
 from pitwall.ml.forest import approx_percentile, exact_percentile, grow_tree
 from pitwall.ml.model_store import load_models as load_saved_models
-from pitwall.ml.trees import load_models
+from pitwall.ml.trees import ANOMALY, load_models, pack
 from pitwall.ml.wear import fit_gbt, wear_label
 from pitwall.plans import jobs, training
 from pitwall.schemas import FEATURES
@@ -127,3 +129,19 @@ def test_train_then_load_or_train(spark, samples, out_dir):
                                           os.path.join(out_dir, "again"))
     assert retrained
     assert math.isfinite(trained.pair.anomaly.score_offset)
+
+
+def test_scoring_takes_bounded_memory():
+    """Batches of many rows are scored block by block, with the same result as row by row."""
+    nodes = pd.DataFrame([(t, n, "speed" if n == 0 else None, float(t), 1 if n == 0 else None, 2 if n == 0 else None, min(n, 1), n)
+                          for t in range(100) for n in range(3)],
+                         columns=["tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "depth", "leaf_size"])
+    forest = pack(ANOMALY, 1, FEATURES, nodes, sample_size=256)
+    X = np.random.default_rng(1).uniform(0, 100, (20_000, len(FEATURES)))
+    tracemalloc.start()
+    try:
+        scores = forest.raw_anomaly(X)
+        assert tracemalloc.get_traced_memory()[1] < 16e6
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(scores[::997], [forest.raw_anomaly(row[None])[0] for row in X[::997]])
