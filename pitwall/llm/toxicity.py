@@ -123,12 +123,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
     by_chance = np.sqrt(2 * np.log(rated.count() + 1))
     error = F.sqrt(F.col("share") * (1 - F.col("share")) * (1 / sizes[1] + 1 / sizes[0]))
     telling = rated.filter(F.abs("difference") > float(by_chance) * error).select("word")
-    found = sample.join(telling, "word").toPandas()
-    words, number = np.unique(found["word"].to_numpy().view(np.uint64), return_inverse=True)
-    texts = []
-    for kind in (1, 0):
-        of_kind = (found["positive"] == kind).to_numpy()
-        texts.append(Texts(sizes[kind], np.unique(found["doc_id"][of_kind], return_inverse=True)[1], number[of_kind]))
+    # As columns, a pair takes 20 bytes here; as a row object, it takes hundreds.
+    found = sample.join(telling, "word").toArrow()
+    doc_id, positive, word = (found[name].to_numpy() for name in ("doc_id", "positive", "word"))
+    words, number = np.unique(word.view(np.uint64), return_inverse=True)
+    texts = [Texts(sizes[kind], np.unique(doc_id[positive == kind], return_inverse=True)[1], number[positive == kind]) for kind in (1, 0)]
     return Classifier(words, *fit_nonnegative(*texts, len(words), prior))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -31,3 +32,20 @@ def odd_rows():
     long_text = invented_text(1, 6000)
     return [(5, None), (1, ""), (9, " \t\n"), (3, "It's  we'll\n\n 12 é½"), (4, "It's we'll 12 é½"), (2, "It's we'll 12 é½"),
             (7, long_text), (8, long_text), (8, long_text), (6, "x" * 5000), (10, "日本語 テスト 🙂 'tis 'S  b"), (11, "'")]
+
+
+@pytest.fixture
+def peak_mb(spark):
+    """Measures the memory that a call takes in this process, in a session that sends rows one by one unless asked for columns."""
+
+    def measure(call):
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+        tracemalloc.start()
+        try:
+            call()
+            return tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+            spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+
+    return measure

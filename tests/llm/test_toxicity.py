@@ -61,3 +61,10 @@ def test_every_telling_word_counts(spark, make_docs):
     got = toxicity.score(make_docs(rows), toxicity.learn(make_docs(rows), labels)).select("doc_id", "score").collect()
     found = {kind: [(r.score >= 0.5) == bool(kind) for r in got if toxic[r.doc_id] == kind] for kind in (0, 1)}
     assert sum(found[0]) / len(found[0]) > 0.99 and sum(found[1]) / len(found[1]) > 0.9
+
+
+def test_many_copies_take_little_memory_to_learn_from(spark, make_docs, peak_mb):
+    copied = invented_text(3, 400)
+    docs = make_docs([(i, copied if i % 2 else invented_text(i, 20)) for i in range(1000)]).repartition(4)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, toxic int")
+    assert peak_mb(lambda: toxicity.learn(docs, labels)) < 50
