@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -51,6 +52,19 @@ def distinct_words(batch_column: pa.Array) -> Iterator[tuple[int, int, np.ndarra
         yield first, end, rows[new], hashes[new]
 
 
+def lists_of(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+    """One list of values for each of ``n`` texts, from values that are in the order of their texts."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)), pa.int32()), pa.array(values))
+
+
+def look_up(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the ascending ``words``, and the places of those that are."""
+    at = np.searchsorted(words, hashes)
+    known = at < len(words)
+    known[known] = words[at[known]] == hashes[known]
+    return known, at[known]
+
+
 @dataclass
 class Texts:
     """How many texts there are, and which words they hold, as pairs of text and word numbers."""
@@ -104,30 +118,42 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
 
     chosen = drawn(known.filter("toxic = 1"), POSITIVE_SAMPLE, 1).unionByName(drawn(docs, UNLABELLED_SAMPLE, 0))
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, rows, hashes in distinct_words(batch.column(2)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + rows)), batch.column(1).take(pa.array(first + rows)),
-                                                  pa.array(hashes.view(np.int64))], ["doc_id", "positive", "word"])
+            for first, end, rows, hashes in distinct_words(batch.column(2)):
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists_of(rows, hashes.view(np.int64), end - first)],
+                                                 ["doc_id", "positive", "words"])
 
     sample = cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "positive", "text")
-                 .mapInArrow(words, "doc_id long, positive int, word long"))
+                 .mapInArrow(list_words, "doc_id long, positive int, words array<long>").filter(F.size("words") > 0))
     sizes = {r.positive: r.n for r in sample.groupBy("positive").agg(F.countDistinct("doc_id").alias("n")).collect()}
     if not sizes.get(1) or not sizes.get(0):
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
     toxic, other = (F.count(F.when(F.col("positive") == kind, 1)) for kind in (1, 0))
-    rated = sample.groupBy("word").agg((toxic / sizes[1] - other / sizes[0]).alias("difference"),
-                                       ((toxic + other) / (sizes[1] + sizes[0] + 1)).alias("share"))
-    rated = cut(rated)
+    rated = cut(sample.select("positive", F.explode("words").alias("word")).groupBy("word")
+                .agg((toxic / sizes[1] - other / sizes[0]).alias("difference"), ((toxic + other) / (sizes[1] + sizes[0] + 1)).alias("share")))
     # Among so many words without any meaning, the largest difference is about this many times its usual error.
     by_chance = np.sqrt(2 * np.log(rated.count() + 1))
     error = F.sqrt(F.col("share") * (1 - F.col("share")) * (1 / sizes[1] + 1 / sizes[0]))
-    telling = rated.filter(F.abs("difference") > float(by_chance) * error).select("word")
-    # As columns, a pair takes 20 bytes here; as a row object, it takes hundreds.
-    found = sample.join(telling, "word").toArrow()
-    doc_id, positive, word = (found[name].to_numpy() for name in ("doc_id", "positive", "word"))
-    words, number = np.unique(word.view(np.uint64), return_inverse=True)
-    texts = [Texts(sizes[kind], np.unique(doc_id[positive == kind], return_inverse=True)[1], number[positive == kind]) for kind in (1, 0)]
+    telling = rated.filter(F.abs("difference") > float(by_chance) * error).select("word").toArrow()
+    words = np.sort(telling["word"].to_numpy().view(np.uint64))
+
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(2)
+            known, numbers = look_up(words, lists.flatten().to_numpy().view(np.uint64))
+            rows = np.repeat(np.arange(len(lists)), lists.value_lengths())[known]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists_of(rows, numbers.astype(np.int32), len(lists))],
+                                             ["doc_id", "positive", "numbers"])
+
+    # One row for each text, however many telling words it holds.
+    found, texts = sample.mapInArrow(number_words, "doc_id long, positive int, numbers array<int>").toArrow(), []
+    for kind in (1, 0):
+        of_kind = found.filter(pc.equal(found["positive"], kind))
+        numbers = of_kind["numbers"].combine_chunks()
+        text = np.unique(of_kind["doc_id"].to_numpy(), return_inverse=True)[1]
+        texts.append(Texts(sizes[kind], np.repeat(text, numbers.value_lengths()), numbers.flatten().to_numpy()))
     return Classifier(words, *fit_nonnegative(*texts, len(words), prior))
 
 
@@ -142,11 +168,8 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, rows, hashes in distinct_words(batch.column(at_text)):
-                total = np.full(end - first, classifier.bias)
-                if len(classifier.words):
-                    at = np.minimum(np.searchsorted(classifier.words, hashes), len(classifier.words) - 1)
-                    known = classifier.words[at] == hashes
-                    total += np.bincount(rows[known], classifier.weights[at[known]], minlength=end - first)
+                known, at = look_up(classifier.words, hashes)
+                total = classifier.bias + np.bincount(rows[known], classifier.weights[at], minlength=end - first)
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(1 / (1 + np.exp(-total)))], [*part.schema.names, "score"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from pitwall.llm import toxicity
 from tests.llm.conftest import invented_text
@@ -68,3 +69,14 @@ def test_many_copies_take_little_memory_to_learn_from(spark, make_docs, peak_mb)
     docs = make_docs([(i, copied if i % 2 else invented_text(i, 20)) for i in range(1000)]).repartition(4)
     labels = spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, toxic int")
     assert peak_mb(lambda: toxicity.learn(docs, labels)) < 50
+
+
+def test_one_row_for_each_text_is_fetched(make_docs, spark, monkeypatch):
+    fetched, fetch = [], DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+    copied = invented_text(3, 100)
+    docs = make_docs([(i, copied if i % 2 else invented_text(i, 20)) for i in range(300)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    classifier = toxicity.learn(docs, labels)
+    assert len(classifier.words) > 50
+    assert max(table.num_rows for table in fetched) == 450  # 150 toxic texts, and all 300 as unlabelled ones
